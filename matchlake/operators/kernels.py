@@ -1,0 +1,48 @@
+"""Per-group pandas functions run by ``applyInPandas``.
+
+They depend only on pandas and numpy, and this module is shipped to Python workers by value,
+so workers need not have the package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Elo parameters: starting rating, update factor and home advantage in rating points.
+ELO_START = 1500.0
+ELO_K = 20.0
+ELO_HOME_ADVANTAGE = 100.0
+
+
+def elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Apply one component's matches of one period in date order, from the given start ratings.
+
+    Input columns: match_date, home_club_id, away_club_id, score (1, 0.5, 0 for the home club),
+    home_start, away_start. Output: club_id, rating, matches (played in this chunk).
+    """
+    pdf = pdf.sort_values(["match_date", "home_club_id", "away_club_id"], kind="stable")
+    rating: dict[int, float] = {}
+    played: dict[int, int] = {}
+    for h, a, s, rh, ra in zip(pdf["home_club_id"], pdf["away_club_id"], pdf["score"],
+                               pdf["home_start"], pdf["away_start"]):
+        h, a = int(h), int(a)
+        r_h = rating.setdefault(h, float(rh))
+        r_a = rating.setdefault(a, float(ra))
+        expected = 1.0 / (1.0 + 10.0 ** ((r_a - r_h - ELO_HOME_ADVANTAGE) / 400.0))
+        delta = ELO_K * (float(s) - expected)
+        rating[h] = r_h + delta
+        rating[a] = r_a - delta
+        played[h] = played.get(h, 0) + 1
+        played[a] = played.get(a, 0) + 1
+    clubs = list(rating.keys())
+    return pd.DataFrame({
+        "club_id": pd.Series(clubs, dtype="int64"),
+        "rating": pd.Series([rating[c] for c in clubs], dtype="float64"),
+        "matches": pd.Series([played[c] for c in clubs], dtype="int32"),
+    })
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
