@@ -64,3 +64,22 @@ def utc_midnight(day: str | dt.date) -> Column:
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     micros = int(start.timestamp()) * 1_000_000
     return F.timestamp_micros(F.lit(micros))
+
+
+_LABEL = r"^(\d{4})(?:-(\d{4}))?$"
+
+
+def season_start_date(label: str | Column, start_month: str | Column) -> Column:
+    """First day of the start month in the label's first year; null for an unparsable label."""
+    y = F.regexp_extract(_col(label), _LABEL, 1)
+    return F.when(y != "", F.make_date(y.cast("int"), _col(start_month), F.lit(1)))
+
+
+def season_end_date(label: str | Column, start_month: str | Column, end_month: str | Column) -> Column:
+    """Last day of the end month: in Z for a label Y-Z; for a label Y in Y when the end month is not
+    before the start month, else in Y+1. Null for an unparsable label."""
+    y = F.regexp_extract(_col(label), _LABEL, 1)
+    z = F.regexp_extract(_col(label), _LABEL, 2)
+    s, e = _col(start_month), _col(end_month)
+    end_year = F.when(z != "", z.cast("int")).otherwise(F.when(e >= s, y.cast("int")).otherwise(y.cast("int") + 1))
+    return F.when(y != "", F.last_day(F.make_date(end_year, e, F.lit(1))))

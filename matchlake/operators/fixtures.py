@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchlake.functions.dates import parse_date_formats
+from matchlake.functions.dates import parse_date_formats, season_end_date, season_start_date
 from matchlake.functions.text import club_key
 from matchlake.operators.clubs import league_ids_for
 from matchlake.operators.dedupe import latest_rows
@@ -110,15 +110,11 @@ def season_bounds(fixtures: DataFrame, registry: DataFrame) -> DataFrame:
     s = fixtures_with_league(fixtures.select("provider", "league_id", "season"), registry).select(
         "league_key", "season", "season_start", "season_end"
     ).distinct()
-    m = F.regexp_extract("season", r"^(\d{4})(?:-(\d{4}))?$", 1)
-    z = F.regexp_extract("season", r"^(\d{4})(?:-(\d{4}))?$", 2)
-    y = F.when(m != "", m.cast("int"))
-    end_year = F.when(z != "", z.cast("int")).otherwise(
-        F.when(F.col("season_end") >= F.col("season_start"), y).otherwise(y + 1)
+    b = s.select(
+        "league_key", "season",
+        season_start_date("season", "season_start").alias("start_date"),
+        season_end_date("season", "season_start", "season_end").alias("end_date"),
     )
-    start = F.try_make_date(y, F.col("season_start"), F.lit(1)) if hasattr(F, "try_make_date") else F.make_date(y, F.col("season_start"), F.lit(1))
-    end = F.last_day(F.make_date(end_year, F.col("season_end"), F.lit(1)))
-    b = s.select("league_key", "season", start.alias("start_date"), F.when(y.isNotNull(), end).alias("end_date"))
     latest = Window.partitionBy("league_key")
     return b.withColumn(
         "is_current", F.coalesce(F.col("start_date") == F.max("start_date").over(latest), F.lit(False))

@@ -15,6 +15,7 @@ from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.kernels import ELO_START, elo_chunk
 from matchlake.operators.odds import latest_feed_matches
 from matchlake.operators.sizing import bounded_broadcast
+from matchlake.session import cut_lineage
 
 MATCH_KEY = ["league_key", "match_date", "home_club_id", "away_club_id"]
 
@@ -178,7 +179,7 @@ def club_components(matches: DataFrame, seed: str = "country_code", max_iteratio
     seeds = matches.select(F.col("home_club_id").alias("club_id"), F.col(seed).alias("label")).unionByName(
         matches.select(F.col("away_club_id").alias("club_id"), F.col(seed).alias("label"))
     )
-    labels = seeds.groupBy("club_id").agg(F.min(F.coalesce(F.col("label"), F.lit(""))).alias("label")).checkpoint()
+    labels = seeds.groupBy("club_id").agg(F.min(F.coalesce(F.col("label"), F.lit(""))).alias("label")).transform(cut_lineage)
     for _ in range(max_iterations):
         spread = edges.join(labels.withColumnRenamed("club_id", "b"), "b").groupBy(F.col("a").alias("club_id")).agg(
             F.min("label").alias("neighbour")
@@ -186,7 +187,7 @@ def club_components(matches: DataFrame, seed: str = "country_code", max_iteratio
         new = labels.join(spread, "club_id", "left").select(
             "club_id", F.least("label", F.coalesce("neighbour", "label")).alias("label"),
             (F.col("neighbour") < F.col("label")).alias("changed"),
-        ).checkpoint()
+        ).transform(cut_lineage)
         changed = new.where("changed").limit(1).count()
         labels = new.drop("changed")
         if not changed:
@@ -208,11 +209,11 @@ def elo_from_results(matches: DataFrame, period_months: int = 12) -> DataFrame:
         F.when(F.col("home_score") > F.col("away_score"), 1.0)
         .when(F.col("home_score") == F.col("away_score"), 0.5).otherwise(0.0).alias("score"),
     ).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-    m = m.checkpoint()
+    m = m.transform(cut_lineage)
     comps = club_components(m)
     m = m.join(comps.withColumnRenamed("club_id", "home_club_id"), "home_club_id").withColumn(
         "period", F.floor((F.year("match_date") * 12 + F.month("match_date") - 1) / period_months).cast("int")
-    ).checkpoint()
+    ).transform(cut_lineage)
     periods = [r["period"] for r in m.select("period").distinct().orderBy("period").collect()]
     spark = m.sparkSession
     ratings = spark.createDataFrame([], "club_id bigint, rating double, matches int")
@@ -236,5 +237,5 @@ def elo_from_results(matches: DataFrame, period_months: int = 12) -> DataFrame:
             "club_id",
             F.coalesce("new_rating", "rating").alias("rating"),
             (F.coalesce("matches", F.lit(0)) + F.coalesce("new_matches", F.lit(0))).cast("int").alias("matches"),
-        ).checkpoint()
+        ).transform(cut_lineage)
     return ratings

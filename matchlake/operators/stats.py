@@ -86,6 +86,7 @@ def season_stats(team_stats: DataFrame, league_ids: DataFrame) -> DataFrame:
         "provider", "league_key", "season", "team_key", "stat_type", matches_played().alias("matches_played"),
         "wins", "draws", "losses", F.col("gf").alias("goals_for"), F.col("ga").alias("goals_against"),
         F.col("gd").alias("goal_difference"), F.col("pts").alias("points"), F.col("metrics").alias("stats"),
+        "extracted_at",
     )
 
 
