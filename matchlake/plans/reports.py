@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from matchlake.operators import audit, clubs, events, fixtures, matches, players, quality, ratings, stats
 from matchlake.operators.dedupe import remove_duplicates
+from matchlake.session import cut_lineage
 from matchlake.sources.tables import read_table
 
 
@@ -263,3 +264,13 @@ def source_status_job(spark: SparkSession, root: str) -> DataFrame:
 def recent_ingestions_job(spark: SparkSession, root: str, source: str | None = None, status: str | None = "failed",
                           limit: int = 50) -> DataFrame:
     return audit.recent_ingestions(_t(spark, root, "ingestion_runs"), source, status, limit)
+
+
+def match_outcome_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome probabilities for the latest quarter of matches, from a model fitted on the rest."""
+    from matchlake.operators.model import match_outcome_model
+
+    feed, registry, directory = _t(spark, root, "match_feed"), _t(spark, root, "league_registry"), _t(spark, root, "club_directory")
+    m = matches.accepted_matches(feed, registry, directory).transform(cut_lineage)
+    pre = ratings.prematch_ratings(m, _t(spark, root, "rating_intervals"), directory)
+    return match_outcome_model(m, pre)
