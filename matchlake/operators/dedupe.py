@@ -1,10 +1,10 @@
 """Duplicate removal with an explicit order.
 
 Feeds re-deliver rows: a fixture is scraped before and after kick-off, a quote is re-sent, a
-file lands twice. Keeping the first or last row of each key group is an aggregation here
-(``max_by``/``min_by`` of the row as a struct), not a window: partial aggregation runs before
-the shuffle, so a key that carries a large share of the rows is collapsed on the map side
-instead of landing whole in one task.
+file lands twice. Keeping the first or last row of each key group is ``row_number() = 1`` over
+the key. Spark plans that as a ``WindowGroupLimit`` on both sides of the shuffle: each map task
+keeps only its best row per key before anything is exchanged, so a key that carries a large
+share of the rows is collapsed on the map side instead of landing whole in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 _ROW = "__row"
 
@@ -41,17 +42,16 @@ def remove_duplicates(
         if keep == "none":
             return df.groupBy(*keys).count().filter("count = 1").select(*cols)
         return df.dropDuplicates(keys)
-    payload = F.struct(*[F.col(c) for c in rest])
     if keep == "none":
+        payload = F.struct(*[F.col(c) for c in rest])
         grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.any_value(payload).alias(_ROW))
-        grouped = grouped.filter("__n = 1")
-    else:
-        if not order_by:
-            raise ValueError("order_by is required to keep the first or last row")
-        order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-        pick = F.max_by(payload, order) if keep == "last" else F.min_by(payload, order)
-        grouped = df.groupBy(*keys).agg(pick.alias(_ROW))
-    return grouped.select(*keys, f"{_ROW}.*").select(*cols)
+        return grouped.filter("__n = 1").select(*keys, f"{_ROW}.*").select(*cols)
+    if not order_by:
+        raise ValueError("order_by is required to keep the first or last row")
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    order = [c.desc_nulls_last() if keep == "last" else c.asc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:

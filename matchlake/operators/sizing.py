@@ -12,7 +12,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the table is large.
+    The frame is persisted first, so the rows counted here are the rows the join then reads
+    and the dimension is computed once. The count stops early on large inputs.
     """
+    df = df.persist()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
