@@ -48,3 +48,21 @@ def recent_ingestions(logs: DataFrame, source: str | None = None, status: str |
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"),
         "log_id", "run_id", "source", "league", "started_at", "status", "error_message",
     )
+
+
+# Reference SQL (DuckDB) for ingestion_run_summary over the view ingestion_runs.
+INGESTION_RUN_SUMMARY_SQL = """
+SELECT CASE grouping(source, league, season) WHEN 0 THEN 'detail' WHEN 3 THEN 'source' ELSE 'total' END AS level,
+       source, league, season, count(*)::BIGINT AS runs,
+       coalesce(sum(rows_processed), 0)::BIGINT AS rows_processed,
+       coalesce(sum(rows_inserted), 0)::BIGINT AS rows_inserted
+FROM ingestion_runs
+GROUP BY GROUPING SETS ((source, league, season), (source), ())
+"""
+
+# Reference SQL (DuckDB) for source_status over the view ingestion_runs.
+SOURCE_STATUS_SQL = """
+SELECT source, log_id, run_id, league, started_at, ended_at, lower(status) AS status
+FROM (SELECT *, row_number() OVER (PARTITION BY source ORDER BY started_at DESC, log_id DESC) AS rn FROM ingestion_runs)
+WHERE rn = 1
+"""

@@ -179,3 +179,42 @@ def query_odds(quotes: DataFrame, bookmaker: str | None = None, div: str | None
         "quote_id", "div", "kickoff", "home_team", "away_team", "bookmaker", "market", "line",
         "home_odd", "draw_odd", "away_odd", "over_odd", "under_odd", "quoted_at",
     )
+
+
+# Reference SQL (DuckDB) for bookmaker_margins over views match_feed and league_registry.
+BOOKMAKER_MARGINS_SQL = """
+WITH m AS (
+  SELECT *, row_number() OVER (PARTITION BY div, date_text, trim(home_team), trim(away_team)
+                               ORDER BY landed_at DESC, source_file DESC) AS rn
+  FROM match_feed
+  WHERE trim(coalesce(home_team, '')) <> '' AND trim(coalesce(away_team, '')) <> ''
+), latest AS (SELECT * FROM m WHERE rn = 1),
+q AS (
+  SELECT div, coalesce(try_strptime(date_text, '%d/%m/%Y'), try_strptime(date_text, '%d/%m/%y'))::DATE AS d,
+         b.bookmaker,
+         CASE WHEN isnan(b.h) THEN NULL ELSE b.h END AS h,
+         CASE WHEN isnan(b.dr) THEN NULL ELSE b.dr END AS dr,
+         CASE WHEN isnan(b.a) THEN NULL ELSE b.a END AS a
+  FROM latest, (VALUES
+    ('B365', odds_b365_home, odds_b365_draw, odds_b365_away), ('PS', odds_ps_home, odds_ps_draw, odds_ps_away),
+    ('WH', odds_wh_home, odds_wh_draw, odds_wh_away), ('IW', odds_iw_home, odds_iw_draw, odds_iw_away),
+    ('VC', odds_vc_home, odds_vc_draw, odds_vc_away), ('GB', odds_gb_home, odds_gb_draw, odds_gb_away),
+    ('BS', odds_bs_home, odds_bs_draw, odds_bs_away), ('SB', odds_sb_home, odds_sb_draw, odds_sb_away),
+    ('SY', odds_sy_home, odds_sy_draw, odds_sy_away), ('SS', odds_ss_home, odds_ss_draw, odds_ss_away),
+    ('MR', odds_mr_home, odds_mr_draw, odds_mr_away), ('10', odds_10_home, odds_10_draw, odds_10_away),
+    ('12', odds_12_home, odds_12_draw, odds_12_away), ('18', odds_18_home, odds_18_draw, odds_18_away),
+    ('1X', odds_1x_home, odds_1x_draw, odds_1x_away)) AS b(bookmaker, h, dr, a)
+), v AS (
+  SELECT q.*, 1.0 / h + 1.0 / dr + 1.0 / a AS s FROM q
+  WHERE h IS NOT NULL AND h > 0 AND dr > 0 AND a > 0
+), r AS (SELECT provider_ids['history'] AS hid, season_start, season_end FROM league_registry)
+SELECT v.div,
+       CASE WHEN r.season_start > r.season_end THEN
+              CASE WHEN month(d) >= r.season_start THEN year(d)::VARCHAR || '-' || (year(d) + 1)::VARCHAR
+                   ELSE (year(d) - 1)::VARCHAR || '-' || year(d)::VARCHAR END
+            ELSE year(d)::VARCHAR END AS season,
+       bookmaker, count(*)::BIGINT AS quotes, avg(s - 1) AS mean_margin
+FROM v LEFT JOIN r ON v.div = r.hid
+WHERE s BETWEEN 1.0 AND 1.2
+GROUP BY ALL
+"""

@@ -70,3 +70,10 @@ def check_rows(feed: DataFrame, required: Sequence[str] = FEED_REQUIRED) -> Data
         "source_file", "landed_at", "div", "date_text", "home_team", "away_team", feed_rule_failures(feed).alias("failed_rules")
     )
     return flagged.where(F.size("failed_rules") > 0)
+
+
+# Reference SQL (DuckDB) for check_unique on odds_quotes(quote_id).
+CHECK_UNIQUE_QUOTES_SQL = """
+SELECT quote_id, count(*)::BIGINT AS row_count FROM odds_quotes WHERE quote_id IS NOT NULL
+GROUP BY quote_id HAVING count(*) > 1
+"""

@@ -152,3 +152,19 @@ def prematch_ratings(matches: DataFrame, ratings: DataFrame, clubs: DataFrame) -
     with_home = ratings_at(probes, r, keys, "home_club_id", "__day_before", "home_elo")
     with_both = ratings_at(with_home, r, keys, "away_club_id", "__day_before", "away_elo")
     return with_both.select(*keys, "home_elo", "away_elo")
+
+
+# Reference SQL (DuckDB) for distinct_rating_leagues over the view rating_intervals.
+DISTINCT_RATING_LEAGUES_SQL = """
+SELECT DISTINCT "Country" || '_' || "Level"::VARCHAR AS league_code, "Country" || ' Level ' || "Level"::VARCHAR AS label
+FROM rating_intervals
+"""
+
+# Reference SQL (DuckDB) for ratings_as_of on 2023-11-15 over the view rating_intervals.
+RATINGS_AS_OF_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rating_intervals WHERE "Elo" IS NOT NULL AND "From" <= "To"
+           AND "From" <= DATE '2023-11-15' AND DATE '2023-11-15' <= "To")
+SELECT "Club" AS club, "Country" AS country, "Level" AS level, "Elo" AS elo, "Rank" AS rank,
+       "From" AS valid_from, "To" AS valid_to
+FROM (SELECT *, row_number() OVER (PARTITION BY "Club" ORDER BY "From" DESC, "Elo" DESC) AS rn FROM r) WHERE rn = 1
+"""
