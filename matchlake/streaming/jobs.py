@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.dedupe import latest_rows, remove_duplicates
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
 from matchlake.session import scratch_path
-from matchlake.sources.tables import read_table, table_path
+from matchlake.sources.tables import read_table
 from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row
 
 MATCH_OUT = ["league_key", "season", "match_date", "home_club_id", "away_club_id", "home_score", "away_score", "status"]
@@ -23,7 +23,7 @@ MATCH_OUT = ["league_key", "season", "match_date", "home_club_id", "away_club_id
 
 def landed_stream(spark: SparkSession, root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over the landed files of ``table`` under ``root`` (``<table>*.parquet``)."""
-    schema = spark.read.parquet(table_path(root, table)).schema
+    schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(root).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -94,7 +94,7 @@ def stream_match_events(spark: SparkSession, root: str, delay: str = "7 days", o
     delay_us = _interval_ms(spark, delay) * 1000
     out = output or scratch_path(spark, "events-deduped")
     state_root = f"{out.rstrip('/')}/_seen"
-    schema = read_table(spark, root, "match_events").select(*EVENT_OUT).schema
+    schema = spark.read.option("pathGlobFilter", "match_events*.parquet").parquet(root).select(*EVENT_OUT).schema
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
         prev = spark.read.parquet(f"{state_root}/batch={batch_id - 1}") if batch_id > 0 else spark.createDataFrame(
