@@ -45,9 +45,11 @@ def list_matches(matches: DataFrame, league: str | None = None, season: str | No
     return m.select("game_id", "league_id", "season", "match_date", "home", "away", "home_score", "away_score", "status")
 
 
-def paginate(df: DataFrame, order_by: list, page: int = 1, page_size: int = 20) -> DataFrame:
+def paginate(df: DataFrame, order_by: list, page: int = 1, page_size: int = 20, pos_in_page: bool = False) -> DataFrame:
     """One 1-based page of ``df`` in a fixed order, with ``pos``, ``total``, ``pages`` and ``page``.
 
+    ``pos`` is the place in the whole order, or within the page with ``pos_in_page``.
+
     The page is a top-k with an offset (``TakeOrderedAndProject``); the total is a scalar
     subquery, so nothing is collected to the driver.
     """
@@ -60,7 +62,7 @@ def paginate(df: DataFrame, order_by: list, page: int = 1, page_size: int = 20)
     w = Window.orderBy(*order_by)
     return rows.select(
         "*",
-        (F.row_number().over(w) + F.lit(offset)).cast("int").alias("pos"),
+        (F.row_number().over(w) + F.lit(0 if pos_in_page else offset)).cast("int").alias("pos"),
         total.alias("total"),
         F.ceil(total / F.lit(page_size)).cast("int").alias("pages"),
         F.lit(page).cast("int").alias("page"),
@@ -80,7 +82,7 @@ def team_matches(matches: DataFrame, team, page: int = 1, page_size: int = 20) -
     """
     k = club_key(team if isinstance(team, F.Column) else F.lit(team))
     m = matches.where((club_key("home") == k) | (club_key("away") == k)).withColumn("is_home", club_key("home") == k)
-    p = paginate(m, [F.col("match_date").desc_nulls_last(), F.col("game_id").asc()], page, page_size)
+    p = paginate(m, [F.col("match_date").desc_nulls_last(), F.col("game_id").asc()], page, page_size, pos_in_page=True)
     return p.select("pos", "game_id", "match_date", "home", "away", "home_score", "away_score", "is_home")
 
 

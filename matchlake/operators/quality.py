@@ -58,7 +58,7 @@ def feed_rule_failures(df: DataFrame) -> F.Column:
         ("date_invalid", F.col("date_text").isNotNull() & feed_date("date_text").isNull()),
         ("result_domain", res.isNotNull() & ~res.isin("H", "D", "A")),
         ("goals_negative", (hg < 0) | (ag < 0)),
-        ("result_mismatch", res.isin("H", "D", "A") & expected.isNotNull() & (res != expected)),
+        ("result_mismatch", res != expected),
     ]
     return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
 

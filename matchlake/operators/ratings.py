@@ -76,7 +76,8 @@ def rating_changes(ratings: DataFrame) -> DataFrame:
         F.col("Club").alias("club"), "date", F.col("Elo").alias("elo"),
         (F.col("Elo") - F.lag("Elo").over(w)).alias("change"),
     )
-    return skew_safe_rank(r, ["date"], "elo", "date_rank", descending=True)
+    ranked = skew_safe_rank(r, ["date"], "elo", "date_rank", descending=True)
+    return ranked.select("club", "date", "elo", "change", "date_rank")
 
 
 def distinct_rating_leagues(ratings: DataFrame) -> DataFrame:

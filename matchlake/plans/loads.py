@@ -467,9 +467,11 @@ def export_warehouse(spark: SparkSession, root: str, table: str = "rating_interv
     folder = folder or scratch_path(spark, f"export-{table}")
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("dateFormat", "yyyy-MM-dd").option("escape", '"').csv(folder)
-        return spark.read.schema(df.schema).option("header", True).option("dateFormat", "yyyy-MM-dd").option(
-            "escape", '"').option("multiLine", True).csv(folder)
+        # \N marks nulls, so empty text and null stay apart; spaces inside values are kept.
+        csv = {"header": True, "dateFormat": "yyyy-MM-dd", "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer.options(**csv).csv(folder)
+        return spark.read.schema(df.schema).options(**csv).option("multiLine", True).csv(folder)
     if fmt == "json":
         writer.option("dateFormat", "yyyy-MM-dd").json(folder)
         return spark.read.schema(df.schema).option("dateFormat", "yyyy-MM-dd").json(folder)

@@ -36,6 +36,6 @@ def test_check_rows_flags_and_raises(spark):
     df = spark.createDataFrame(rows, "source_file string, landed_at timestamp, div string, date_text string, home_team string, "
                                      "away_team string, ft_home_goals int, ft_away_goals int, ft_result string")
     got = [r.failed_rules for r in check_rows(df).orderBy("date_text").collect()]
-    assert got == [["result_domain", "goals_negative"], ["home_team_blank", "date_invalid", "result_mismatch"]]
+    assert got == [["result_domain", "goals_negative", "result_mismatch"], ["home_team_blank", "date_invalid", "result_mismatch"]]
     with pytest.raises(ValueError, match="ft_home_goals"):
         check_rows(df.drop("ft_home_goals"))

@@ -78,3 +78,18 @@ def test_stream_events_keep_earliest_copy(spark, sf0001, tmp_path):
     earliest = ev.groupBy("game_id", "event_id").agg(F.min("received_at").alias("received_at"))
     assert out.count() == earliest.count()
     assert out.join(earliest, ["game_id", "event_id", "received_at"], "left_anti").count() == 0
+
+
+def test_export_round_trips_odd_text(spark, tmp_path):
+    import datetime as dt
+
+    rows = [(1, ' Club, "A" ', "É", 1, 1.5, dt.date(2023, 1, 1), dt.date(2023, 1, 2)),
+            (None, "", None, None, None, None, None),
+            (2, "x\ny", "Z", 2, 2.0, dt.date(2023, 2, 1), dt.date(2023, 2, 2)),
+            (2, "x\ny", "Z", 2, 2.0, dt.date(2023, 2, 1), dt.date(2023, 2, 2))]
+    df = spark.createDataFrame(rows, "Rank int, Club string, Country string, Level int, Elo double, From date, To date")
+    root = str(tmp_path / "tables")
+    df.write.parquet(f"{root}/rating_intervals.parquet")
+    for fmt in ("csv", "json", "parquet"):
+        back = loads.export_warehouse(spark, root, "rating_intervals", fmt, str(tmp_path / f"out-{fmt}"))
+        assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
