@@ -126,3 +126,27 @@ def season_bounds(fixtures: DataFrame, registry: DataFrame) -> DataFrame:
 def normalize_dates(df: DataFrame, column: str, formats: list[str]) -> DataFrame:
     """Each distinct raw value of ``column`` with the date of the first format that parses it."""
     return df.select(F.col(column).alias("raw")).distinct().select("raw", parse_date_formats("raw", formats).alias("parsed"))
+
+
+# Reference SQL (DuckDB) for league_seasons over views fixture_feed and league_registry.
+LEAGUE_SEASONS_SQL = """
+WITH ids AS (SELECT league_key, unnest(map_keys(provider_ids)) AS provider, unnest(map_values(provider_ids)) AS pid FROM league_registry),
+f AS (SELECT ids.league_key, season, count(DISTINCT (f.provider, game_id))::BIGINT AS fixtures
+      FROM fixture_feed f JOIN ids ON ids.provider = f.provider AND ids.pid = f.league_id GROUP BY ALL)
+SELECT league_key, season, fixtures, row_number() OVER (PARTITION BY league_key ORDER BY season DESC)::INT AS season_rank FROM f
+"""
+
+# Reference SQL (DuckDB) for season_bounds over views fixture_feed and league_registry.
+SEASON_BOUNDS_SQL = """
+WITH ids AS (SELECT league_key, season_start, season_end, unnest(map_keys(provider_ids)) AS provider,
+                    unnest(map_values(provider_ids)) AS pid FROM league_registry),
+s AS (SELECT DISTINCT ids.league_key, f.season, season_start, season_end,
+             regexp_extract(f.season, '^(\\d{4})(?:-(\\d{4}))?$', 1) AS y, regexp_extract(f.season, '^(\\d{4})(?:-(\\d{4}))?$', 2) AS z
+      FROM fixture_feed f JOIN ids ON ids.provider = f.provider AND ids.pid = f.league_id),
+b AS (SELECT league_key, season,
+             CASE WHEN y <> '' THEN make_date(y::INT, season_start, 1) END AS start_date,
+             CASE WHEN y <> '' THEN last_day(make_date(CASE WHEN z <> '' THEN z::INT WHEN season_end >= season_start THEN y::INT
+                                                       ELSE y::INT + 1 END, season_end, 1)) END AS end_date
+      FROM s)
+SELECT *, coalesce(start_date = max(start_date) OVER (PARTITION BY league_key), false) AS is_current FROM b
+"""

@@ -239,3 +239,44 @@ def elo_from_results(matches: DataFrame, period_months: int = 12) -> DataFrame:
             (F.coalesce("matches", F.lit(0)) + F.coalesce("new_matches", F.lit(0))).cast("int").alias("matches"),
         ).transform(cut_lineage)
     return ratings
+
+
+# Reference SQL (DuckDB) for league_table over views match_feed, league_registry and club_directory.
+LEAGUE_TABLE_SQL = r"""
+WITH spellings AS (
+  SELECT club_id, unnest(list_concat([name], coalesce(alternative_names, []), coalesce(map_values(source_ids), []))) AS s
+  FROM club_directory
+), keys AS (
+  SELECT DISTINCT club_id, trim(regexp_replace(regexp_replace(lower(s), '[^\p{L}\p{N}_\s-]', '', 'g'), '\s+', ' ', 'g')) AS k
+  FROM spellings
+), idx AS (
+  SELECT k, min(club_id) AS club_id FROM keys WHERE k IS NOT NULL AND k <> '' GROUP BY k HAVING count(*) = 1
+), f AS (
+  SELECT r.league_key, r.season_start, r.season_end,
+         coalesce(try_strptime(date_text, '%d/%m/%Y'), try_strptime(date_text, '%d/%m/%y'))::DATE AS d,
+         h.club_id AS home, a.club_id AS away, ft_home_goals AS hg, ft_away_goals AS ag, landed_at, source_file
+  FROM match_feed m
+  JOIN league_registry r ON r.provider_ids['history'] = m.div
+  JOIN idx h ON h.k = trim(regexp_replace(regexp_replace(lower(m.home_team), '[^\p{L}\p{N}_\s-]', '', 'g'), '\s+', ' ', 'g'))
+  JOIN idx a ON a.k = trim(regexp_replace(regexp_replace(lower(m.away_team), '[^\p{L}\p{N}_\s-]', '', 'g'), '\s+', ' ', 'g'))
+), one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_key, d, home, away ORDER BY landed_at DESC, source_file DESC) AS rn
+                 FROM f WHERE d IS NOT NULL) WHERE rn = 1
+), sides AS (
+  SELECT league_key, CASE WHEN season_start > season_end THEN
+           CASE WHEN month(d) >= season_start THEN year(d)::VARCHAR || '-' || (year(d) + 1)::VARCHAR
+                ELSE (year(d) - 1)::VARCHAR || '-' || year(d)::VARCHAR END
+         ELSE year(d)::VARCHAR END AS season, club_id, gf, ga
+  FROM one, (VALUES (1), (2)) AS side(n),
+       LATERAL (SELECT CASE WHEN n = 1 THEN home ELSE away END AS club_id,
+                       CASE WHEN n = 1 THEN hg ELSE ag END AS gf, CASE WHEN n = 1 THEN ag ELSE hg END AS ga)
+), t AS (
+  SELECT league_key, season, club_id, count(*)::INT AS played, count(*) FILTER (WHERE gf > ga)::INT AS won,
+         count(*) FILTER (WHERE gf = ga)::INT AS drawn, count(*) FILTER (WHERE gf < ga)::INT AS lost,
+         sum(gf)::INT AS goals_for, sum(ga)::INT AS goals_against
+  FROM sides GROUP BY ALL
+)
+SELECT *, (goals_for - goals_against)::INT AS goal_difference, (3 * won + drawn)::INT AS points,
+       rank() OVER (PARTITION BY league_key, season ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC)::INT AS position
+FROM t
+"""

@@ -218,3 +218,22 @@ FROM v LEFT JOIN r ON v.div = r.hid
 WHERE s BETWEEN 1.0 AND 1.2
 GROUP BY ALL
 """
+
+
+# Reference SQL (DuckDB) for odds_history over the view odds_quotes.
+ODDS_HISTORY_SQL = """
+WITH q AS (SELECT DISTINCT ON (quote_id) * FROM odds_quotes WHERE market = '1X2'),
+s AS (
+  SELECT quote_id, div, kickoff, home_team, away_team, bookmaker,
+         row_number() OVER w AS seq, quoted_at, home_odd,
+         first_value(home_odd) OVER w AS opening_home_odd,
+         home_odd - lag(home_odd) OVER w AS home_change
+  FROM q WINDOW w AS (PARTITION BY div, kickoff, home_team, away_team, bookmaker ORDER BY quoted_at, quote_id)
+), c AS (
+  SELECT div, kickoff, home_team, away_team, bookmaker, arg_max(home_odd, (quoted_at, quote_id)) AS closing_home_odd
+  FROM q WHERE quoted_at <= kickoff GROUP BY ALL
+)
+SELECT s.quote_id, s.div, s.kickoff, s.home_team, s.away_team, s.bookmaker, s.seq::INT AS seq, s.quoted_at, s.home_odd,
+       s.opening_home_odd, c.closing_home_odd, s.home_change
+FROM s LEFT JOIN c USING (div, kickoff, home_team, away_team, bookmaker)
+"""

@@ -102,3 +102,16 @@ def lineups(rows: DataFrame) -> DataFrame:
         "shots", "rating", "missing_reason",
         F.try_to_date("expected_return", "yyyy-MM-dd").alias("expected_return_date"),
     )
+
+
+# Reference SQL (DuckDB) for player_season_totals over views player_match_rows and fixture_feed.
+PLAYER_SEASON_TOTALS_SQL = """
+WITH r AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY extracted_at DESC) AS rn FROM player_match_rows)
+  WHERE rn = 1
+), g AS (SELECT game_id, max(season) AS season FROM fixture_feed WHERE provider = 'livescore' GROUP BY game_id)
+SELECT player_id, team, season, count(*) FILTER (WHERE minutes > 0)::BIGINT AS appearances,
+       coalesce(sum(minutes), 0)::BIGINT AS minutes, coalesce(sum(goals), 0)::BIGINT AS goals,
+       coalesce(sum(assists), 0)::BIGINT AS assists
+FROM r JOIN g USING (game_id) GROUP BY player_id, team, season
+"""

@@ -169,3 +169,19 @@ SELECT "Club" AS club, "Country" AS country, "Level" AS level, "Elo" AS elo, "Ra
        "From" AS valid_from, "To" AS valid_to
 FROM (SELECT *, row_number() OVER (PARTITION BY "Club" ORDER BY "From" DESC, "Elo" DESC) AS rn FROM r) WHERE rn = 1
 """
+
+# Reference SQL (DuckDB) for rating_changes over the view rating_intervals.
+RATING_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rating_intervals WHERE "Elo" IS NOT NULL AND "From" <= "To"),
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "Club", "To" ORDER BY "From" DESC, "Elo" DESC) AS rn FROM r) WHERE rn = 1)
+SELECT "Club" AS club, "To" AS date, "Elo" AS elo, "Elo" - lag("Elo") OVER (PARTITION BY "Club" ORDER BY "To") AS change,
+       rank() OVER (PARTITION BY "To" ORDER BY "Elo" DESC)::INT AS date_rank
+FROM one
+"""
+
+# Reference SQL (DuckDB) for list_ratings without filters, limit 100.
+LIST_RATINGS_SQL = """
+SELECT row_number() OVER (ORDER BY "To" DESC, "Elo" DESC, "Club")::INT AS pos, "Club" AS club, "To" AS date, "Elo" AS elo, "Rank" AS rank
+FROM (SELECT DISTINCT * FROM rating_intervals WHERE "Elo" IS NOT NULL AND "From" <= "To")
+ORDER BY "To" DESC, "Elo" DESC, "Club" LIMIT 100
+"""

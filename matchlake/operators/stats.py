@@ -174,3 +174,18 @@ def search_players(player_stats: DataFrame, nationality: str | None = None, posi
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"),
         "provider", "player_id", "player", "nationality", "position",
     )
+
+
+# Reference SQL (DuckDB) for read_standings over the view team_season_stats.
+READ_STANDINGS_SQL = r"""
+WITH s AS (
+  SELECT *, trim(regexp_replace(regexp_replace(lower(team), '[^\p{L}\p{N}_\s-]', '', 'g'), '\s+', ' ', 'g')) AS team_key
+  FROM team_season_stats WHERE stat_type = 'standard'
+), one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY provider, league_id, season, team_key ORDER BY extracted_at DESC) AS rn FROM s)
+  WHERE rn = 1
+)
+SELECT provider, league_id, season, team_key, coalesce(games, mp) AS matches_played, wins, draws, losses, gf, ga, pts,
+       rank() OVER (PARTITION BY provider, league_id, season ORDER BY pts DESC NULLS LAST, gd DESC NULLS LAST, gf DESC NULLS LAST)::INT AS position
+FROM one
+"""
