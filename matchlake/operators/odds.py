@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchlake.functions.dates import feed_date, season_from_date, utc_midnight
-from matchlake.functions.odds import nan_to_null, overround
+from matchlake.functions.odds import overround
 from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.sizing import bounded_broadcast
 
@@ -22,37 +22,32 @@ CLOSING_PREFIXES = {"PSC": "PS", "B365C": "B365"}
 VALID_LO, VALID_HI = 1.0, 1.2
 
 
-def _find_column(df: DataFrame, name: str) -> str | None:
-    """The feed column named ``name`` in any case, or None if the file lacks it."""
-    wanted = name.lower()
-    for c in df.columns:
-        if c.lower() == wanted:
-            return c
-    return None
-
-
-def _odd(df: DataFrame, prefix: str, side: str):
-    col = _find_column(df, f"odds_{prefix}_{side}")
-    return nan_to_null(F.col(f"`{col}`")).cast("double") if col else F.lit(None).cast("double")
+def _odd_sql(columns: dict[str, str], prefix: str, side: str) -> str:
+    """SQL for the odd column ``odds_<prefix>_<side>`` matched in any case, NaN read as null;
+    a null literal if the file lacks the column."""
+    col = columns.get(f"odds_{prefix}_{side}".lower())
+    if col is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"CAST(CASE WHEN isnan(`{col}`) THEN NULL ELSE `{col}` END AS DOUBLE)"
 
 
 def quotes_array(df: DataFrame, bookmakers: Sequence[str] = BOOKMAKERS, closing: dict[str, str] | None = None):
     """An array of (bookmaker, is_closing, home_odd, draw_odd, away_odd) structs, one per bookmaker column group.
 
     Header names are matched in any case; a bookmaker whose columns are absent gives null odds.
+    The array is written as one SQL expression, which keeps building it cheap for wide feeds.
     """
     closing = CLOSING_PREFIXES if closing is None else closing
     groups = [(b, b, False) for b in bookmakers] + [(p, b, True) for p, b in closing.items()]
-    return F.array(*[
-        F.struct(
-            F.lit(book).alias("bookmaker"),
-            F.lit(is_closing).alias("is_closing"),
-            _odd(df, prefix.lower(), "home").alias("home_odd"),
-            _odd(df, prefix.lower(), "draw").alias("draw_odd"),
-            _odd(df, prefix.lower(), "away").alias("away_odd"),
-        )
+    columns = {c.lower(): c for c in df.columns}
+    structs = [
+        "named_struct('bookmaker', '{b}', 'is_closing', {c}, 'home_odd', {h}, 'draw_odd', {d}, 'away_odd', {a})".format(
+            b=book, c="true" if is_closing else "false",
+            h=_odd_sql(columns, prefix.lower(), "home"), d=_odd_sql(columns, prefix.lower(), "draw"),
+            a=_odd_sql(columns, prefix.lower(), "away"))
         for prefix, book, is_closing in groups
-    ])
+    ]
+    return F.expr("array(" + ", ".join(structs) + ")")
 
 
 def with_validity(quotes: DataFrame, lo: float = VALID_LO, hi: float = VALID_HI) -> DataFrame:
