@@ -118,6 +118,33 @@ class Warehouse:
         self.replace(table, latest_rows(merged, list(keys), list(order_by)), partition_by)
 
 
+def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                     partition_by: Sequence[str], staging: str) -> None:
+    """Merge ``df`` into a partitioned table, rewriting only the partitions ``df`` touches.
+
+    Stored rows of the touched partitions (a semi join on the partition columns, which prunes
+    the scan to those partitions) are merged with ``df`` (per key the row last by ``order_by``
+    wins) into ``staging``; the staged rows then replace those partitions in place with a
+    dynamic partition overwrite. Other partitions are not read or written. Keys must not span
+    partitions. Replaying the same input rewrites the same partitions with the same rows.
+    """
+    from matchlake.operators.dedupe import latest_rows
+
+    parts = list(partition_by)
+    if not wh.exists(table):
+        wh.replace(table, latest_rows(df, list(keys), list(order_by)), parts)
+        return
+    path = wh.current_path(table)
+    stored = wh.spark.read.parquet(path)
+    touched = df.select(*parts).distinct()
+    merged = latest_rows(stored.join(touched, parts, "left_semi").select(*df.columns).unionByName(df),
+                         list(keys), list(order_by))
+    merged.write.mode("overwrite").parquet(staging)
+    staged = wh.spark.read.parquet(staging)
+    (staged.select(*[c for c in staged.columns if c not in parts], *parts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
 def audit_row(spark: SparkSession, run_id: str, source: str, counts: DataFrame) -> DataFrame:
     """Audit rows from a frame of per-(league, season) counts.
 

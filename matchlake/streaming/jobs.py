@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.dates import utc_date
 from matchlake.operators.dedupe import latest_rows, remove_duplicates
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
 from matchlake.session import scratch_path
 from matchlake.sources.tables import read_table
-from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row
+from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row, merge_partitions
 
 MATCH_OUT = ["league_key", "season", "match_date", "home_club_id", "away_club_id", "home_score", "away_score", "status"]
 
@@ -58,7 +59,8 @@ def stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
         accepted = rows.where(F.col("reject_reason").isNull()).select(
             *MATCH_KEY, "season", F.col("ft_home_goals").alias("home_score"), F.col("ft_away_goals").alias("away_score"),
             F.lit("completed").alias("status"), "landed_at", "source_file")
-        wh.upsert("fact_match", accepted, MATCH_KEY, ["landed_at", "source_file"])
+        merge_partitions(wh, "fact_match", accepted, MATCH_KEY, ["landed_at", "source_file"], ["league_key", "season"],
+                         f"{wh.root}/_staging/fact_match/batch={batch_id}")
         counts = rows.agg(F.count(F.lit(1)).alias("rows_processed"),
                           F.count_if(F.col("reject_reason").isNotNull()).alias("rows_failed")).select(
             F.lit(None).cast("string").alias("league"), F.lit(str(batch_id)).alias("season"), "rows_processed",
@@ -132,13 +134,16 @@ def stream_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = N
     """Keep the latest quote per (match, bookmaker, market, line) as an upserted table.
 
     Redelivered quotes count once; a late quote replaces the stored one only if it is newer by
-    quoted_at (ties to the larger quote_id), so batches can arrive in any order.
+    quoted_at (ties to the larger quote_id), so batches can arrive in any order. The table is
+    partitioned by league and kick-off day, and a batch rewrites only the days it touches.
     """
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_rows(batch.select(*ODDS_OUT).dropDuplicates(["quote_id"]), ODDS_KEY, ["quoted_at", "quote_id"])
-        wh.upsert("latest_quotes", latest, ODDS_KEY, ["quoted_at", "quote_id"])
+        latest = latest.withColumn("kickoff_date", utc_date("kickoff"))
+        merge_partitions(wh, "latest_quotes", latest, ODDS_KEY, ["quoted_at", "quote_id"], ["div", "kickoff_date"],
+                         f"{wh.root}/_staging/latest_quotes/batch={batch_id}")
 
     q = (landed_stream(spark, root, "odds_quotes").writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-odds"))
@@ -169,7 +174,9 @@ def live_score_alerts(spark: SparkSession, root: str, delay: str = "7 days", war
         F.size("__ids").cast("bigint").alias("goals"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        wh.upsert("score_alerts", batch.withColumn("__batch", F.lit(batch_id)), ALERT_KEY, ["__batch", "goals"])
+        rows = batch.withColumn("__batch", F.lit(batch_id)).withColumn("window_date", utc_date("window_start"))
+        merge_partitions(wh, "score_alerts", rows, ALERT_KEY, ["__batch", "goals"], ["window_date"],
+                         f"{wh.root}/_staging/score_alerts/batch={batch_id}")
 
     q = (shaped.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-alerts"))
@@ -177,4 +184,4 @@ def live_score_alerts(spark: SparkSession, root: str, delay: str = "7 days", war
     _run(q)
     if not wh.exists("score_alerts"):
         return spark.createDataFrame([], "game_id string, team string, window_start timestamp, window_end timestamp, goals bigint")
-    return wh.read("score_alerts").drop("__batch")
+    return wh.read("score_alerts").select("game_id", "team", "window_start", "window_end", "goals")

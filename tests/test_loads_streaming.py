@@ -93,3 +93,22 @@ def test_export_round_trips_odd_text(spark, tmp_path):
     for fmt in ("csv", "json", "parquet"):
         back = loads.export_warehouse(spark, root, "rating_intervals", fmt, str(tmp_path / f"out-{fmt}"))
         assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_stream_odds_equals_batch_latest(spark, sf0001, tmp_path):
+    from matchlake.operators.dedupe import latest_rows
+
+    got = jobs.stream_odds_quotes(spark, sf0001, str(tmp_path / "wh"), str(tmp_path / "ckpt"))
+    again = jobs.stream_odds_quotes(spark, sf0001, str(tmp_path / "wh"), str(tmp_path / "ckpt"))
+    q = spark.read.parquet(f"{sf0001}/odds_quotes.parquet").dropDuplicates(["quote_id"])
+    want = latest_rows(q.select(*jobs.ODDS_OUT), jobs.ODDS_KEY, ["quoted_at", "quote_id"])
+    assert _rows(got) == _rows(want.select(*got.columns)) == _rows(again)
+
+
+def test_score_alerts_count_distinct_goals(spark, sf0001, tmp_path):
+    got = jobs.live_score_alerts(spark, sf0001, warehouse=str(tmp_path / "wh"), checkpoint=str(tmp_path / "ckpt"))
+    ev = spark.read.parquet(f"{sf0001}/match_events.parquet").where(F.col("event_type") == "goal")
+    w = F.window("event_ts", "15 minutes")
+    want = ev.groupBy("game_id", "team", w).agg(F.count_distinct("event_id").alias("goals")).select(
+        "game_id", "team", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "goals")
+    assert _rows(got) == _rows(want)
