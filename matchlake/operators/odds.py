@@ -232,3 +232,20 @@ SELECT s.quote_id, s.div, s.kickoff, s.home_team, s.away_team, s.bookmaker, s.se
        s.opening_home_odd, c.closing_home_odd, s.home_change
 FROM s LEFT JOIN c USING (div, kickoff, home_team, away_team, bookmaker)
 """
+
+
+def closing_line_value(quotes: DataFrame) -> DataFrame:
+    """How far each bookmaker's opening home odds sit from its closing home odds.
+
+    Per 1X2 series (match and bookmaker) with both an opening and a closing home odd, the drift
+    is ``opening / closing - 1`` (positive when the home side shortened before kick-off). One
+    row per bookmaker: series counted, mean drift, and the share of series that shortened.
+    """
+    h = odds_history(quotes).where(F.col("seq") == 1)
+    h = h.where(F.col("opening_home_odd").isNotNull() & (F.col("closing_home_odd") > 0))
+    drift = F.col("opening_home_odd") / F.col("closing_home_odd") - 1.0
+    return h.groupBy("bookmaker").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.avg(drift).alias("mean_home_drift"),
+        F.avg((F.col("closing_home_odd") < F.col("opening_home_odd")).cast("double")).alias("share_shortened"),
+    )

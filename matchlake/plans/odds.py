@@ -37,3 +37,8 @@ def query_odds_job(spark: SparkSession, root: str, bookmaker: str | None = "ps",
                    date_from: str | None = "2023-09-01") -> DataFrame:
     """Quotes of one bookmaker from a date on (by default PS from 2023-09-01)."""
     return ops.query_odds(read_table(spark, root, "odds_quotes"), bookmaker, div, date_from)
+
+
+def closing_line_value_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per bookmaker, the drift from opening to closing home odds across the quote feed."""
+    return ops.closing_line_value(read_table(spark, root, "odds_quotes"))

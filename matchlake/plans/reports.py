@@ -274,3 +274,8 @@ def match_outcome_model_job(spark: SparkSession, root: str) -> DataFrame:
     m = matches.accepted_matches(feed, registry, directory).transform(cut_lineage)
     pre = ratings.prematch_ratings(m, _t(spark, root, "rating_intervals"), directory)
     return match_outcome_model(m, pre)
+
+
+def team_season_xg_job(spark: SparkSession, root: str) -> DataFrame:
+    """Expected goals per team and season, the season rollup of per-match team xG."""
+    return events.team_season_xg(_t(spark, root, "shot_feed"), players.game_seasons(_t(spark, root, "fixture_feed")))
