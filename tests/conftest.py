@@ -53,6 +53,8 @@ def normalize(rows, columns):
     def cell(v):
         if v is None:
             return None
+        if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+            return tuple(cell(x) for x in v)
         if type(v).__name__ in ("Timestamp", "NaTType"):
             if str(v) == "NaT":
                 return None
