@@ -25,10 +25,15 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("Elo").isNotNull() & (F.col("From") <= F.col("To"))).dropDuplicates()
 
 
+def interval_order() -> F.Column:
+    """Preference among intervals: the latest From, then the higher Elo, then the better (lower) Rank."""
+    return F.struct("From", "Elo", (-F.col("Rank")).alias("__r"))
+
+
 def _latest_interval(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the interval with the latest From, then the higher Elo."""
+    """One row per key: the preferred interval (``interval_order``)."""
     payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
-    pick = F.max_by(payload, F.struct("From", "Elo"))
+    pick = F.max_by(payload, interval_order())
     return df.groupBy(*keys).agg(pick.alias("__r")).select(*keys, "__r.*")
 
 
@@ -167,13 +172,13 @@ WITH r AS (SELECT DISTINCT * FROM rating_intervals WHERE "Elo" IS NOT NULL AND "
            AND "From" <= DATE '2023-11-15' AND DATE '2023-11-15' <= "To")
 SELECT "Club" AS club, "Country" AS country, "Level" AS level, "Elo" AS elo, "Rank" AS rank,
        "From" AS valid_from, "To" AS valid_to
-FROM (SELECT *, row_number() OVER (PARTITION BY "Club" ORDER BY "From" DESC, "Elo" DESC) AS rn FROM r) WHERE rn = 1
+FROM (SELECT *, row_number() OVER (PARTITION BY "Club" ORDER BY "From" DESC, "Elo" DESC, "Rank" ASC NULLS LAST) AS rn FROM r) WHERE rn = 1
 """
 
 # Reference SQL (DuckDB) for rating_changes over the view rating_intervals.
 RATING_CHANGES_SQL = """
 WITH r AS (SELECT DISTINCT * FROM rating_intervals WHERE "Elo" IS NOT NULL AND "From" <= "To"),
-one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "Club", "To" ORDER BY "From" DESC, "Elo" DESC) AS rn FROM r) WHERE rn = 1)
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "Club", "To" ORDER BY "From" DESC, "Elo" DESC, "Rank" ASC NULLS LAST) AS rn FROM r) WHERE rn = 1)
 SELECT "Club" AS club, "To" AS date, "Elo" AS elo, "Elo" - lag("Elo") OVER (PARTITION BY "Club" ORDER BY "To") AS change,
        rank() OVER (PARTITION BY "To" ORDER BY "Elo" DESC)::INT AS date_rank
 FROM one

@@ -164,7 +164,7 @@ WITH r AS (SELECT DISTINCT * FROM rating_intervals WHERE "Elo" IS NOT NULL AND "
 grid AS (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2024-03-31', INTERVAL 30 DAY))::DATE AS snapshot_date),
 hits AS (SELECT g.snapshot_date, r.* FROM grid g JOIN r ON r."From" <= g.snapshot_date AND g.snapshot_date <= r."To")
 SELECT snapshot_date, "Club" AS club, "Country" AS country, "Level" AS level, "Elo" AS elo, "From" AS valid_from, "To" AS valid_to
-FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, "Club" ORDER BY "From" DESC, "Elo" DESC) AS rn FROM hits) WHERE rn = 1
+FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, "Club" ORDER BY "From" DESC, "Elo" DESC, "Rank" ASC NULLS LAST) AS rn FROM hits) WHERE rn = 1
 """
 
 LIST_LEAGUES_SQL = """
@@ -260,3 +260,77 @@ WITH r AS (
 SELECT r.game_id, d.match_date, team, player_id, player, status, minutes
 FROM r LEFT JOIN d USING (game_id) WHERE team = (SELECT min(team) FROM player_match_rows)
 """
+
+LOAD_MATCH_HISTORY_SQL = "WITH " + _FEED_MATCHES.replace(
+    "ft_home_goals AS hg, ft_away_goals AS ag, ft_result,",
+    "ft_home_goals AS hg, ft_away_goals AS ag, ht_home_goals AS hhg, ht_away_goals AS hag, ft_result,").replace(
+    "SELECT league_key, d AS match_date, home, away, hg, ag, ft_result,",
+    "SELECT league_key, d AS match_date, home, away, hg, ag, hhg, hag, ft_result,") + """
+SELECT league_key, season, match_date, home AS home_club_id, away AS away_club_id, hg AS home_score, ag AS away_score,
+       hhg AS halftime_home_score, hag AS halftime_away_score, 'completed' AS status
+FROM matches
+"""
+
+STREAM_INGEST_SQL = "WITH " + _FEED_MATCHES + """
+SELECT league_key, season, match_date, home AS home_club_id, away AS away_club_id, hg AS home_score, ag AS away_score,
+       'completed' AS status
+FROM matches
+"""
+
+LOAD_SCHEDULES_SQL = "WITH " + _CLUB_INDEX + """
+, ids AS (SELECT league_key, unnest(map_keys(provider_ids)) AS provider, unnest(map_values(provider_ids)) AS pid FROM league_registry),
+f AS (
+  SELECT ids.league_key, f.season, coalesce(try_strptime(f.date, '%Y-%m-%d'), try_strptime(f.date, '%d.%m.%Y'))::DATE AS match_date,
+         h.club_id AS home, a.club_id AS away, home_score, away_score, scraped_at, f.provider
+  FROM fixture_feed f JOIN ids ON ids.provider = f.provider AND ids.pid = f.league_id
+  JOIN idx h ON h.k = {hk} AND h.n = 1 JOIN idx a ON a.k = {ak} AND a.n = 1
+)
+SELECT league_key, season, match_date, home AS home_club_id, away AS away_club_id, home_score, away_score,
+       CASE WHEN home_score IS NOT NULL THEN 'completed' ELSE 'scheduled' END AS status
+FROM (SELECT *, row_number() OVER (PARTITION BY league_key, match_date, home, away ORDER BY scraped_at DESC, provider DESC) AS rn
+      FROM f WHERE match_date IS NOT NULL) WHERE rn = 1
+""".format(hk=_KEY.format(x="f.home"), ak=_KEY.format(x="f.away"))
+
+LOAD_RATINGS_SQL = "WITH " + _CLUB_INDEX + """
+, r AS (SELECT DISTINCT * FROM rating_intervals WHERE "Elo" IS NOT NULL AND "From" <= "To"),
+c AS (SELECT i.club_id, r.* FROM r JOIN idx i ON i.k = {ck} AND i.n = 1),
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY club_id, "To" ORDER BY "From" DESC, "Elo" DESC, "Rank" ASC NULLS LAST) AS rn FROM c) WHERE rn = 1)
+SELECT club_id, "To" AS date, "From" AS valid_from, "To" AS valid_to, "Elo" AS elo_rating, "Rank" AS rank, l.league_key
+FROM one LEFT JOIN league_registry l ON l.country_code = one."Country" AND l.level = one."Level"
+""".format(ck=_KEY.format(x='r."Club"'))
+
+LOAD_SEASON_STATS_SQL = """
+WITH ids AS (SELECT league_key, unnest(map_keys(provider_ids)) AS provider, unnest(map_values(provider_ids)) AS pid FROM league_registry),
+s AS (
+  SELECT t.*, ids.league_key, {tk} AS team_key FROM team_season_stats t JOIN ids ON ids.provider = t.provider AND ids.pid = t.league_id
+)
+SELECT provider, league_key, season, team_key, stat_type, coalesce(games, mp) AS matches_played, wins, draws, losses,
+       gf AS goals_for, ga AS goals_against, gd AS goal_difference, pts AS points, metrics AS stats
+FROM (SELECT *, row_number() OVER (PARTITION BY provider, league_key, season, team_key, stat_type ORDER BY extracted_at DESC) AS rn FROM s)
+WHERE rn = 1
+""".format(tk=_KEY.format(x="t.team"))
+
+LOAD_LINEUPS_SQL = """
+SELECT game_id, player_id, team, is_home, status, position, shirt, minutes, goals, assists, shots, rating, missing_reason,
+       try_strptime(expected_return, '%Y-%m-%d')::DATE AS expected_return_date
+FROM (SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY extracted_at DESC) AS rn FROM player_match_rows) WHERE rn = 1
+"""
+
+LOAD_SHOTS_SQL = """
+SELECT shot_id, game_id, team, is_home, player_id, minute, x, y, xg, situation, body_part, result, result = 'goal' AS is_goal
+FROM (SELECT *, row_number() OVER (PARTITION BY shot_id ORDER BY extracted_at DESC) AS rn FROM shot_feed) WHERE rn = 1
+"""
+
+LOAD_ODDS_QUOTES_SQL = "WITH " + _CLUB_INDEX + """
+, q AS (SELECT DISTINCT ON (quote_id) * FROM odds_quotes)
+SELECT quote_id, l.league_key, (q.kickoff AT TIME ZONE 'UTC')::DATE AS match_date, h.club_id AS home_club_id, a.club_id AS away_club_id,
+       bookmaker, market, line, home_odd, draw_odd, away_odd, over_odd, under_odd, is_closing, quoted_at
+FROM q JOIN league_registry l ON l.provider_ids['history'] = q.div
+JOIN idx h ON h.k = {hk} AND h.n = 1 JOIN idx a ON a.k = {ak} AND a.n = 1
+""".format(hk=_KEY.format(x="q.home_team"), ak=_KEY.format(x="q.away_team"))
+
+LOAD_MATCH_EVENTS_SQL = """
+SELECT game_id, event_id, team, player_id, related_player_id, period, minute, extra_minute, second, event_type, outcome, x, y,
+       CASE WHEN try(json(qualifiers)) IS NULL THEN NULL ELSE qualifiers END AS qualifiers, event_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY game_id, event_id ORDER BY received_at DESC) AS rn FROM match_events) WHERE rn = 1
+"""

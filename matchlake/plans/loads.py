@@ -251,7 +251,7 @@ def load_ratings(spark: SparkSession, root: str, warehouse: str | None = None) -
         F.col("country_code").alias("Country"), F.col("level").alias("Level"), "league_key"))
     ok = r.where(F.col("reject_reason").isNull()).withColumn("date", F.col("To"))
     one = latest_rows(ok.select("club_id", "date", "From", "To", "Elo", "Rank", "Country", "Level"),
-                      ["club_id", "date"], ["From", "Elo"])
+                      ["club_id", "date"], ["From", "Elo", -F.col("Rank")])
     history = one.join(leagues, ["Country", "Level"], "left").select(
         "club_id", "date", F.col("From").alias("valid_from"), F.col("To").alias("valid_to"),
         F.col("Elo").alias("elo_rating"), F.col("Rank").alias("rank"), "league_key",

@@ -37,3 +37,32 @@ CASES = [
 def test_against_reference_sql(spark, data_dir, folder, job, tables, query):
     root = f"{data_dir}/{folder}"
     assert_same_rows(job(spark, root), root, tables, query)
+
+
+LOADS = [
+    ("load_match_history", FEED, sql.LOAD_MATCH_HISTORY_SQL),
+    ("load_schedules", ["fixture_feed", "league_registry", "club_directory"], sql.LOAD_SCHEDULES_SQL),
+    ("load_ratings", ["rating_intervals", "league_registry", "club_directory"], sql.LOAD_RATINGS_SQL),
+    ("load_season_stats", ["team_season_stats", "league_registry"], sql.LOAD_SEASON_STATS_SQL),
+    ("load_lineups", ["player_match_rows"], sql.LOAD_LINEUPS_SQL),
+    ("load_shots", ["shot_feed"], sql.LOAD_SHOTS_SQL),
+    ("load_odds_quotes", ["odds_quotes", "league_registry", "club_directory"], sql.LOAD_ODDS_QUOTES_SQL),
+    ("load_match_events", ["match_events"], sql.LOAD_MATCH_EVENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,tables,query", LOADS, ids=[c[0] for c in LOADS])
+def test_loads_against_reference_sql(spark, data_dir, tmp_path, folder, name, tables, query):
+    from matchlake.plans import loads
+
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(getattr(loads, name)(spark, root, str(tmp_path / "wh")), root, tables, query)
+
+
+def test_stream_ingest_against_reference_sql(spark, data_dir, tmp_path):
+    from matchlake.streaming import jobs
+
+    root = f"{data_dir}/odd"
+    got = jobs.stream_ingest(spark, root, str(tmp_path / "wh"), str(tmp_path / "ckpt"))
+    assert_same_rows(got, root, FEED, sql.STREAM_INGEST_SQL)
