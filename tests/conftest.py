@@ -63,11 +63,11 @@ def normalize(rows, columns):
             v = dt.datetime(v.year, v.month, v.day)
         if isinstance(v, dt.datetime) and v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        if isinstance(v, float):
-            return None if math.isnan(v) else round(v, 6)
-        if hasattr(v, "item"):
+        if hasattr(v, "item") and not isinstance(v, (int, float, str)):
             v = v.item()
-            return round(v, 6) if isinstance(v, float) else v
+        if isinstance(v, float):
+            # Sums can differ in the last bits with the order of addition: compare 10 significant digits.
+            return None if math.isnan(v) else float(f"{v:.10g}")
         return v
     out = [tuple(cell(r[c]) for c in columns) for r in rows]
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
