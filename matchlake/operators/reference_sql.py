@@ -334,3 +334,95 @@ SELECT game_id, event_id, team, player_id, related_player_id, period, minute, ex
        CASE WHEN try(json(qualifiers)) IS NULL THEN NULL ELSE qualifiers END AS qualifiers, event_ts
 FROM (SELECT *, row_number() OVER (PARTITION BY game_id, event_id ORDER BY received_at DESC) AS rn FROM match_events) WHERE rn = 1
 """
+
+QUERY_ODDS_SQL = """
+SELECT DISTINCT ON (quote_id) quote_id, div, kickoff, home_team, away_team, bookmaker, market, line, home_odd, draw_odd, away_odd,
+       over_odd, under_odd, quoted_at
+FROM odds_quotes WHERE lower(bookmaker) = 'ps' AND kickoff >= TIMESTAMPTZ '2023-09-01 00:00:00+00'
+"""
+
+LEAGUE_RATINGS_SQL = """
+WITH latest AS (SELECT max("To") AS t FROM rating_intervals),
+code AS (SELECT max(country_code) AS c FROM league_registry WHERE league_key = (SELECT min(league_key) FROM league_registry))
+SELECT DISTINCT "Rank", "Club", "Country", "Level", "Elo", "From", "To" FROM rating_intervals, latest
+WHERE "From" <= latest.t AND latest.t <= "To" AND coalesce("Country" = (SELECT c FROM code), true)
+"""
+
+QUERY_SEASON_STATS_SQL = """
+SELECT provider, league_id, season, team, player_id, player, stat_type, coalesce(games, mp) AS matches_played, goals, metrics
+FROM (SELECT *, row_number() OVER (PARTITION BY provider, player_id, season, stat_type ORDER BY extracted_at DESC) AS rn
+      FROM player_season_stats WHERE season = '2023-2024' AND stat_type = 'standard') WHERE rn = 1
+"""
+
+EXPAND_STAT_BAGS_SQL = """
+SELECT provider, player_id, season, stat_type, extracted_at, e.key AS metric, e.value AS value
+FROM (SELECT *, unnest(map_entries(metrics)) AS e FROM player_season_stats)
+"""
+
+LOOKUP_CLUBS_BY_ID_SQL = """
+SELECT club_id, name, short_name, country, founded, venue FROM club_directory
+WHERE club_id IN (SELECT club_id FROM (SELECT club_id, row_number() OVER (ORDER BY club_id) AS n FROM club_directory) WHERE (n - 1) % 3 = 0)
+   OR club_id IN (0, -1)
+"""
+
+SEARCH_CLUBS_SQL = """
+SELECT row_number() OVER (ORDER BY name, club_id)::INT AS pos, club_id, name, country FROM club_directory WHERE name ILIKE '%ar%'
+"""
+
+TEAM_MATCHES_SQL = "WITH " + _STATSBOOK + """
+, t AS (SELECT {k} AS k FROM (SELECT min(home) AS x FROM fixture_feed WHERE provider = 'statsbook')),
+m AS (SELECT sb.*, {hk} = t.k AS is_home FROM sb, t WHERE {hk} = t.k OR {ak} = t.k)
+SELECT row_number() OVER (ORDER BY match_date DESC NULLS LAST, game_id)::INT AS pos, game_id, match_date, home, away, home_score,
+       away_score, is_home
+FROM m ORDER BY pos LIMIT 20
+""".format(k=_KEY.format(x="x"), hk=_KEY.format(x="sb.home"), ak=_KEY.format(x="sb.away"))
+
+RECENT_INGESTIONS_SQL = """
+SELECT row_number() OVER (ORDER BY started_at DESC, log_id DESC)::INT AS pos, log_id, run_id, source, league, started_at, status, error_message
+FROM ingestion_runs WHERE lower(status) = 'failed' ORDER BY pos LIMIT 50
+"""
+
+STREAM_MATCH_EVENTS_SQL = """
+SELECT game_id, event_id, team, player_id, event_type, outcome, period, minute, second, event_ts, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY game_id, event_id ORDER BY received_at, event_ts) AS rn FROM match_events) WHERE rn = 1
+"""
+
+STREAM_ODDS_QUOTES_SQL = """
+WITH q AS (SELECT DISTINCT ON (quote_id) * FROM odds_quotes)
+SELECT div, kickoff, home_team, away_team, bookmaker, market, line, quote_id, home_odd, draw_odd, away_odd, over_odd, under_odd, quoted_at
+FROM (SELECT *, row_number() OVER (PARTITION BY div, kickoff, home_team, away_team, bookmaker, market, line
+                                   ORDER BY quoted_at DESC, quote_id DESC) AS rn FROM q) WHERE rn = 1
+"""
+
+LIVE_SCORE_ALERTS_SQL = """
+SELECT game_id, team, time_bucket(INTERVAL 15 MINUTE, event_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, event_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 15 MINUTE AS window_end,
+       count(DISTINCT event_id)::BIGINT AS goals
+FROM match_events WHERE event_type = 'goal' GROUP BY ALL
+"""
+
+CASCADE_DELETE_SQL = """
+WITH l AS (SELECT * FROM league_registry WHERE league_key = (SELECT min(league_key) FROM league_registry)),
+ids AS (SELECT unnest(map_keys(provider_ids)) AS provider, unnest(map_values(provider_ids)) AS pid FROM l)
+SELECT 'match_feed' AS table_name, (SELECT count(*) FROM match_feed)::BIGINT AS rows_before,
+       (SELECT count(*) FROM match_feed WHERE div IN (SELECT provider_ids['history'] FROM l))::BIGINT AS rows_deleted
+UNION ALL SELECT 'odds_quotes', (SELECT count(*) FROM odds_quotes),
+       (SELECT count(*) FROM odds_quotes WHERE div IN (SELECT provider_ids['history'] FROM l))
+UNION ALL SELECT 'fixture_feed', (SELECT count(*) FROM fixture_feed),
+       (SELECT count(*) FROM fixture_feed f JOIN ids ON ids.provider = f.provider AND ids.pid = f.league_id)
+UNION ALL SELECT 'team_season_stats', (SELECT count(*) FROM team_season_stats),
+       (SELECT count(*) FROM team_season_stats f JOIN ids ON ids.provider = f.provider AND ids.pid = f.league_id)
+UNION ALL SELECT 'league_registry', (SELECT count(*) FROM league_registry), (SELECT count(*) FROM l)
+"""
+
+EXPORT_WAREHOUSE_SQL = 'SELECT "Rank", "Club", "Country", "Level", "Elo", "From", "To" FROM rating_intervals'
+
+TEAM_SEASON_XG_SQL = """
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shot_id ORDER BY extracted_at DESC) AS rn FROM shot_feed) WHERE rn = 1),
+t AS (SELECT game_id, team, count(*) AS shots, coalesce(sum(xg), 0.0) AS xg_for FROM s GROUP BY game_id, team),
+m AS (SELECT *, sum(xg_for) OVER (PARTITION BY game_id) - xg_for AS xg_against FROM t),
+g AS (SELECT game_id, max(season) AS season FROM fixture_feed WHERE provider = 'livescore' GROUP BY game_id)
+SELECT season, team, count(*)::BIGINT AS matches, sum(shots)::BIGINT AS shots, sum(xg_for) AS xg_for, sum(xg_against) AS xg_against,
+       sum(xg_for) - sum(xg_against) AS xg_difference, sum(xg_for) / count(*) AS xg_for_per_match
+FROM m JOIN g USING (game_id) GROUP BY season, team
+"""
