@@ -42,3 +42,47 @@ def test_closing_line_value(spark, sf0001):
         assert got[book].series == len(xs)
         assert math.isclose(got[book].mean_home_drift, sum(x for x, _ in xs) / len(xs), abs_tol=1e-9)
         assert math.isclose(got[book].share_shortened, sum(1 for _, s in xs if s) / len(xs), abs_tol=1e-9)
+
+
+def test_margin_percentiles_within_rank_bound(spark, sf01):
+    got = {r.bookmaker: r for r in odds.margin_percentiles_job(spark, sf01).collect()}
+    q = spark.read.parquet(f"{sf01}/odds_quotes.parquet").toPandas()
+    q = q[(q.market == "1X2") & (q.home_odd > 0) & (q.draw_odd > 0) & (q.away_odd > 0)].drop_duplicates("quote_id")
+    q["m"] = 1.0 / q.home_odd + 1.0 / q.draw_odd + 1.0 / q.away_odd - 1.0
+    assert set(got) == set(q.bookmaker)
+    for book, g in q.groupby("bookmaker"):
+        values = sorted(g.m)
+        n = len(values)
+        assert got[book].quotes == n
+        for p, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(p * n)
+            value = getattr(got[book], col)
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_combine_stat_types(spark, sf01):
+    from matchlake.functions.text import club_key
+    from pyspark.sql import functions as F
+
+    got = {(r.league_id, r.season, r.team_key): r for r in reports.combine_stat_types_job(spark, sf01).collect()}
+    t = spark.read.parquet(f"{sf01}/team_season_stats.parquet").where(F.col("provider") == "statsbook")
+    t = t.withColumn("team_key", club_key("team")).toPandas()
+    t = t.sort_values("extracted_at").groupby(["league_id", "season", "team_key", "stat_type"]).tail(1)
+    assert len(got) == t.groupby(["league_id", "season", "team_key"]).ngroups
+    for key, g in t.groupby(["league_id", "season", "team_key"]):
+        r = got[key]
+        assert r.families == len(g)
+        want = {}
+        for _, row in g.iterrows():
+            for k, v in (row.metrics or {}).items() if isinstance(row.metrics, dict) else (row.metrics or []):
+                want[f"{row.stat_type}_{k}"] = v
+        assert {k: (None if v is None or v != v else round(v, 9)) for k, v in r.metrics.items()} == \
+               {k: (None if v is None or v != v else round(v, 9)) for k, v in want.items()}
+        std = g[g.stat_type == "standard"]
+        if len(std):
+            x = std.iloc[0]
+            mp = x.games if x.games == x.games and x.games is not None else x.mp
+            assert r.matches_played == (None if mp is None or mp != mp else int(mp))
+        else:
+            assert r.matches_played is None
