@@ -26,10 +26,11 @@ def skew_safe_rank(df: DataFrame, group: Sequence[str], value: str, out: str = "
     b = df.withColumn("__bucket", F.coalesce(signed.cast("double"), F.lit(float("inf"))))
     sizes = b.groupBy(*g, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*g).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*g, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    offsets = sizes.select(*[F.col(c).alias(f"__o_{c}") for c in g], F.col("__bucket").alias("__o_bucket"),
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     inner = Window.partitionBy(*g, "__bucket").orderBy(order)
-    ranked = b.join(offsets, [*g, "__bucket"]).withColumn(
-        out, (F.col("__offset") + F.rank().over(inner)).cast("int")
-    )
-    return ranked.drop("__bucket", "__offset")
+    # Null group values are a group of their own, so the join back is null-safe.
+    cond = [b[c].eqNullSafe(offsets[f"__o_{c}"]) for c in g] + [b["__bucket"] == offsets["__o_bucket"]]
+    ranked = b.join(offsets, cond).withColumn(out, (F.col("__offset") + F.rank().over(inner)).cast("int"))
+    return ranked.drop("__bucket", "__offset", "__o_bucket", *[f"__o_{c}" for c in g])
