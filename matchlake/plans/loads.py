@@ -27,7 +27,7 @@ from matchlake.operators.ratings import clean_ratings
 from matchlake.operators.sizing import bounded_broadcast
 from matchlake.session import scratch_path
 from matchlake.sources.tables import read_table
-from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row
+from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row, merge_partitions
 
 log = logging.getLogger(__name__)
 
@@ -150,7 +150,7 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
         F.col("ht_home_goals").alias("halftime_home_score"), F.col("ht_away_goals").alias("halftime_away_score"),
         F.lit("completed").alias("status"), F.col("referee"), F.col("attendance"), F.col("kickoff_time").alias("match_time"),
     )
-    inserted = wh.insert_new("fact_match", matches, MATCH_KEY)
+    inserted = wh.insert_new("fact_match", matches, MATCH_KEY, ["league_key", "season"])
 
     def side(me: str, other: str, is_home: bool):
         return F.struct(
@@ -161,10 +161,10 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
         )
 
     team_stats = accepted.select(*MATCH_KEY, F.inline(F.array(side("home", "away", True), side("away", "home", False))))
-    wh.insert_new("fact_team_match_stats", team_stats, [*MATCH_KEY, "is_home"])
+    wh.insert_new("fact_team_match_stats", team_stats, [*MATCH_KEY, "is_home"], ["league_key"])
 
     odds = with_validity(accepted.select(*MATCH_KEY, F.inline(quotes_array(accepted))).where(F.col("home_odd").isNotNull()))
-    wh.insert_new("fact_odds", odds.withColumn("bet_type", F.lit("1X2")), [*MATCH_KEY, "bookmaker", "is_closing"])
+    wh.insert_new("fact_odds", odds.withColumn("bet_type", F.lit("1X2")), [*MATCH_KEY, "bookmaker", "is_closing"], ["league_key"])
 
     counts = rows.groupBy(F.col("league_key").alias("league"), "season").agg(
         F.count(F.lit(1)).alias("rows_processed"),
@@ -216,17 +216,18 @@ def load_schedules(spark: SparkSession, root: str, warehouse: str | None = None,
     upsert_leagues(wh, registry)
     upsert_seasons(wh, latest, registry)
     upsert_teams(wh, clubs, latest.select(F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")))
+    latest = latest.withColumn("match_year", F.year("match_date"))
     if update:
-        wh.upsert("fact_schedule", latest, MATCH_KEY, ["scraped_at", "provider"])
-        inserted = latest
+        # Only the (league, year) partitions this load touches are read and rewritten.
+        merge_partitions(wh, "fact_schedule", latest, MATCH_KEY, ["scraped_at", "provider"], ["league_key", "match_year"],
+                         scratch_path(spark, "staging-fact_schedule"))
     else:
-        inserted = wh.insert_new("fact_schedule", latest, MATCH_KEY)
+        wh.insert_new("fact_schedule", latest, MATCH_KEY, ["league_key", "match_year"])
     counts = f.groupBy(F.col("provider").alias("__src"), F.col("league_key").alias("league"), "season").agg(
         F.count(F.lit(1)).alias("rows_processed"), F.count_if(F.col("reject_reason").isNotNull()).alias("rows_failed"),
     ).select("league", "season", "rows_processed", F.lit(0).alias("rows_inserted"), F.lit(0).alias("rows_updated"), "rows_failed")
     _append_audit(wh, "fixtures", counts)
     f.unpersist()
-    del inserted
     return wh.read("fact_schedule").select(*MATCH_KEY[:1], "season", *MATCH_KEY[1:], "home_score", "away_score", "status")
 
 
@@ -383,8 +384,8 @@ def load_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = Non
         "quote_id", "league_key", "match_date", "home_club_id", "away_club_id", "bookmaker", "market", "line",
         "home_odd", "draw_odd", "away_odd", "over_odd", "under_odd", "is_closing", "quoted_at",
     )
-    wh.insert_new("fact_odds_quotes", linked, ["quote_id"])
-    return wh.read("fact_odds_quotes")
+    wh.insert_new("fact_odds_quotes", linked, ["quote_id"], ["league_key"])
+    return wh.read("fact_odds_quotes").select(*linked.columns)
 
 
 # ----------------------------------------------------------------------------- everything

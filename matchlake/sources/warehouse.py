@@ -127,6 +127,8 @@ def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[
     wins) into ``staging``; the staged rows then replace those partitions in place with a
     dynamic partition overwrite. Other partitions are not read or written. Keys must not span
     partitions. Replaying the same input rewrites the same partitions with the same rows.
+    Unlike ``Warehouse.replace``, the rewrite is in place: a reader that listed the touched
+    partitions before the merge must list them again.
     """
     from matchlake.operators.dedupe import latest_rows
 

@@ -112,3 +112,24 @@ def test_score_alerts_count_distinct_goals(spark, sf0001, tmp_path):
     want = ev.groupBy("game_id", "team", w).agg(F.count_distinct("event_id").alias("goals")).select(
         "game_id", "team", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "goals")
     assert _rows(got) == _rows(want)
+
+
+def test_schedule_update_flag(spark, sf01, tmp_path):
+    """First land only pre-match scrapes, then everything: only update=True fills the results."""
+    early_root, full_root = str(tmp_path / "early"), sf01
+    fixtures = spark.read.parquet(f"{sf01}/fixture_feed.parquet")
+    fixtures.where(F.col("home_score").isNull()).write.parquet(f"{early_root}/fixture_feed.parquet")
+    _land(sf01, early_root, ["league_registry", "club_directory"])
+    for update, wh in ((False, str(tmp_path / "wh_insert")), (True, str(tmp_path / "wh_update"))):
+        first = loads.load_schedules(spark, early_root, wh, update=update).collect()
+        assert not [r for r in first if r.status == "completed"]
+        stored_before = {(r.league_key, r.season, r.match_date, r.home_club_id, r.away_club_id) for r in first}
+        after = loads.load_schedules(spark, full_root, wh, update=update)
+        completed = after.where(F.col("status") == "completed").count()
+        if update:
+            assert completed > 0
+        else:
+            changed = after.where(F.col("status") == "completed").select(
+                "league_key", "season", "match_date", "home_club_id", "away_club_id").collect()
+            assert not ({tuple(r) for r in changed} & stored_before)
+        assert after.count() == after.select("league_key", "match_date", "home_club_id", "away_club_id").distinct().count()
