@@ -108,19 +108,19 @@ def club_key_index(clubs: DataFrame) -> DataFrame:
 def resolve_column(df: DataFrame, spelling: str | Column, index: DataFrame, out: str) -> DataFrame:
     """Add ``out``: the club id of the spelling when exactly one club has its key, else null.
 
-    Adds ``{out}_status`` too: resolved, unknown or ambiguous.
+    Adds ``{out}_status`` too: resolved, unknown or ambiguous. ``index`` is joined as it is
+    (under an alias), so resolving several columns against one index frame reuses one
+    broadcast of it.
     """
     spelling_col = F.col(spelling) if isinstance(spelling, str) else spelling
-    idx = index.select(
-        F.col("key").alias(f"__{out}_key"),
-        F.when(F.col("clubs") == 1, F.col("club_id")).alias(out),
-        F.when(F.col("clubs") == 1, F.lit("resolved")).otherwise(F.lit("ambiguous")).alias(f"__{out}_st"),
-    )
-    joined = df.withColumn(f"__{out}_probe", club_key(spelling_col)).join(
-        idx, F.col(f"__{out}_probe") == F.col(f"__{out}_key"), "left"
-    )
-    return joined.withColumn(f"{out}_status", F.coalesce(F.col(f"__{out}_st"), F.lit("unknown"))).drop(
-        f"__{out}_probe", f"__{out}_key", f"__{out}_st"
+    probe, name = f"__{out}_probe", f"__idx_{out}"
+    i = index.alias(name)
+    joined = df.withColumn(probe, club_key(spelling_col)).join(i, F.col(probe) == F.col(f"{name}.key"), "left")
+    clubs = F.col(f"{name}.clubs")
+    return joined.select(
+        *[df[c] for c in df.columns],
+        F.when(clubs == 1, F.col(f"{name}.club_id")).alias(out),
+        F.when(clubs == 1, F.lit("resolved")).when(clubs > 1, F.lit("ambiguous")).otherwise(F.lit("unknown")).alias(f"{out}_status"),
     )
 
 

@@ -151,14 +151,27 @@ def ratings_at(probes: DataFrame, ratings: DataFrame, keys: list[str], club_col:
 
 
 def prematch_ratings(matches: DataFrame, ratings: DataFrame, clubs: DataFrame) -> DataFrame:
-    """Home and away Elo in force the day before each match, so no rating from the match day on is used."""
-    keys = ["league_key", "match_date", "home_club_id", "away_club_id"]
-    r = resolved_ratings(ratings, clubs)
-    probes = matches.select(*keys).withColumn("__day_before", F.date_sub("match_date", 1))
-    with_home = ratings_at(probes, r, keys, "home_club_id", "__day_before", "home_elo")
-    with_both = ratings_at(with_home, r, keys, "away_club_id", "__day_before", "away_elo")
-    return with_both.select(*keys, "home_elo", "away_elo")
+    """Home and away Elo in force the day before each match, so no rating from the match day on is used.
 
+    One pass: each match becomes a home probe and an away probe, one left join on the club with
+    a range condition brings in the intervals covering the day before, and one aggregation per
+    match picks the preferred interval for each side.
+    """
+    keys = ["league_key", "match_date", "home_club_id", "away_club_id"]
+    r = resolved_ratings(ratings, clubs).select(
+        F.col("club_id").alias("__club"), F.col("From").alias("__from"), F.col("To").alias("__to"),
+        F.col("Elo").alias("__elo"), F.col("Rank").alias("__rank"))
+    sides = F.array(
+        F.struct(F.lit(True).alias("__home"), F.col("home_club_id").alias("__c")),
+        F.struct(F.lit(False).alias("__home"), F.col("away_club_id").alias("__c")),
+    )
+    probes = matches.select(*keys, F.date_sub("match_date", 1).alias("__d"), F.inline(sides))
+    hits = probes.join(r, (F.col("__c") == F.col("__club")) & (F.col("__from") <= F.col("__d")) & (F.col("__d") <= F.col("__to")), "left")
+    order = F.struct("__from", "__elo", (-F.col("__rank")).alias("__r"))
+    return hits.groupBy(*keys).agg(
+        F.max_by("__elo", F.when(F.col("__home"), order)).alias("home_elo"),
+        F.max_by("__elo", F.when(~F.col("__home"), order)).alias("away_elo"),
+    )
 
 # Reference SQL (DuckDB) for distinct_rating_leagues over the view rating_intervals.
 DISTINCT_RATING_LEAGUES_SQL = """
