@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchlake.operators.clubs import club_index_for_joins, resolve_column
+from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.ranking import skew_safe_rank
 
 RATING_COLUMNS = ["Rank", "Club", "Country", "Level", "Elo", "From", "To"]
@@ -31,10 +32,8 @@ def interval_order() -> F.Column:
 
 
 def _latest_interval(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the preferred interval (``interval_order``)."""
-    payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
-    pick = F.max_by(payload, interval_order())
-    return df.groupBy(*keys).agg(pick.alias("__r")).select(*keys, "__r.*")
+    """One row per key: the preferred interval (latest From, higher Elo, better Rank)."""
+    return latest_rows(df, keys, ["From", "Elo", -F.col("Rank")])
 
 
 def ratings_as_of(ratings: DataFrame, as_of) -> DataFrame:
