@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchlake.functions.dates import feed_date, season_from_date, utc_midnight
+from matchlake.functions.dates import feed_date, season_from_date, utc_date, utc_midnight
 from matchlake.functions.odds import overround
 from matchlake.operators.dedupe import latest_rows
+from matchlake.operators.ranking import skew_safe_sequence
 from matchlake.operators.sizing import bounded_broadcast
 
 # Opening-odds bookmakers of the results feed, as the feed's header prefixes.
@@ -142,22 +143,21 @@ def odds_history(quotes: DataFrame) -> DataFrame:
 
     seq numbers the series from 1 by quoted_at then quote_id; opening_home_odd is the first
     quote's home odd; closing_home_odd the home odd of the last quote at or before kick-off;
-    home_change the movement since the previous quote.
+    home_change the movement since the previous quote. Positions are computed per quote day
+    (``skew_safe_sequence``), so a series with a flood of quotes is not sorted in one task; the
+    closing odd is an aggregate per series, combined on the map side.
     """
     series = ["div", "kickoff", "home_team", "away_team", "bookmaker"]
     q = distinct_quotes(quotes.where(F.col("market") == "1X2")).select(
         "quote_id", *series, "quoted_at", "home_odd"
     )
-    ordered = Window.partitionBy(*series).orderBy("quoted_at", "quote_id")
-    whole = Window.partitionBy(*series)
+    seq = skew_safe_sequence(q, series, ["quoted_at", "quote_id"], utc_date("quoted_at"), ["home_odd"])
     before_kickoff = F.when(F.col("quoted_at") <= F.col("kickoff"), F.struct("quoted_at", "quote_id"))
-    return q.select(
-        "quote_id", *series,
-        F.row_number().over(ordered).alias("seq"),
-        "quoted_at", "home_odd",
-        F.first("home_odd").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("opening_home_odd"),
-        F.max_by("home_odd", before_kickoff).over(whole).alias("closing_home_odd"),
-        (F.col("home_odd") - F.lag("home_odd").over(ordered)).alias("home_change"),
+    closing = q.groupBy(*series).agg(F.max_by("home_odd", before_kickoff).alias("closing_home_odd"))
+    return seq.join(closing, series).select(
+        "quote_id", *series, "seq", "quoted_at", "home_odd",
+        F.col("first_home_odd").alias("opening_home_odd"), "closing_home_odd",
+        (F.col("home_odd") - F.col("prev_home_odd")).alias("home_change"),
     )
 
 

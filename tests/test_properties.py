@@ -45,3 +45,22 @@ def test_results_ignore_partitioning(spark, data):
     a = sorted(map(tuple, remove_duplicates(df.repartition(5), ["k", "o"], "none").collect()), key=str)
     b = sorted(map(tuple, remove_duplicates(df.coalesce(1), ["k", "o"], "none").collect()), key=str)
     assert a == b
+
+
+seq_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 30), st.one_of(st.none(), st.integers(0, 9))),
+                    min_size=0, max_size=40)
+
+
+@SETTINGS
+@given(seq_rows, st.sampled_from([1, 4, 100]))
+def test_skew_safe_sequence_equals_windows(spark, data, width):
+    from matchlake.operators.ranking import skew_safe_sequence
+
+    data = [(k, t, i, v) for i, (k, t, v) in enumerate(data)]
+    df = spark.createDataFrame(data, "k int, t int, i int, v int").repartition(3)
+    w = Window.partitionBy("k").orderBy("t", "i")
+    want = df.select("i", F.row_number().over(w).alias("s"), F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n"),
+                     F.first("v").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("f"))
+    got = skew_safe_sequence(df, ["k"], ["t", "i"], F.floor(F.col("t") / width), ["v"]).select(
+        "i", F.col("seq").alias("s"), F.col("prev_v").alias("p"), F.col("next_v").alias("n"), F.col("first_v").alias("f"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
