@@ -163,6 +163,41 @@ def team_match_stats(feed: DataFrame) -> DataFrame:
     )
 
 
+def home_advantage(matches: DataFrame) -> DataFrame:
+    """Per league and season: matches, home/draw/away result rates and goals per match by side."""
+    m = matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    n = F.count(F.lit(1))
+    return m.groupBy("league_key", "season").agg(
+        n.alias("matches"),
+        (F.count_if(F.col("home_score") > F.col("away_score")) / n).alias("home_win_rate"),
+        (F.count_if(F.col("home_score") == F.col("away_score")) / n).alias("draw_rate"),
+        (F.count_if(F.col("home_score") < F.col("away_score")) / n).alias("away_win_rate"),
+        F.avg("home_score").alias("home_goals_per_match"),
+        F.avg("away_score").alias("away_goals_per_match"),
+    )
+
+
+def head_to_head(matches: DataFrame) -> DataFrame:
+    """Record of every pair of clubs that met: one row per pair (club_a < club_b), with matches,
+    each side's wins, draws and goals, over all leagues and seasons. Only pairs that played each
+    other appear, so the output grows with the matches, not with the square of the clubs."""
+    m = matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    a_home = F.col("home_club_id") < F.col("away_club_id")
+    a_goals = F.when(a_home, F.col("home_score")).otherwise(F.col("away_score"))
+    b_goals = F.when(a_home, F.col("away_score")).otherwise(F.col("home_score"))
+    p = m.select(
+        F.least("home_club_id", "away_club_id").alias("club_a"), F.greatest("home_club_id", "away_club_id").alias("club_b"),
+        a_goals.alias("ga"), b_goals.alias("gb"))
+    return p.groupBy("club_a", "club_b").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("ga") > F.col("gb")).alias("wins_a"),
+        F.count_if(F.col("ga") == F.col("gb")).alias("draws"),
+        F.count_if(F.col("ga") < F.col("gb")).alias("wins_b"),
+        F.sum("ga").cast("bigint").alias("goals_a"),
+        F.sum("gb").cast("bigint").alias("goals_b"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Results-based Elo
 

@@ -426,3 +426,19 @@ SELECT season, team, count(*)::BIGINT AS matches, sum(shots)::BIGINT AS shots, s
        sum(xg_for) - sum(xg_against) AS xg_difference, sum(xg_for) / count(*) AS xg_for_per_match
 FROM m JOIN g USING (game_id) GROUP BY season, team
 """
+
+HOME_ADVANTAGE_SQL = "WITH " + _FEED_MATCHES + """
+SELECT league_key, season, count(*)::BIGINT AS matches,
+       count(*) FILTER (WHERE hg > ag) / count(*) AS home_win_rate, count(*) FILTER (WHERE hg = ag) / count(*) AS draw_rate,
+       count(*) FILTER (WHERE hg < ag) / count(*) AS away_win_rate, avg(hg) AS home_goals_per_match, avg(ag) AS away_goals_per_match
+FROM matches GROUP BY league_key, season
+"""
+
+HEAD_TO_HEAD_SQL = "WITH " + _FEED_MATCHES + """
+, p AS (SELECT least(home, away) AS club_a, greatest(home, away) AS club_b,
+               CASE WHEN home < away THEN hg ELSE ag END AS ga, CASE WHEN home < away THEN ag ELSE hg END AS gb FROM matches)
+SELECT club_a, club_b, count(*)::BIGINT AS matches, count(*) FILTER (WHERE ga > gb)::BIGINT AS wins_a,
+       count(*) FILTER (WHERE ga = gb)::BIGINT AS draws, count(*) FILTER (WHERE ga < gb)::BIGINT AS wins_b,
+       sum(ga)::BIGINT AS goals_a, sum(gb)::BIGINT AS goals_b
+FROM p GROUP BY club_a, club_b
+"""

@@ -279,3 +279,13 @@ def match_outcome_model_job(spark: SparkSession, root: str) -> DataFrame:
 def team_season_xg_job(spark: SparkSession, root: str) -> DataFrame:
     """Expected goals per team and season, the season rollup of per-match team xG."""
     return events.team_season_xg(_t(spark, root, "shot_feed"), players.game_seasons(_t(spark, root, "fixture_feed")))
+
+
+def home_advantage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Home, draw and away result rates and goals per match by league and season."""
+    return matches.home_advantage(_matches(spark, root))
+
+
+def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
+    """Record of every pair of clubs that met in the results feed."""
+    return matches.head_to_head(_matches(spark, root))

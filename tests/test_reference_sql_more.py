@@ -29,6 +29,8 @@ CASES = [
     (reports.dedupe_feed_rows_job, ["fixture_feed"], sql.DEDUPE_FEED_ROWS_SQL),
     (reports.check_rows_job, ["match_feed"], sql.CHECK_ROWS_SQL),
     (reports.player_appearances_job, ["player_match_rows", "fixture_feed"], sql.PLAYER_APPEARANCES_SQL),
+    (reports.home_advantage_job, FEED, sql.HOME_ADVANTAGE_SQL),
+    (reports.head_to_head_job, FEED, sql.HEAD_TO_HEAD_SQL),
 ]
 
 
