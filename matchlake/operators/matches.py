@@ -136,6 +136,19 @@ def recent_team_form(matches: DataFrame, window: int = 5) -> DataFrame:
     )
 
 
+def prematch_form(matches: DataFrame, window: int = 5) -> DataFrame:
+    """Points per match of the home and of the away club over their previous ``window`` matches of
+    the same league season, known before kick-off (null before a club's first match)."""
+    form = recent_team_form(matches, window).select(
+        "league_key", "match_date", "club_id",
+        F.when(F.col("form_matches") > 0, F.col("form_points") / F.col("form_matches")).alias("ppm"))
+    home = form.select("league_key", "match_date", F.col("club_id").alias("home_club_id"), F.col("ppm").alias("home_form_ppm"))
+    away = form.select("league_key", "match_date", F.col("club_id").alias("away_club_id"), F.col("ppm").alias("away_form_ppm"))
+    keys = ["league_key", "match_date", "home_club_id", "away_club_id"]
+    return matches.select(*keys).join(home, ["league_key", "match_date", "home_club_id"], "left").join(
+        away, ["league_key", "match_date", "away_club_id"], "left").select(*keys, "home_form_ppm", "away_form_ppm")
+
+
 def team_match_stats(feed: DataFrame) -> DataFrame:
     """Each match of the results feed split into a home row and an away row of team statistics."""
     stats = ["shots", "shots_on_target", "fouls", "corners", "yellows", "reds"]

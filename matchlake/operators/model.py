@@ -26,17 +26,21 @@ def time_cutoff(matches: DataFrame, share: float = 0.75) -> F.Column:
 
 
 def features(prematch: DataFrame) -> DataFrame:
-    """Rating difference (in hundreds of points, 0 when a rating is missing) and rating presence flags."""
+    """Pre-match features: rating difference in hundreds of points (0 when a rating is missing) and,
+    when form columns are present, the difference in points per match over recent matches."""
     both = F.col("home_elo").isNotNull() & F.col("away_elo").isNotNull()
-    return prematch.withColumn("elo_diff", F.when(both, (F.col("home_elo") - F.col("away_elo")) / 100.0).otherwise(0.0)) \
-        .withColumn("has_home", F.col("home_elo").isNotNull().cast("double")) \
-        .withColumn("has_away", F.col("away_elo").isNotNull().cast("double"))
+    out = prematch.withColumn("elo_diff", F.when(both, (F.col("home_elo") - F.col("away_elo")) / 100.0).otherwise(0.0))
+    if "home_form_ppm" in prematch.columns:
+        out = out.withColumn("form_diff", F.coalesce(F.col("home_form_ppm"), F.lit(0.0)) - F.coalesce(F.col("away_form_ppm"), F.lit(0.0)))
+    else:
+        out = out.withColumn("form_diff", F.lit(0.0))
+    return out
 
 
 # Regularisation strengths tried; the largest leaves only the intercepts, i.e. the training
 # outcome frequencies.
 REG_GRID = (0.05, 0.2, 0.5, 2.0, 1000.0)
-FEATURES = ["elo_diff"]
+FEATURES = ["elo_diff", "form_diff"]
 
 
 def _log_loss(scored: DataFrame) -> float:
@@ -55,8 +59,9 @@ def match_outcome_model(matches: DataFrame, prematch: DataFrame, share: float =
     """Home, draw and away probabilities for matches on or after the time cutoff.
 
     ``matches`` has the match key and ``ft_result``; ``prematch`` the ratings in force the day
-    before each match. A multinomial logistic regression on the rating difference is fitted on
-    matches before the cutoff (distributed training). Its strength of regularisation is chosen
+    before each match and, optionally, recent form (``home_form_ppm``, ``away_form_ppm``). A
+    multinomial logistic regression on the rating and form differences is fitted on matches
+    before the cutoff (distributed training). Its strength of regularisation is chosen
     on the last quarter of the training period, fitted on the earlier three quarters, so the
     choice never looks at the scored matches; the strongest candidate is the frequency model.
     """

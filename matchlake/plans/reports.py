@@ -272,7 +272,10 @@ def match_outcome_model_job(spark: SparkSession, root: str) -> DataFrame:
 
     feed, registry, directory = _t(spark, root, "match_feed"), _t(spark, root, "league_registry"), _t(spark, root, "club_directory")
     m = matches.accepted_matches(feed, registry, directory).transform(cut_lineage)
+    keys = ["league_key", "match_date", "home_club_id", "away_club_id"]
     pre = ratings.prematch_ratings(m, _t(spark, root, "rating_intervals"), directory)
+    scored = m.withColumnRenamed("ft_home_goals", "home_score").withColumnRenamed("ft_away_goals", "away_score")
+    pre = pre.join(matches.prematch_form(scored), keys, "left")
     return match_outcome_model(m, pre)
 
 

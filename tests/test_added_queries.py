@@ -86,3 +86,27 @@ def test_combine_stat_types(spark, sf01):
             assert r.matches_played == (None if mp is None or mp != mp else int(mp))
         else:
             assert r.matches_played is None
+
+
+def test_outcome_model_quality_bar(spark, sf01):
+    from matchlake.operators import matches
+    from matchlake.sources.tables import read_table
+
+    out = reports.match_outcome_model_job(spark, sf01).toPandas()
+    m = matches.accepted_matches(read_table(spark, sf01, "match_feed"), read_table(spark, sf01, "league_registry"),
+                                 read_table(spark, sf01, "club_directory")).toPandas()
+    cutoff = out.match_date.min()
+    assert (m.match_date < cutoff).mean() >= 0.75
+    earlier = m.match_date[m.match_date < cutoff]
+    if len(earlier):
+        assert (m.match_date < earlier.max()).mean() < 0.75
+    assert len(out) == (m.match_date >= cutoff).sum()
+    sums = out.p_home + out.p_draw + out.p_away
+    assert ((sums - 1).abs() < 1e-6).all()
+    assert ((out[["p_home", "p_draw", "p_away"]] >= 0) & (out[["p_home", "p_draw", "p_away"]] <= 1)).all().all()
+    freq = m[m.match_date < cutoff].ft_result.value_counts(normalize=True).to_dict()
+    keys = ["league_key", "match_date", "home_club_id", "away_club_id"]
+    j = m.merge(out, on=keys)
+    ll = sum(-math.log({"H": r.p_home, "D": r.p_draw, "A": r.p_away}[r.ft_result]) for r in j.itertuples()) / len(j)
+    base = sum(-math.log(freq[r.ft_result]) for r in j.itertuples()) / len(j)
+    assert ll <= base
