@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchlake.functions.text import club_key, normalize_name
-from matchlake.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from matchlake.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # ---------------------------------------------------------------------------------------------
 # League crosswalk

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from matchlake.functions.dates import feed_date, season_from_date, utc_date, utc_midnight
 from matchlake.functions.odds import overround

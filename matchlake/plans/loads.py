@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import fixture_date, season_end_date, season_start_date, utc_date
-from matchlake.functions.text import club_key
 from matchlake.operators import events as ev
 from matchlake.operators import players as pl
 from matchlake.operators import stats as st
@@ -23,7 +22,6 @@ from matchlake.operators.clubs import club_index_for_joins, league_ids_for, reso
 from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
 from matchlake.operators.odds import quotes_array, with_validity
-from matchlake.operators.ratings import clean_ratings
 from matchlake.operators.sizing import bounded_broadcast
 from matchlake.session import scratch_path
 from matchlake.sources.tables import read_table

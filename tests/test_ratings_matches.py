@@ -1,9 +1,7 @@
 """Ratings and results: brute-force checks and laws."""
 
 import datetime as dt
-import shutil
 
-import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
