@@ -110,3 +110,21 @@ def test_outcome_model_quality_bar(spark, sf01):
     ll = sum(-math.log({"H": r.p_home, "D": r.p_draw, "A": r.p_away}[r.ft_result]) for r in j.itertuples()) / len(j)
     base = sum(-math.log(freq[r.ft_result]) for r in j.itertuples()) / len(j)
     assert ll <= base
+
+
+def test_match_bundle_against_pandas(spark, sf0001):
+    got = {r.game_id: r for r in reports.match_bundle_job(spark, sf0001).collect()}
+    fx = spark.read.parquet(f"{sf0001}/fixture_feed.parquet").toPandas()
+    fx = fx[fx.provider == "livescore"].sort_values("scraped_at").groupby("game_id").tail(1)
+    rows = spark.read.parquet(f"{sf0001}/player_match_rows.parquet").toPandas()
+    rows = rows.sort_values("extracted_at").groupby(["game_id", "player_id"]).tail(1)
+    shots = spark.read.parquet(f"{sf0001}/shot_feed.parquet").toPandas()
+    shots = shots.sort_values("extracted_at").groupby("shot_id").tail(1)
+    assert set(got) == set(fx.game_id)
+    for f in fx.itertuples():
+        r = got[f.game_id]
+        assert (r.date, r.home, r.away) == (f.date, f.home, f.away)
+        lineup = rows[rows.game_id == f.game_id].sort_values(["team", "status", "player_id"])
+        assert [(x.player_id, x.team, x.status) for x in r.lineup] == list(zip(lineup.player_id, lineup.team, lineup.status))
+        s = shots[shots.game_id == f.game_id].sort_values(["minute", "shot_id"])
+        assert [x.shot_id for x in r.shots] == list(s.shot_id)
