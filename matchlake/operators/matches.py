@@ -176,6 +176,26 @@ def team_match_stats(feed: DataFrame) -> DataFrame:
     )
 
 
+def form_table(matches: DataFrame, last: int = 5) -> DataFrame:
+    """League table over each club's latest ``last`` matches of each league season.
+
+    The latest matches come from ``row_number() <= last`` per club and season, which Spark
+    limits on the map side before the shuffle. Position ranks points, goal difference and
+    goals for, all descending; full ties share a place.
+    """
+    sides = club_sides(matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()))
+    w = Window.partitionBy("league_key", "season", "club_id").orderBy(F.desc("match_date"))
+    recent = sides.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= last)
+    t = recent.groupBy("league_key", "season", "club_id").agg(
+        F.count(F.lit(1)).cast("int").alias("played"),
+        F.sum(_points(F.col("goals_for"), F.col("goals_against"))).cast("int").alias("points"),
+        F.sum("goals_for").cast("int").alias("goals_for"),
+        F.sum("goals_against").cast("int").alias("goals_against"),
+    ).withColumn("goal_difference", (F.col("goals_for") - F.col("goals_against")).cast("int"))
+    rank = Window.partitionBy("league_key", "season").orderBy(F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"))
+    return t.withColumn("position", F.rank().over(rank).cast("int"))
+
+
 def home_advantage(matches: DataFrame) -> DataFrame:
     """Per league and season: matches, home/draw/away result rates and goals per match by side."""
     m = matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())

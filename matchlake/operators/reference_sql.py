@@ -442,3 +442,21 @@ SELECT club_a, club_b, count(*)::BIGINT AS matches, count(*) FILTER (WHERE ga >
        sum(ga)::BIGINT AS goals_a, sum(gb)::BIGINT AS goals_b
 FROM p GROUP BY club_a, club_b
 """
+
+FORM_TABLE_SQL = "WITH " + _FEED_MATCHES + """
+, sides AS (
+  SELECT league_key, season, home AS club_id, match_date, hg AS gf, ag AS ga FROM matches
+  UNION ALL SELECT league_key, season, away, match_date, ag, hg FROM matches
+), recent AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_key, season, club_id ORDER BY match_date DESC) AS rn FROM sides)
+  WHERE rn <= 5
+), t AS (
+  SELECT league_key, season, club_id, count(*)::INT AS played,
+         sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END)::INT AS points,
+         sum(gf)::INT AS goals_for, sum(ga)::INT AS goals_against
+  FROM recent GROUP BY ALL
+)
+SELECT *, (goals_for - goals_against)::INT AS goal_difference,
+       rank() OVER (PARTITION BY league_key, season ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC)::INT AS position
+FROM t
+"""

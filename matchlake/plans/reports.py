@@ -292,3 +292,8 @@ def home_advantage_job(spark: SparkSession, root: str) -> DataFrame:
 def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
     """Record of every pair of clubs that met in the results feed."""
     return matches.head_to_head(_matches(spark, root))
+
+
+def form_table_job(spark: SparkSession, root: str, last: int = 5) -> DataFrame:
+    """League table over each club's last five matches of each league season."""
+    return matches.form_table(_matches(spark, root), last)

@@ -31,6 +31,7 @@ CASES = [
     (reports.player_appearances_job, ["player_match_rows", "fixture_feed"], sql.PLAYER_APPEARANCES_SQL),
     (reports.home_advantage_job, FEED, sql.HOME_ADVANTAGE_SQL),
     (reports.head_to_head_job, FEED, sql.HEAD_TO_HEAD_SQL),
+    (reports.form_table_job, FEED, sql.FORM_TABLE_SQL),
 ]
 
 
