@@ -44,3 +44,24 @@ def test_corrections_replace_the_table_as_a_new_version(spark, tmp_path):
     assert wh.current_path("users") != first
     assert sorted(tuple(r) for r in out.collect()) == [
         (1, "Customer#3", 0.0, "AUTOMOBILE"), (2, "customer#3", 0.0, "AUTOMOBILE"), (3, "Other", 7.0, "Z")]
+
+
+def test_merge_partitions_leaves_untouched_partitions_alone(spark, tmp_path):
+    from matchlake.sources.warehouse import merge_partitions
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    schema = "league string, k int, v int, t int"
+    first = spark.createDataFrame([("A", 1, 10, 1), ("A", 2, 20, 1), ("B", 1, 30, 1)], schema)
+    merge_partitions(wh, "facts", first, ["league", "k"], ["t"], ["league"], str(tmp_path / "stage1"))
+    folder = wh.current_path("facts").removeprefix("file:")
+
+    def stamps(league):
+        d = os.path.join(folder, f"league={league}")
+        return {f: os.path.getmtime(os.path.join(d, f)) for f in os.listdir(d) if f.endswith(".parquet")}
+
+    b_before = stamps("B")
+    update = spark.createDataFrame([("A", 2, 21, 2), ("A", 3, 30, 2), ("A", 1, 9, 0)], schema)
+    merge_partitions(wh, "facts", update, ["league", "k"], ["t"], ["league"], str(tmp_path / "stage2"))
+    assert stamps("B") == b_before
+    got = sorted((r.league, r.k, r.v) for r in spark.read.parquet(wh.current_path("facts")).collect())
+    assert got == [("A", 1, 10), ("A", 2, 21), ("A", 3, 30), ("B", 1, 30)]
