@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchlake.functions.text import club_key, normalize_name
-from matchlake.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # ---------------------------------------------------------------------------------------------
 # League crosswalk
@@ -124,21 +123,6 @@ def resolve_column(df: DataFrame, spelling: str | Column, index: DataFrame, out:
     )
 
 
-def club_index_for_joins(clubs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The key index, broadcast when it is provably within the dimension size bound.
-
-    The index has at most one row per spelling, and each directory row has 1 + its alternative
-    names + its provider ids spellings; summing that is one scan of the directory, cheaper than
-    building the index twice to count it.
-    """
-    def spellings(c):
-        return F.coalesce(F.greatest(F.size(c), F.lit(0)), F.lit(0))
-
-    bound = clubs.select(F.sum(1 + spellings("alternative_names") + spellings(F.map_values("source_ids")))).first()[0] or 0
-    index = club_key_index(clubs)
-    return F.broadcast(index) if bound <= max_rows else index
-
-
 def raw_spellings(frames: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Distinct non-null values of the named columns of several feeds, as ``raw``."""
     parts = [
@@ -158,5 +142,5 @@ def normalize_club_names(frames: Sequence[tuple[DataFrame, Sequence[str]]], alia
 
 def resolve_club_names(frames: Sequence[tuple[DataFrame, Sequence[str]]], clubs: DataFrame) -> DataFrame:
     """Every raw spelling mapped to one directory club, or flagged unknown or ambiguous (raw, club_id, status)."""
-    resolved = resolve_column(raw_spellings(frames), "raw", club_index_for_joins(clubs), "club_id")
+    resolved = resolve_column(raw_spellings(frames), "raw", club_key_index(clubs), "club_id")
     return resolved.select("raw", "club_id", F.col("club_id_status").alias("status"))

@@ -10,7 +10,6 @@ from matchlake.functions.dates import parse_date_formats, season_end_date, seaso
 from matchlake.functions.text import club_key
 from matchlake.operators.clubs import league_ids_for
 from matchlake.operators.dedupe import latest_rows
-from matchlake.operators.sizing import bounded_broadcast
 
 MAX_PAGE_SIZE = 100
 
@@ -88,7 +87,7 @@ def team_matches(matches: DataFrame, team, page: int = 1, page_size: int = 20) -
 
 def fixtures_with_league(fixtures: DataFrame, registry: DataFrame) -> DataFrame:
     """Fixtures whose league_id is their provider's id for a registered league, with that league_key."""
-    ids = bounded_broadcast(league_ids_for(registry).select(
+    ids = (league_ids_for(registry).select(
         "league_key", "provider", F.col("provider_league_id").alias("league_id"), "season_start", "season_end"
     ))
     return fixtures.join(ids, ["provider", "league_id"])

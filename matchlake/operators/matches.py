@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchlake.functions.dates import feed_date, season_from_date
-from matchlake.operators.clubs import club_index_for_joins, resolve_column
+from matchlake.operators.clubs import club_key_index, resolve_column
 from matchlake.operators.dedupe import latest_rows
-from matchlake.operators.kernels import ELO_START, elo_chunk
 from matchlake.operators.odds import latest_feed_matches
-from matchlake.operators.sizing import bounded_broadcast
-from matchlake.session import cut_lineage
 
 MATCH_KEY = ["league_key", "match_date", "home_club_id", "away_club_id"]
 
@@ -44,8 +41,8 @@ def classify_feed_rows(feed: DataFrame, registry: DataFrame, clubs: DataFrame,
     base = ["div", "date_text", "home_team", "away_team", "landed_at", "source_file"]
     if columns is not None:
         feed = feed.select(*base, *[c for c in columns if c not in base])
-    leagues = bounded_broadcast(history_leagues(registry))
-    index = club_index_for_joins(clubs)
+    leagues = history_leagues(registry)
+    index = club_key_index(clubs)
     df = feed.withColumn("match_date", feed_date("date_text")).join(leagues, "div", "left")
     df = resolve_column(df, "home_team", index, "home_club_id")
     df = resolve_column(df, "away_team", index, "away_club_id")
@@ -231,84 +228,6 @@ def head_to_head(matches: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------------------------------------
-# Results-based Elo
-
-
-def club_components(matches: DataFrame, seed: str = "country_code", max_iterations: int = 50) -> DataFrame:
-    """Connected groups of clubs that played each other (club_id, component).
-
-    Labels start from ``seed`` (clubs usually only meet clubs of their own country) and the
-    smallest label spreads along matches until nothing changes, so clubs that cross groups are
-    merged. Each round is checkpointed to keep the plan short.
-    """
-    edges = matches.select(F.col("home_club_id").alias("a"), F.col("away_club_id").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    seeds = matches.select(F.col("home_club_id").alias("club_id"), F.col(seed).alias("label")).unionByName(
-        matches.select(F.col("away_club_id").alias("club_id"), F.col(seed).alias("label"))
-    )
-    labels = seeds.groupBy("club_id").agg(F.min(F.coalesce(F.col("label"), F.lit(""))).alias("label")).transform(cut_lineage)
-    for _ in range(max_iterations):
-        spread = edges.join(labels.withColumnRenamed("club_id", "b"), "b").groupBy(F.col("a").alias("club_id")).agg(
-            F.min("label").alias("neighbour")
-        )
-        new = labels.join(spread, "club_id", "left").select(
-            "club_id", F.least("label", F.coalesce("neighbour", "label")).alias("label"),
-            (F.col("neighbour") < F.col("label")).alias("changed"),
-        ).transform(cut_lineage)
-        changed = new.where("changed").limit(1).count()
-        labels = new.drop("changed")
-        if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
-def elo_from_results(matches: DataFrame, period_months: int = 12) -> DataFrame:
-    """Elo ratings rebuilt from results: every club starts at 1500 and both clubs move after each match.
-
-    The update is sequential in time within a group of connected clubs, so the work is split two
-    ways: by component (clubs that never meet are independent) and by period. Periods run one
-    after another as Spark jobs; within a period every component runs in parallel in its own
-    task, carrying the ratings at the period's start. No task ever holds more than one
-    component's matches of one period.
-    """
-    m = matches.select(
-        "match_date", "home_club_id", "away_club_id", "country_code",
-        F.when(F.col("home_score") > F.col("away_score"), 1.0)
-        .when(F.col("home_score") == F.col("away_score"), 0.5).otherwise(0.0).alias("score"),
-    ).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-    m = m.transform(cut_lineage)
-    comps = club_components(m)
-    m = m.join(comps.withColumnRenamed("club_id", "home_club_id"), "home_club_id").withColumn(
-        "period", F.floor((F.year("match_date") * 12 + F.month("match_date") - 1) / period_months).cast("int")
-    ).transform(cut_lineage)
-    periods = [r["period"] for r in m.select("period").distinct().orderBy("period").collect()]
-    spark = m.sparkSession
-    ratings = spark.createDataFrame([], "club_id bigint, rating double, matches int")
-    schema = "club_id bigint, rating double, matches int"
-    for p in periods:
-        chunk = m.where(F.col("period") == p)
-        start = ratings.select("club_id", "rating")
-        chunk = chunk.join(
-            start.select(F.col("club_id").alias("home_club_id"), F.col("rating").alias("home_start")), "home_club_id", "left"
-        ).join(
-            start.select(F.col("club_id").alias("away_club_id"), F.col("rating").alias("away_start")), "away_club_id", "left"
-        ).select(
-            "component", "match_date", "home_club_id", "away_club_id", "score",
-            F.coalesce("home_start", F.lit(ELO_START)).alias("home_start"),
-            F.coalesce("away_start", F.lit(ELO_START)).alias("away_start"),
-        )
-        updated = chunk.groupBy("component").applyInPandas(elo_chunk, schema)
-        merged = ratings.join(updated.select("club_id", F.col("rating").alias("new_rating"), F.col("matches").alias("new_matches")),
-                              "club_id", "full_outer")
-        ratings = merged.select(
-            "club_id",
-            F.coalesce("new_rating", "rating").alias("rating"),
-            (F.coalesce("matches", F.lit(0)) + F.coalesce("new_matches", F.lit(0))).cast("int").alias("matches"),
-        ).transform(cut_lineage)
-    return ratings
-
-
 # Reference SQL (DuckDB) for league_table over views match_feed, league_registry and club_directory.
 LEAGUE_TABLE_SQL = r"""
 WITH spellings AS (

@@ -11,7 +11,6 @@ from matchlake.functions.dates import feed_date, season_from_date, utc_date, utc
 from matchlake.functions.odds import overround
 from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.ranking import skew_safe_sequence
-from matchlake.operators.sizing import bounded_broadcast
 
 # Opening-odds bookmakers of the results feed, as the feed's header prefixes.
 BOOKMAKERS = ("B365", "PS", "WH", "IW", "VC", "GB", "BS", "SB", "SY", "SS", "MR", "10", "12", "18", "1X")
@@ -103,7 +102,7 @@ def bookmaker_margins(feed: DataFrame, registry: DataFrame) -> DataFrame:
     leagues = registry.select(
         F.col("provider_ids")["history"].alias("div"), "season_start", "season_end"
     ).where(F.col("div").isNotNull())
-    with_season = quotes.join(bounded_broadcast(leagues), "div", "left").withColumn(
+    with_season = quotes.join(leagues, "div", "left").withColumn(
         "season", season_from_date("match_date", "season_start", "season_end")
     )
     return with_season.groupBy("div", "season", "bookmaker").agg(
@@ -153,7 +152,8 @@ def odds_history(quotes: DataFrame) -> DataFrame:
     seq = skew_safe_sequence(q, series, ["quoted_at", "quote_id"], utc_date("quoted_at"), ["home_odd"])
     before_kickoff = F.when(F.col("quoted_at") <= F.col("kickoff"), F.struct("quoted_at", "quote_id"))
     closing = q.groupBy(*series).agg(F.max_by("home_odd", before_kickoff).alias("closing_home_odd"))
-    return seq.join(closing, series).select(
+    same = [seq[c].eqNullSafe(closing[c]) for c in series]
+    return seq.join(closing, same).drop(*[closing[c] for c in series]).select(
         "quote_id", *series, "seq", "quoted_at", "home_odd",
         F.col("first_home_odd").alias("opening_home_odd"), "closing_home_odd",
         (F.col("home_odd") - F.col("prev_home_odd")).alias("home_change"),

@@ -50,11 +50,12 @@ def feed_rule_failures(df: DataFrame) -> F.Column:
 
     A rule whose inputs are null passes, except the blank-team rules.
     """
+    blank = lambda c: F.coalesce(~F.col(c).rlike(r"(?U)\S"), F.lit(True))
     hg, ag, res = F.col("ft_home_goals"), F.col("ft_away_goals"), F.col("ft_result")
     expected = F.when(hg > ag, "H").when(hg == ag, "D").when(hg < ag, "A")
     rules = [
-        ("home_team_blank", F.coalesce(F.trim("home_team"), F.lit("")) == ""),
-        ("away_team_blank", F.coalesce(F.trim("away_team"), F.lit("")) == ""),
+        ("home_team_blank", blank("home_team")),
+        ("away_team_blank", blank("away_team")),
         ("date_invalid", F.col("date_text").isNotNull() & feed_date("date_text").isNull()),
         ("result_domain", res.isNotNull() & ~res.isin("H", "D", "A")),
         ("goals_negative", (hg < 0) | (ag < 0)),

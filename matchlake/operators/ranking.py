@@ -41,7 +41,7 @@ def skew_safe_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     """Position in each key's order, and neighbouring values, without sorting a whole key in one task.
 
     ``bucket`` must not decrease along ``order`` within a key (for example the day of the first
-    order column). Rows are numbered and compared inside (key, bucket) windows; a small summary
+    order column; nulls come first). Rows are numbered and compared inside (key, bucket) windows; a small summary
     per (key, bucket) (row count, first and last row) gives each bucket its offset and the
     rows across its edges. Adds ``seq`` (from 1) and, for every column ``c`` in ``carry``:
     ``prev_c`` and ``next_c`` (the previous and next row's value, null at the ends) and
@@ -67,7 +67,7 @@ def skew_safe_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         F.lead("__first").over(over_buckets).alias("__next_first"),
         F.first("__first").over(over_buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__key_first"),
     )
-    cond = [b[c].eqNullSafe(summary[f"__k_{c}"]) for c in g] + [b["__b"] == summary["__kb"]]
+    cond = [b[c].eqNullSafe(summary[f"__k_{c}"]) for c in g] + [b["__b"].eqNullSafe(summary["__kb"])]
     j = b.join(summary, cond)
     out = j.withColumn(seq, (F.col("__off") + F.col("__rn")).cast("int"))
     for c in carry:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchlake.operators.clubs import club_index_for_joins, resolve_column
+from matchlake.operators.clubs import club_key_index, resolve_column
 from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.ranking import skew_safe_rank
 
@@ -102,7 +102,7 @@ def league_ratings(ratings: DataFrame, registry: DataFrame, league: str | None,
     cur = ratings.where((F.col("From") <= latest) & (latest <= F.col("To"))).dropDuplicates()
     if league is not None:
         code = registry.where(F.col("league_key") == league).select(F.max("country_code")).scalar()
-        cur = cur.where(F.coalesce(F.col("Country") == code, F.lit(True)))
+        cur = cur.where(F.coalesce(F.col("Country") == code, code.isNull()))
     if start is not None:
         cur = cur.where(F.col("To") >= _date(start))
     if end is not None:
@@ -130,7 +130,7 @@ def list_ratings(ratings: DataFrame, club: str | None = None, date_from=None, da
 
 def resolved_ratings(ratings: DataFrame, clubs: DataFrame) -> DataFrame:
     """Clean rating intervals with the directory club of each Club spelling (unresolved dropped)."""
-    r = resolve_column(clean_ratings(ratings), "Club", club_index_for_joins(clubs), "club_id")
+    r = resolve_column(clean_ratings(ratings), "Club", club_key_index(clubs), "club_id")
     return r.where(F.col("club_id").isNotNull()).drop("club_id_status")
 
 

@@ -256,6 +256,7 @@ def revenue_by_warehouse(lines: DataFrame, suppliers: DataFrame, warehouses: Dat
 
 def suppliers_of_top_products(lines: DataFrame, products: DataFrame, suppliers: DataFrame, k: int = 3) -> DataFrame:
     """The top ``k`` products by summed quantity and every existing supplier on their lines."""
+    lines = lines.where(F.col("product_id").isNotNull())
     per = lines.groupBy("product_id").agg(F.sum("quantity").alias("__q"))
     top = _top(per, [F.desc("__q"), F.asc("product_id")], k, "product_rank")
     pairs = lines.select("product_id", "supplier_id").distinct().join(top.select("product_id", "product_rank"), "product_id")

@@ -18,11 +18,10 @@ from matchlake.functions.dates import fixture_date, season_end_date, season_star
 from matchlake.operators import events as ev
 from matchlake.operators import players as pl
 from matchlake.operators import stats as st
-from matchlake.operators.clubs import club_index_for_joins, league_ids_for, resolve_column
+from matchlake.operators.clubs import club_key_index, league_ids_for, resolve_column
 from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
 from matchlake.operators.odds import quotes_array, with_validity
-from matchlake.operators.sizing import bounded_broadcast
 from matchlake.session import scratch_path
 from matchlake.sources.tables import read_table
 from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row, merge_partitions
@@ -191,9 +190,9 @@ def load_schedules(spark: SparkSession, root: str, warehouse: str | None = None,
     fixtures = read_table(spark, root, "fixture_feed")
     registry = read_table(spark, root, "league_registry")
     clubs = read_table(spark, root, "club_directory")
-    ids = bounded_broadcast(league_ids_for(registry).select(
+    ids = (league_ids_for(registry).select(
         "provider", F.col("provider_league_id").alias("league_id"), "league_key"))
-    index = club_index_for_joins(clubs)
+    index = club_key_index(clubs)
     f = fixtures.withColumn("match_date", fixture_date("date")).join(ids, ["provider", "league_id"], "left")
     f = resolve_column(f, "home", index, "home_club_id")
     f = resolve_column(f, "away", index, "away_club_id")
@@ -217,8 +216,7 @@ def load_schedules(spark: SparkSession, root: str, warehouse: str | None = None,
     latest = latest.withColumn("match_year", F.year("match_date"))
     if update:
         # Only the (league, year) partitions this load touches are read and rewritten.
-        merge_partitions(wh, "fact_schedule", latest, MATCH_KEY, ["scraped_at", "provider"], ["league_key", "match_year"],
-                         scratch_path(spark, "staging-fact_schedule"))
+        merge_partitions(wh, "fact_schedule", latest, MATCH_KEY, ["scraped_at", "provider"], ["league_key", "match_year"])
     else:
         wh.insert_new("fact_schedule", latest, MATCH_KEY, ["league_key", "match_year"])
     counts = f.groupBy(F.col("provider").alias("__src"), F.col("league_key").alias("league"), "season").agg(
@@ -237,7 +235,7 @@ def load_ratings(spark: SparkSession, root: str, warehouse: str | None = None) -
     ratings = read_table(spark, root, "rating_intervals")
     registry = read_table(spark, root, "league_registry")
     clubs = read_table(spark, root, "club_directory")
-    r = resolve_column(ratings.dropDuplicates(), "Club", club_index_for_joins(clubs), "club_id")
+    r = resolve_column(ratings.dropDuplicates(), "Club", club_key_index(clubs), "club_id")
     reason = (
         F.when(F.col("Elo").isNull(), "elo_missing")
         .when(F.col("From") > F.col("To"), "interval_reversed")
@@ -246,7 +244,7 @@ def load_ratings(spark: SparkSession, root: str, warehouse: str | None = None) -
     r = r.withColumn("reject_reason", reason).drop("club_id_status").persist()
     _quarantine(wh, "quarantine_ratings", r.where(F.col("reject_reason").isNotNull()).drop("club_id"),
                 [*["Rank", "Club", "Country", "Level", "Elo", "From", "To"], "reject_reason"])
-    leagues = bounded_broadcast(registry.select(
+    leagues = (registry.select(
         F.col("country_code").alias("Country"), F.col("level").alias("Level"), "league_key"))
     ok = r.where(F.col("reject_reason").isNull()).withColumn("date", F.col("To"))
     one = latest_rows(ok.select("club_id", "date", "From", "To", "Elo", "Rank", "Country", "Level"),
@@ -282,7 +280,7 @@ def load_season_stats(spark: SparkSession, root: str, warehouse: str | None = No
             log.warning("skipping unknown stat families: %s", ", ".join(unknown))
         team = team.where(F.col("stat_type").isin(list(stat_types)))
         player = player.where(F.col("stat_type").isin(list(stat_types)))
-    ids = bounded_broadcast(league_ids_for(registry).select(
+    ids = (league_ids_for(registry).select(
         "provider", F.col("provider_league_id").alias("league_id"), "league_key"))
     for name, df in (("team", team), ("player", player)):
         orphan = df.join(ids, ["provider", "league_id"], "left_anti").select(
@@ -366,9 +364,9 @@ def load_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = Non
     quotes = read_table(spark, root, "odds_quotes").dropDuplicates(["quote_id"])
     registry = read_table(spark, root, "league_registry")
     clubs = read_table(spark, root, "club_directory")
-    leagues = bounded_broadcast(registry.select(F.col("provider_ids")["history"].alias("div"), "league_key")
+    leagues = (registry.select(F.col("provider_ids")["history"].alias("div"), "league_key")
                                 .where(F.col("div").isNotNull()))
-    index = club_index_for_joins(clubs)
+    index = club_key_index(clubs)
     q = quotes.join(leagues, "div", "left").withColumn("match_date", utc_date("kickoff"))
     q = resolve_column(q, "home_team", index, "home_club_id")
     q = resolve_column(q, "away_team", index, "away_club_id")

@@ -82,12 +82,6 @@ def team_match_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return matches.team_match_stats(_t(spark, root, "match_feed"))
 
 
-def elo_from_results_job(spark: SparkSession, root: str) -> DataFrame:
-    m = matches.accepted_matches(_t(spark, root, "match_feed"), _t(spark, root, "league_registry"), _t(spark, root, "club_directory"))
-    m = m.withColumnRenamed("ft_home_goals", "home_score").withColumnRenamed("ft_away_goals", "away_score")
-    return matches.elo_from_results(m)
-
-
 def prematch_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     return ratings.prematch_ratings(_matches(spark, root), _t(spark, root, "rating_intervals"), _t(spark, root, "club_directory"))
 

@@ -13,11 +13,12 @@ in place for readers that already hold them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from matchlake.session import scratch_path
 
@@ -66,17 +67,47 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(f"table {table} does not exist under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return self._load(table, path)
+
+    def _load(self, table: str, path: str) -> DataFrame:
+        """Rows under ``path`` with the types they were written with, also where no file holds a row."""
+        saved = self._get_text(f"{self.root}/{table}/_schemas/{path.rsplit('/', 1)[-1]}")
+        reader = self.spark.read
+        return (reader.schema(StructType.fromJson(json.loads(saved))) if saved else reader).parquet(path)
+
+    def _save_schema(self, table: str, path: str, schema: StructType) -> None:
+        nullable = StructType([StructField(f.name, f.dataType) for f in schema])
+        self._put_text(f"{self.root}/{table}/_schemas/{path.rsplit('/', 1)[-1]}", nullable.json())
+
+    def _get_text(self, path: str) -> str:
+        """Content of a small file, empty if it is missing."""
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return ""
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _put_text(self, path: str, text: str) -> None:
+        p, fs = self._fs(path)
+        stream = fs.create(p, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
 
     # -- writes ---------------------------------------------------------------------------
     def create(self, table: str, schema: StructType | str) -> None:
         """Create an empty table if it is missing (``CREATE TABLE IF NOT EXISTS``)."""
         if not self.exists(table):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.version_path(table, 1))
+            self.replace(table, self.spark.createDataFrame([], schema))
 
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append rows to the current version (creating version 1 if needed)."""
-        path = self.current_path(table) or self.version_path(table, 1)
+        path = self.current_path(table)
+        if path is None:
+            path = self.version_path(table, 1)
+            self._save_schema(table, path, df.schema)
         df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
     def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -85,8 +116,9 @@ class Warehouse:
         ``df`` may read the current version: the new version goes to a different folder.
         """
         versions = self._versions(table)
-        nxt = (versions[-1] + 1) if versions else 1
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.version_path(table, nxt))
+        path = self.version_path(table, (versions[-1] + 1) if versions else 1)
+        self._save_schema(table, path, df.schema)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
     def insert_new(self, table: str, df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the rows whose key is not stored yet (null keys compare equal); returns those rows.
@@ -119,14 +151,16 @@ class Warehouse:
 
 
 def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                     partition_by: Sequence[str], staging: str) -> None:
+                     partition_by: Sequence[str]) -> None:
     """Merge ``df`` into a partitioned table, rewriting only the partitions ``df`` touches.
 
     Stored rows of the touched partitions (a semi join on the partition columns, which prunes
     the scan to those partitions) are merged with ``df`` (per key the row last by ``order_by``
     wins) into ``staging``; the staged rows then replace those partitions in place with a
     dynamic partition overwrite. Other partitions are not read or written. Keys must not span
-    partitions. Replaying the same input rewrites the same partitions with the same rows.
+    partitions. Replaying the same input rewrites the same partitions with the same rows. The
+    overwrite removes old files before it moves new ones in, so the table names its staged copy
+    until the overwrite has ended; a merge that finds one named finishes it first.
     Unlike ``Warehouse.replace``, the rewrite is in place: a reader that listed the touched
     partitions before the merge must list them again.
     """
@@ -137,11 +171,27 @@ def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[
         wh.replace(table, latest_rows(df, list(keys), list(order_by)), parts)
         return
     path = wh.current_path(table)
-    stored = wh.spark.read.parquet(path)
+    pending = f"{wh.root}/{table}/_pending"
+    if unfinished := wh._get_text(pending):
+        _overwrite_partitions(wh, path, unfinished, parts)
+    stored = wh.read(table)
     touched = df.select(*parts).distinct()
-    merged = latest_rows(stored.join(touched, parts, "left_semi").select(*df.columns).unionByName(df),
-                         list(keys), list(order_by))
-    merged.write.mode("overwrite").parquet(staging)
+    # An equality join prunes the scan to the touched partitions; those of null values are matched apart.
+    some_null = F.greatest(*[F.col(c).isNull() for c in parts], F.lit(False))
+    null_parts = touched.where(some_null)
+    null_rows = stored.where(some_null)
+    null_rows = null_rows.join(null_parts, [null_rows[c].eqNullSafe(null_parts[c]) for c in parts], "left_semi")
+    before = stored.join(touched, parts, "left_semi").select(*df.columns).unionByName(null_rows.select(*df.columns))
+    staging = scratch_path(wh.spark, f"staging-{table}")
+    latest_rows(before.unionByName(df), list(keys), list(order_by)).write.parquet(staging)
+    wh._put_text(pending, staging)
+    _overwrite_partitions(wh, path, staging, parts)
+    wh._put_text(pending, "")
+    folder, fs = wh._fs(staging)
+    fs.delete(folder, True)
+
+
+def _overwrite_partitions(wh: "Warehouse", path: str, staging: str, parts: list[str]) -> None:
     staged = wh.spark.read.parquet(staging)
     (staged.select(*[c for c in staged.columns if c not in parts], *parts)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))

@@ -23,12 +23,12 @@ MATCH_OUT = ["league_key", "season", "match_date", "home_club_id", "away_club_id
 
 
 def landed_stream(spark: SparkSession, root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over the landed files of ``table`` under ``root`` (``<table>*.parquet``)."""
-    schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(root).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A file stream over ``<root>/<table>.parquet``: one file, or a folder in which files land."""
+    reader = spark.readStream.schema(read_table(spark, root, table).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    # A stream takes a single file only by a pattern; this one matches the table's own name alone.
+    return reader.parquet(f"{root}/{table}.parque[t]")
 
 
 def _run(query) -> None:
@@ -59,8 +59,7 @@ def stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
         accepted = rows.where(F.col("reject_reason").isNull()).select(
             *MATCH_KEY, "season", F.col("ft_home_goals").alias("home_score"), F.col("ft_away_goals").alias("away_score"),
             F.lit("completed").alias("status"), "landed_at", "source_file")
-        merge_partitions(wh, "fact_match", accepted, MATCH_KEY, ["landed_at", "source_file"], ["league_key", "season"],
-                         f"{wh.root}/_staging/fact_match/batch={batch_id}")
+        merge_partitions(wh, "fact_match", accepted, MATCH_KEY, ["landed_at", "source_file"], ["league_key", "season"])
         counts = rows.agg(F.count(F.lit(1)).alias("rows_processed"),
                           F.count_if(F.col("reject_reason").isNotNull()).alias("rows_failed")).select(
             F.lit(None).cast("string").alias("league"), F.lit(str(batch_id)).alias("season"), "rows_processed",
@@ -96,7 +95,7 @@ def stream_match_events(spark: SparkSession, root: str, delay: str = "7 days", o
     delay_us = _interval_ms(spark, delay) * 1000
     out = output or scratch_path(spark, "events-deduped")
     state_root = f"{out.rstrip('/')}/_seen"
-    schema = spark.read.option("pathGlobFilter", "match_events*.parquet").parquet(root).select(*EVENT_OUT).schema
+    schema = read_table(spark, root, "match_events").select(*EVENT_OUT).schema
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
         prev = spark.read.parquet(f"{state_root}/batch={batch_id - 1}") if batch_id > 0 else spark.createDataFrame(
@@ -142,8 +141,7 @@ def stream_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = N
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_rows(batch.select(*ODDS_OUT).dropDuplicates(["quote_id"]), ODDS_KEY, ["quoted_at", "quote_id"])
         latest = latest.withColumn("kickoff_date", utc_date("kickoff"))
-        merge_partitions(wh, "latest_quotes", latest, ODDS_KEY, ["quoted_at", "quote_id"], ["div", "kickoff_date"],
-                         f"{wh.root}/_staging/latest_quotes/batch={batch_id}")
+        merge_partitions(wh, "latest_quotes", latest, ODDS_KEY, ["quoted_at", "quote_id"], ["div", "kickoff_date"])
 
     q = (landed_stream(spark, root, "odds_quotes").writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-odds"))
@@ -175,8 +173,7 @@ def live_score_alerts(spark: SparkSession, root: str, delay: str = "7 days", war
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("__batch", F.lit(batch_id)).withColumn("window_date", utc_date("window_start"))
-        merge_partitions(wh, "score_alerts", rows, ALERT_KEY, ["__batch", "goals"], ["window_date"],
-                         f"{wh.root}/_staging/score_alerts/batch={batch_id}")
+        merge_partitions(wh, "score_alerts", rows, ALERT_KEY, ["__batch", "goals"], ["window_date"])
 
     q = (shaped.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-alerts"))

@@ -56,16 +56,17 @@ def test_stream_ingest_restart_equals_batch(spark, sf01, tmp_path):
     feed = spark.read.parquet(f"{sf01}/match_feed.parquet")
     landing = str(tmp_path / "landing")
     _land(sf01, landing, ["league_registry", "club_directory"])
+    os.makedirs(os.path.join(landing, "match_feed.parquet"))
     early = feed.where(F.col("landed_at") < "2024-01-01")
     late = feed.where(F.col("landed_at") >= "2024-01-01")
     early.coalesce(1).write.parquet(str(tmp_path / "early"))
     late.coalesce(1).write.parquet(str(tmp_path / "late"))
     part = [f for f in os.listdir(tmp_path / "early") if f.endswith(".parquet")][0]
-    shutil.copy(tmp_path / "early" / part, os.path.join(landing, "match_feed-0001.parquet"))
+    shutil.copy(tmp_path / "early" / part, os.path.join(landing, "match_feed.parquet", "0001.parquet"))
     wh, ckpt = str(tmp_path / "wh"), str(tmp_path / "ckpt")
     jobs.stream_ingest(spark, landing, wh, ckpt)
     part = [f for f in os.listdir(tmp_path / "late") if f.endswith(".parquet")][0]
-    shutil.copy(tmp_path / "late" / part, os.path.join(landing, "match_feed-0002.parquet"))
+    shutil.copy(tmp_path / "late" / part, os.path.join(landing, "match_feed.parquet", "0002.parquet"))
     streamed = _rows(jobs.stream_ingest(spark, landing, wh, ckpt))
     again = _rows(jobs.stream_ingest(spark, landing, wh, ckpt))
     batch = _rows(loads.load_match_history(spark, sf01, str(tmp_path / "batch")).drop("halftime_home_score", "halftime_away_score"))

@@ -5,7 +5,7 @@ import os
 
 from matchlake.operators import maintenance as mt
 from matchlake.operators import relational as rel
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.warehouse import Warehouse, merge_partitions
 
 
 def test_added_column_default_reaches_old_rows_and_later_inserts(spark, tmp_path):
@@ -47,12 +47,11 @@ def test_corrections_replace_the_table_as_a_new_version(spark, tmp_path):
 
 
 def test_merge_partitions_leaves_untouched_partitions_alone(spark, tmp_path):
-    from matchlake.sources.warehouse import merge_partitions
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
     schema = "league string, k int, v int, t int"
     first = spark.createDataFrame([("A", 1, 10, 1), ("A", 2, 20, 1), ("B", 1, 30, 1)], schema)
-    merge_partitions(wh, "facts", first, ["league", "k"], ["t"], ["league"], str(tmp_path / "stage1"))
+    merge_partitions(wh, "facts", first, ["league", "k"], ["t"], ["league"])
     folder = wh.current_path("facts").removeprefix("file:")
 
     def stamps(league):
@@ -61,7 +60,39 @@ def test_merge_partitions_leaves_untouched_partitions_alone(spark, tmp_path):
 
     b_before = stamps("B")
     update = spark.createDataFrame([("A", 2, 21, 2), ("A", 3, 30, 2), ("A", 1, 9, 0)], schema)
-    merge_partitions(wh, "facts", update, ["league", "k"], ["t"], ["league"], str(tmp_path / "stage2"))
+    merge_partitions(wh, "facts", update, ["league", "k"], ["t"], ["league"])
     assert stamps("B") == b_before
     got = sorted((r.league, r.k, r.v) for r in spark.read.parquet(wh.current_path("facts")).collect())
     assert got == [("A", 1, 10), ("A", 2, 21), ("A", 3, 30), ("B", 1, 30)]
+
+
+def test_merge_keeps_rows_of_null_partitions(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    schema = "league string, k int, v int, t int"
+    merge_partitions(wh, "facts", spark.createDataFrame([(None, 1, 10, 1), (None, 2, 20, 1)], schema), ["league", "k"], ["t"], ["league"])
+    merge_partitions(wh, "facts", spark.createDataFrame([(None, 2, 21, 2)], schema), ["league", "k"], ["t"], ["league"])
+    assert sorted((r.k, r.v) for r in wh.read("facts").collect()) == [(1, 10), (2, 21)]
+
+
+def test_empty_first_merge_and_text_seasons(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    schema = "season string, k int, t int"
+    merge_partitions(wh, "facts", spark.createDataFrame([], schema), ["season", "k"], ["t"], ["season"])
+    assert wh.read("facts").count() == 0
+    merge_partitions(wh, "facts", spark.createDataFrame([("2023", 1, 1)], schema), ["season", "k"], ["t"], ["season"])
+    assert [(r.season, r.k) for r in wh.read("facts").collect()] == [("2023", 1)]
+
+
+def test_interrupted_merge_is_finished_first(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    schema = "league string, k int, t int"
+    merge_partitions(wh, "facts", spark.createDataFrame([("A", 1, 1), ("B", 1, 1)], schema), ["league", "k"], ["t"], ["league"])
+    # As if a merge had staged A and stopped after the old files of A were gone.
+    staged = str(tmp_path / "staged")
+    spark.createDataFrame([("A", 1, 1), ("A", 2, 2)], schema).write.parquet(staged)
+    folder = os.path.join(wh.current_path("facts").removeprefix("file:"), "league=A")
+    for name in os.listdir(folder):
+        os.remove(os.path.join(folder, name))
+    wh._put_text(f"{wh.root}/facts/_pending", staged)
+    merge_partitions(wh, "facts", spark.createDataFrame([("A", 3, 3)], schema), ["league", "k"], ["t"], ["league"])
+    assert sorted((r.league, r.k) for r in wh.read("facts").collect()) == [("A", 1), ("A", 2), ("A", 3), ("B", 1)]

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchlake.operators import matches, ratings
-from matchlake.operators.kernels import ELO_HOME_ADVANTAGE, ELO_K, ELO_START
 from matchlake.operators.ranking import skew_safe_rank
 from matchlake.plans import reports
 from matchlake.sources.tables import read_table
@@ -51,23 +50,6 @@ def test_skew_safe_rank_equals_rank(spark, sf01):
     assert got.count() == r.count()
 
 
-def test_elo_matches_sequential_replay(spark, sf01):
-    m = matches.accepted_matches(read_table(spark, sf01, "match_feed"), read_table(spark, sf01, "league_registry"),
-                                 read_table(spark, sf01, "club_directory")).toPandas()
-    got = {r.club_id: (r.rating, r.matches) for r in reports.elo_from_results_job(spark, sf01).collect()}
-    rating, played = {}, {}
-    for x in m.sort_values(["match_date", "home_club_id", "away_club_id"]).itertuples():
-        rh, ra = rating.get(x.home_club_id, ELO_START), rating.get(x.away_club_id, ELO_START)
-        s = 1.0 if x.ft_home_goals > x.ft_away_goals else 0.5 if x.ft_home_goals == x.ft_away_goals else 0.0
-        e = 1.0 / (1.0 + 10 ** ((ra - rh - ELO_HOME_ADVANTAGE) / 400.0))
-        rating[x.home_club_id], rating[x.away_club_id] = rh + ELO_K * (s - e), ra - ELO_K * (s - e)
-        for c in (x.home_club_id, x.away_club_id):
-            played[c] = played.get(c, 0) + 1
-    assert set(got) == set(rating)
-    for c, (r, n) in got.items():
-        assert abs(r - rating[c]) < 1e-9 and n == played[c]
-
-
 def test_league_table_goals_balance(spark, sf01):
     t = reports.league_table_job(spark, sf01)
     sums = t.groupBy("league_key", "season").agg(F.sum("goals_for").alias("f"), F.sum("goals_against").alias("a"),
