@@ -30,6 +30,12 @@ def _odd_sql(columns: dict[str, str], prefix: str, side: str) -> str:
     return f"CAST(CASE WHEN isnan(`{col}`) THEN NULL ELSE `{col}` END AS DOUBLE)"
 
 
+def closing_prefixes(columns: Sequence[str]) -> dict[str, str]:
+    """Closing-odds prefixes (``<prefix>C``) among the feed's columns, and the bookmaker of each."""
+    have = {c.lower() for c in columns}
+    return {f"{b}C": b for b in BOOKMAKERS if f"odds_{b}c_home".lower() in have}
+
+
 def quotes_array(df: DataFrame, bookmakers: Sequence[str] = BOOKMAKERS, closing: dict[str, str] | None = None):
     """An array of (bookmaker, is_closing, home_odd, draw_odd, away_odd) structs, one per bookmaker column group.
 

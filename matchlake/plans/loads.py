@@ -21,10 +21,12 @@ from matchlake.operators import stats as st
 from matchlake.operators.clubs import club_key_index, league_ids_for, resolve_column
 from matchlake.operators.dedupe import latest_rows
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
-from matchlake.operators.odds import quotes_array, with_validity
+from matchlake.operators.odds import closing_prefixes, quotes_array, with_validity
+from matchlake.plans.match_table import fixture_matches, log_counts, result_matches, store_matches
 from matchlake.session import scratch_path
+from matchlake.sources.feeds import read_match_history, results_feed
 from matchlake.sources.tables import read_table
-from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row, merge_partitions
+from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row, merge_changes
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +52,31 @@ def _quarantine(wh: Warehouse, table: str, rejected: DataFrame, keys: Sequence[s
     wh.insert_new(table, rejected.withColumn("quarantined_at", F.current_timestamp()), keys)
 
 
-# ----------------------------------------------------------------------------- dimensions
+def of_leagues(rows: DataFrame, registry: DataFrame, leagues: Sequence[str] | None) -> DataFrame:
+    """Landed rows of the leagues with these keys, by division code or provider's league id; all if None."""
+    if leagues is None:
+        return rows
+    chosen = registry.where(F.col("league_key").isin(list(leagues)))
+    if "div" in rows.columns:
+        return rows.join(chosen.select(F.col("provider_ids")["history"].alias("div")), "div", "left_semi")
+    ids = league_ids_for(chosen).select("provider", F.col("provider_league_id").alias("league_id"))
+    return rows.join(ids, ["provider", "league_id"], "left_semi")
+
+
+def _accepted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reject_reason", F.lit(None).cast("string"))
+
+
+def _inserted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("change", F.lit("inserted"))
+
+
+def _in_buckets(rows: DataFrame, key: str, buckets: int = 32) -> DataFrame:
+    """Add the partition column of tables without a natural one, so that a small load rewrites little."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
-def _merge_ids(new: str, old: str) -> F.Column:
-    """Provider id maps merged key by key, the new value winning when it is present."""
-    return F.map_zip_with(
-        F.coalesce(F.col(old), F.create_map().cast("map<string,string>")),
-        F.coalesce(F.col(new), F.create_map().cast("map<string,string>")),
-        lambda k, o, n: F.coalesce(n, o),
-    )
 
+# ----------------------------------------------------------------------------- dimensions
 
 def upsert_leagues(wh: Warehouse, registry: DataFrame) -> None:
     """dim_league by league_key: stored attributes stay, provider ids are merged (new wins)."""
@@ -117,17 +134,22 @@ def upsert_seasons(wh: Warehouse, seasons: DataFrame, registry: DataFrame) -> No
 
 # ----------------------------------------------------------------------------- results feed
 
-def load_match_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def load_match_history(spark: SparkSession, root: str, warehouse: str | None = None,
+                       files: Sequence[str] | None = None, leagues: Sequence[str] | None = None) -> DataFrame:
     """Load the wide results-and-odds feed: matches, team match stats and odds, insert-only.
 
+    A result replaces the fixture stored for its match. With ``files`` the providers' own results
+    files are loaded instead of the landed feed; ``leagues`` narrows either to some league keys.
+
     Rejected rows (bad date, unknown league, blank or unresolved club) go to quarantine with
     the reason. One audit row per league and season counts processed, inserted and failed rows.
     Returns the stored match table.
     """
     wh = open_warehouse(spark, warehouse)
-    feed = read_table(spark, root, "match_feed")
     registry = read_table(spark, root, "league_registry")
     clubs = read_table(spark, root, "club_directory")
+    feed = results_feed(read_match_history(spark, files)) if files else read_table(spark, root, "match_feed")
+    feed = of_leagues(feed, registry, leagues)
 
     rows = classify_feed_rows(feed, registry, clubs).persist()
     rejected = rows.where(F.col("reject_reason").isNotNull()).select(
@@ -141,13 +163,7 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
     upsert_seasons(wh, accepted, registry)
     upsert_teams(wh, clubs, accepted.select(F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")))
 
-    matches = accepted.select(
-        "league_key", "season", "match_date", "home_club_id", "away_club_id",
-        F.col("ft_home_goals").alias("home_score"), F.col("ft_away_goals").alias("away_score"),
-        F.col("ht_home_goals").alias("halftime_home_score"), F.col("ht_away_goals").alias("halftime_away_score"),
-        F.lit("completed").alias("status"), F.col("referee"), F.col("attendance"), F.col("kickoff_time").alias("match_time"),
-    )
-    inserted = wh.insert_new("fact_match", matches, MATCH_KEY, ["league_key", "season"])
+    changes = store_matches(wh, result_matches(accepted), ~F.col("stored.from_results"))
 
     def side(me: str, other: str, is_home: bool):
         return F.struct(
@@ -160,18 +176,10 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
     team_stats = accepted.select(*MATCH_KEY, F.inline(F.array(side("home", "away", True), side("away", "home", False))))
     wh.insert_new("fact_team_match_stats", team_stats, [*MATCH_KEY, "is_home"], ["league_key"])
 
-    odds = with_validity(accepted.select(*MATCH_KEY, F.inline(quotes_array(accepted))).where(F.col("home_odd").isNotNull()))
+    odds = with_validity(accepted.select(*MATCH_KEY, F.inline(quotes_array(accepted, closing=closing_prefixes(accepted.columns)))).where(F.col("home_odd").isNotNull()))
     wh.insert_new("fact_odds", odds.withColumn("bet_type", F.lit("1X2")), [*MATCH_KEY, "bookmaker", "is_closing"], ["league_key"])
 
-    counts = rows.groupBy(F.col("league_key").alias("league"), "season").agg(
-        F.count(F.lit(1)).alias("rows_processed"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rows_failed"),
-    ).join(
-        inserted.groupBy(F.col("league_key").alias("league"), "season").agg(F.count(F.lit(1)).alias("rows_inserted")),
-        ["league", "season"], "left",
-    ).select("league", "season", "rows_processed", F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
-             F.lit(0).alias("rows_updated"), "rows_failed")
-    _append_audit(wh, "history", counts)
+    log_counts(wh, "history", rows, changes, ["league_key", "season"])
     rows.unpersist()
     accepted.unpersist()
     return wh.read("fact_match").select(*MATCH_COLUMNS)
@@ -179,17 +187,20 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
 
 # ----------------------------------------------------------------------------- fixtures
 
-def load_schedules(spark: SparkSession, root: str, warehouse: str | None = None, update: bool = True) -> DataFrame:
+def load_schedules(spark: SparkSession, root: str, warehouse: str | None = None, update: bool = True,
+                   leagues: Sequence[str] | None = None) -> DataFrame:
     """Load provider fixtures into the match table, one row per (league, date, home, away).
 
     Both providers describe the same matches; the latest accepted scrape wins. With
     ``update=False`` only unseen matches are inserted and stored ones never change; with
-    ``update=True`` a later scored row replaces an unscored one.
+    ``update=True`` a later fixture replaces a stored one, so results are filled in. Rows from the
+    results feed stay as they are.
     """
     wh = open_warehouse(spark, warehouse)
     fixtures = read_table(spark, root, "fixture_feed")
     registry = read_table(spark, root, "league_registry")
     clubs = read_table(spark, root, "club_directory")
+    fixtures = of_leagues(fixtures, registry, leagues)
     ids = (league_ids_for(registry).select(
         "provider", F.col("provider_league_id").alias("league_id"), "league_key"))
     index = club_key_index(clubs)
@@ -205,26 +216,14 @@ def load_schedules(spark: SparkSession, root: str, warehouse: str | None = None,
     rejected = f.where(F.col("reject_reason").isNotNull()).select(
         "provider", "game_id", "league_id", "season", "date", "home", "away", "scraped_at", "reject_reason")
     _quarantine(wh, "quarantine_fixtures", rejected, rejected.columns)
-    accepted = f.where(F.col("reject_reason").isNull()).select(
-        *MATCH_KEY, "season", "home_score", "away_score", "scraped_at", "provider",
-        F.when(F.col("home_score").isNotNull(), "completed").otherwise("scheduled").alias("status"),
-    )
-    latest = latest_rows(accepted, MATCH_KEY, ["scraped_at", "provider"])
+    latest = latest_rows(fixture_matches(f.where(F.col("reject_reason").isNull())), MATCH_KEY, ["updated_at", "origin"])
     upsert_leagues(wh, registry)
     upsert_seasons(wh, latest, registry)
     upsert_teams(wh, clubs, latest.select(F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")))
-    latest = latest.withColumn("match_year", F.year("match_date"))
-    if update:
-        # Only the (league, year) partitions this load touches are read and rewritten.
-        merge_partitions(wh, "fact_schedule", latest, MATCH_KEY, ["scraped_at", "provider"], ["league_key", "match_year"])
-    else:
-        wh.insert_new("fact_schedule", latest, MATCH_KEY, ["league_key", "match_year"])
-    counts = f.groupBy(F.col("provider").alias("__src"), F.col("league_key").alias("league"), "season").agg(
-        F.count(F.lit(1)).alias("rows_processed"), F.count_if(F.col("reject_reason").isNotNull()).alias("rows_failed"),
-    ).select("league", "season", "rows_processed", F.lit(0).alias("rows_inserted"), F.lit(0).alias("rows_updated"), "rows_failed")
-    _append_audit(wh, "fixtures", counts)
+    changes = store_matches(wh, latest, None if update else F.lit(False))
+    log_counts(wh, F.col("origin"), f.withColumn("origin", F.col("provider")), changes, ["origin", "league_key", "season"])
     f.unpersist()
-    return wh.read("fact_schedule").select(*MATCH_KEY[:1], "season", *MATCH_KEY[1:], "home_score", "away_score", "status")
+    return wh.read("fact_match").select(*MATCH_KEY[:1], "season", *MATCH_KEY[1:], "home_score", "away_score", "status")
 
 
 # ----------------------------------------------------------------------------- ratings
@@ -268,12 +267,13 @@ def load_ratings(spark: SparkSession, root: str, warehouse: str | None = None) -
 # ----------------------------------------------------------------------------- season statistics
 
 def load_season_stats(spark: SparkSession, root: str, warehouse: str | None = None,
-                      stat_types: Sequence[str] | None = None) -> DataFrame:
+                      stat_types: Sequence[str] | None = None, leagues: Sequence[str] | None = None) -> DataFrame:
     """Load team and player season statistics of the requested families (all by default)."""
     wh = open_warehouse(spark, warehouse)
     team = read_table(spark, root, "team_season_stats")
     player = read_table(spark, root, "player_season_stats")
     registry = read_table(spark, root, "league_registry")
+    team, player = of_leagues(team, registry, leagues), of_leagues(player, registry, leagues)
     if stat_types is not None:
         unknown = sorted(set(stat_types) - set(st.TEAM_STAT_FAMILIES) - set(st.PLAYER_STAT_FAMILIES))
         if unknown:
@@ -286,11 +286,15 @@ def load_season_stats(spark: SparkSession, root: str, warehouse: str | None = No
         orphan = df.join(ids, ["provider", "league_id"], "left_anti").select(
             "provider", "league_id", "season", "team", "stat_type", "extracted_at").withColumn("reject_reason", F.lit("league_unknown"))
         _quarantine(wh, f"quarantine_{name}_season_stats", orphan, orphan.columns)
-    wh.upsert("fact_team_season_stats", st.season_stats(team, ids),
-              ["provider", "league_key", "season", "team_key", "stat_type"], ["extracted_at"])
+    changes = merge_changes(wh, "fact_team_season_stats", st.season_stats(team, ids),
+                            ["provider", "league_key", "season", "team_key", "stat_type"], ["extracted_at"], ["provider", "season"])
+    known = lambda df: df.join(ids, ["provider", "league_id"], "left").withColumn(
+        "reject_reason", F.when(F.col("league_key").isNull(), "league_unknown"))
+    log_counts(wh, "team-season-stats", known(team), changes, ["league_key", "season"])
     p = latest_rows(player.join(ids, ["provider", "league_id"]), ["provider", "player_id", "season", "stat_type"], ["extracted_at"])
-    wh.upsert("fact_player_season_stats", p.withColumn("stats", F.col("metrics")).drop("metrics"),
-              ["provider", "player_id", "season", "stat_type"], ["extracted_at"])
+    changes = merge_changes(wh, "fact_player_season_stats", p.withColumn("stats", F.col("metrics")).drop("metrics"),
+                            ["provider", "player_id", "season", "stat_type"], ["extracted_at"], ["provider", "season"])
+    log_counts(wh, "player-season-stats", known(player), changes, ["league_key", "season"])
     return wh.read("fact_team_season_stats").drop("extracted_at")
 
 
@@ -301,9 +305,10 @@ def load_lineups(spark: SparkSession, root: str, warehouse: str | None = None) -
     wh = open_warehouse(spark, warehouse)
     rows = pl.lineups(read_table(spark, root, "player_match_rows"))
     keys = ["game_id", "player_id"]
-    wh.insert_new("fact_player_match_stats", rows.where(F.col("status") != "missing"), keys)
-    wh.insert_new("fact_missing_players", rows.where(F.col("status") == "missing").select(
+    played = wh.insert_new("fact_player_match_stats", rows.where(F.col("status") != "missing"), keys)
+    absent = wh.insert_new("fact_missing_players", rows.where(F.col("status") == "missing").select(
         "game_id", "player_id", "team", "missing_reason", "expected_return_date"), keys)
+    log_counts(wh, "lineups", _accepted(rows), _inserted(played.select(*keys).unionByName(absent.select(*keys))), [])
     stored = wh.read("fact_player_match_stats").unionByName(
         rows.where(F.col("status") == "missing").join(wh.read("fact_missing_players").select(*keys), keys, "left_semi"))
     return stored
@@ -334,14 +339,10 @@ def load_match_events(spark: SparkSession, root: str, warehouse: str | None = No
         "game_id", "event_id", "team", "player_id", "related_player_id", "period", "minute", "extra_minute", "second",
         "event_type", "outcome", "x", "y", "qualifiers", "event_ts", "received_at",
     )
-    wh.upsert("fact_events", out, ["game_id", "event_id"], ["received_at"])
-    counts = e.agg(F.count(F.lit(1)).alias("rows_processed"), F.count_if("__bad").alias("rows_failed")).select(
-        F.lit(None).cast("string").alias("league"), F.lit(None).cast("string").alias("season"), "rows_processed",
-        (F.col("rows_processed") - F.when(F.lit(on_error == "warn"), 0).otherwise(F.col("rows_failed"))).alias("rows_inserted"),
-        F.lit(0).alias("rows_updated"), "rows_failed")
-    _append_audit(wh, "events", counts)
+    changes = merge_changes(wh, "fact_events", _in_buckets(out, "game_id"), ["game_id", "event_id"], ["received_at"], ["bucket"])
+    log_counts(wh, "events", e.withColumn("reject_reason", F.when(F.col("__bad"), "qualifiers_invalid_json")), changes, [])
     e.unpersist()
-    return wh.read("fact_events").drop("received_at")
+    return wh.read("fact_events").drop("received_at", "bucket")
 
 
 def load_shots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -349,20 +350,22 @@ def load_shots(spark: SparkSession, root: str, warehouse: str | None = None) ->
     wh = open_warehouse(spark, warehouse)
     shots = read_table(spark, root, "shot_feed")
     latest = ev.shots_table(shots)
-    wh.upsert("fact_shots", latest, ["shot_id"], ["extracted_at"])
-    return wh.read("fact_shots").drop("extracted_at")
+    changes = merge_changes(wh, "fact_shots", _in_buckets(latest, "shot_id"), ["shot_id"], ["extracted_at"], ["bucket"])
+    log_counts(wh, "shots", _accepted(latest), changes, [])
+    return wh.read("fact_shots").drop("extracted_at", "bucket")
 
 
 # ----------------------------------------------------------------------------- odds quotes
 
-def load_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def load_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = None,
+                     leagues: Sequence[str] | None = None) -> DataFrame:
     """Load timestamped quotes, each linked to its match by league, UTC date and both clubs.
 
     Quotes with no league or an unresolved club are quarantined.
     """
     wh = open_warehouse(spark, warehouse)
-    quotes = read_table(spark, root, "odds_quotes").dropDuplicates(["quote_id"])
     registry = read_table(spark, root, "league_registry")
+    quotes = of_leagues(read_table(spark, root, "odds_quotes"), registry, leagues).dropDuplicates(["quote_id"])
     clubs = read_table(spark, root, "club_directory")
     leagues = (registry.select(F.col("provider_ids")["history"].alias("div"), "league_key")
                                 .where(F.col("div").isNotNull()))
@@ -372,7 +375,7 @@ def load_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = Non
     q = resolve_column(q, "away_team", index, "away_club_id")
     reason = F.when(F.col("league_key").isNull(), "league_unknown").when(
         F.col("home_club_id").isNull() | F.col("away_club_id").isNull(), "team_unresolved")
-    q = q.withColumn("reject_reason", reason)
+    q = q.withColumn("reject_reason", reason).persist()
     rejected = q.where(F.col("reject_reason").isNotNull()).select(
         "quote_id", "div", "kickoff", "home_team", "away_team", "bookmaker", "reject_reason")
     _quarantine(wh, "quarantine_odds_quotes", rejected, ["quote_id"])
@@ -380,28 +383,47 @@ def load_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = Non
         "quote_id", "league_key", "match_date", "home_club_id", "away_club_id", "bookmaker", "market", "line",
         "home_odd", "draw_odd", "away_odd", "over_odd", "under_odd", "is_closing", "quoted_at",
     )
-    wh.insert_new("fact_odds_quotes", linked, ["quote_id"], ["league_key"])
+    stored = wh.insert_new("fact_odds_quotes", linked, ["quote_id"], ["league_key"])
+    log_counts(wh, "odds-quotes", q, _inserted(stored), ["league_key"])
+    q.unpersist()
     return wh.read("fact_odds_quotes").select(*linked.columns)
 
 
 # ----------------------------------------------------------------------------- everything
 
-def run_full_ingestion(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+LOADS = {"history": load_match_history, "fixtures": load_schedules, "elo": load_ratings, "season-stats": load_season_stats,
+         "lineups": load_lineups, "events": load_match_events, "shots": load_shots, "odds-quotes": load_odds_quotes}
+#: Loads whose rows name a league.
+BY_LEAGUE = {"history", "fixtures", "season-stats", "odds-quotes"}
+
+
+def run_full_ingestion(spark: SparkSession, root: str, warehouse: str | None = None,
+                       sources: Sequence[str] | None = None, leagues: Sequence[str] | None = None) -> DataFrame:
     """Run every load into one warehouse and return the row count of each stored table.
 
-    A rerun against the same warehouse adds nothing.
+    ``sources`` names the loads to run (keys of ``LOADS``), ``leagues`` the league keys to take from
+    those whose rows name a league. A load that fails leaves an audit row with its message; the
+    others still run, and the failure is raised at the end. A rerun adds nothing.
     """
     wh = open_warehouse(spark, warehouse)
-    load_match_history(spark, root, wh.root)
-    load_schedules(spark, root, wh.root)
-    load_ratings(spark, root, wh.root)
-    load_season_stats(spark, root, wh.root)
-    load_lineups(spark, root, wh.root)
-    load_match_events(spark, root, wh.root)
-    load_shots(spark, root, wh.root)
-    load_odds_quotes(spark, root, wh.root)
+    chosen = list(LOADS) if sources is None else list(sources)
+    if unknown := set(chosen) - set(LOADS):
+        raise ValueError(f"unknown sources: {sorted(unknown)}")
+    failures = []
+    for source in chosen:
+        try:
+            LOADS[source](spark, root, wh.root, **({"leagues": leagues} if source in BY_LEAGUE else {}))
+        except Exception as error:
+            log.exception("load %s failed", source)
+            failures.append(error)
+            message = spark.createDataFrame([(None, None, 0, 0, 0, 0, str(error))], (
+                "league string, season string, rows_processed int, rows_inserted int, rows_updated int, rows_failed int, "
+                "error_message string"))
+            _append_audit(wh, source, message)
+    if failures:
+        raise failures[0]
     tables = ["dim_league", "dim_season", "dim_team", "fact_match", "fact_team_match_stats", "fact_odds",
-              "fact_schedule", "fact_elo_history", "fact_team_season_stats", "fact_player_season_stats",
+              "fact_elo_history", "fact_team_season_stats", "fact_player_season_stats",
               "fact_player_match_stats", "fact_missing_players", "fact_events", "fact_shots", "fact_odds_quotes"]
     parts = [wh.read(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in tables if wh.exists(t)]
     out = parts[0]

@@ -12,14 +12,26 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from matchlake.functions.dates import feed_date, season_from_date
+from matchlake.operators.odds import BOOKMAKERS
 from matchlake.operators.stats import PLAYER_STAT_FAMILIES, TEAM_STAT_FAMILIES
 
 log = logging.getLogger(__name__)
 
+# Headers of the providers' results files, lower-cased, and the results feed's columns for them.
+RESULT_TEXTS = {"div": "div", "season": "season_label", "date": "date_text", "time": "kickoff_time", "hometeam": "home_team",
+                "awayteam": "away_team", "ftr": "ft_result", "htr": "ht_result", "referee": "referee"}
+RESULT_NUMBERS = {
+    "fthg": "ft_home_goals", "ftag": "ft_away_goals", "hthg": "ht_home_goals", "htag": "ht_away_goals",
+    "hs": "home_shots", "as": "away_shots", "hst": "home_shots_on_target", "ast": "away_shots_on_target",
+    "hf": "home_fouls", "af": "away_fouls", "hc": "home_corners", "ac": "away_corners",
+    "hy": "home_yellows", "ay": "away_yellows", "hr": "home_reds", "ar": "away_reds", "attendance": "attendance",
+}
+
 
 def _headers(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
     """Files grouped by their header line (read with one small Spark job over all files).
@@ -41,9 +53,13 @@ def _headers(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...],
 
 
 def read_match_history(spark: SparkSession, files: Sequence[str], league: str | None = None,
-                       season: str | None = None) -> DataFrame:
+                       season: str | None = None, season_months: tuple[int, int] = (7, 6)) -> DataFrame:
     """Results-and-odds CSV files with drifting headers, as one frame.
 
+    ``source_file`` and ``landed_at`` tell where and when a row landed. ``season`` keeps rows with
+    that label (``2023-2024``, or ``2023`` for a calendar year); where a file has no Season column,
+    the match date decides, with ``season_months`` as first and last month of a split season.
+
     One ``read.csv`` over files with different headers would bind columns by position and
     silently swap them, so each header group is read on its own and the groups are united by
     name; a column missing from a group is null there. Header names are lower-cased.
@@ -52,7 +68,9 @@ def read_match_history(spark: SparkSession, files: Sequence[str], league: str |
     parts = []
     for _, group in _headers(spark, files).items():
         df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(group)
-        parts.append(df.toDF(*[c.strip().lower() for c in df.columns]))
+        names = [c.strip().lower() for c in df.columns]
+        parts.append(df.select("*", "_metadata.file_path", "_metadata.file_modification_time")
+                     .toDF(*names, "source_file", "landed_at"))
     if not parts:
         raise FileNotFoundError("no results files given")
     out = parts[0]
@@ -60,11 +78,35 @@ def read_match_history(spark: SparkSession, files: Sequence[str], league: str |
         out = out.unionByName(p, allowMissingColumns=True)
     if league is not None and "div" in out.columns:
         out = out.where(F.col("div") == league)
-    if season is not None and "season" in out.columns:
-        out = out.where(F.col("season") == season)
+    if season is not None:
+        first, last = season_months if "-" in season else (1, 12)
+        label = season_from_date(feed_date("date"), F.lit(first), F.lit(last))
+        if "season" in out.columns:
+            label = F.coalesce("season", label)
+        out = out.where(label == season)
     return out
 
 
+def results_feed(results: DataFrame) -> DataFrame:
+    """Rows of ``read_match_history`` under the results feed's column names and types.
+
+    Odds of every known bookmaker are taken over, ``<prefix>CH/CD/CA`` as its closing odds. Missing
+    columns and unreadable numbers become null; lines without any match data are left out.
+    """
+    have = set(results.columns)
+
+    def column(header: str, name: str, kind: str) -> Column:
+        value = F.col(header) if header in have else F.lit(None).cast("string")
+        return (value if kind == "string" else value.try_cast("double").try_cast(kind)).alias(name)
+
+    prefixes = [p for b in BOOKMAKERS for p in (b.lower(), f"{b.lower()}c") if f"{p}h" in have]
+    odds = [column(f"{p}{side[0]}", f"odds_{p}_{side}", "double") for p in prefixes for side in ("home", "draw", "away")]
+    rows = results.select(
+        *[column(h, n, "string") for h, n in RESULT_TEXTS.items()], *[column(h, n, "int") for h, n in RESULT_NUMBERS.items()],
+        *odds, "source_file", "landed_at")
+    return rows.where(F.coalesce("div", "date_text", "home_team", "away_team").isNotNull())
+
+
 def read_with_error_policy(spark: SparkSession, path: str, schema: StructType, fmt: str = "json",
                            on_error: str = "warn", quarantine: str | None = None) -> DataFrame:
     """Read records under a schema with an error policy for malformed ones.

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -140,14 +140,57 @@ class Warehouse:
             self.append(table, staged, partition_by)
         return staged
 
-    def upsert(self, table: str, df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-               partition_by: Sequence[str] = ()) -> None:
-        """Merge ``df`` into the table: per key the row last by ``order_by`` wins (stored rows included)."""
-        from matchlake.operators.dedupe import latest_rows
 
-        current = self.read(table, df.schema) if self.exists(table) else None
-        merged = df if current is None else current.select(*df.columns).unionByName(df)
-        self.replace(table, latest_rows(merged, list(keys), list(order_by)), partition_by)
+def merge_changes(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                  partition_by: Sequence[str], replaces: Column | None = None) -> DataFrame:
+    """Store the rows of ``df`` that are new or replace a stored one, and return them.
+
+    ``df`` has one row per key (null keys compare equal). A row replaces the stored one with its key
+    if it comes after it by ``order_by``; ``replaces`` narrows that by a condition on ``stored``, a
+    struct of the stored row's ``order_by`` columns. Column ``change`` of the result says
+    ``inserted`` or ``updated``. Only partitions that ``df`` touches are read, and only those with a
+    change are rewritten, so a repeated load writes nothing.
+    """
+    parts = list(partition_by)
+    known = wh.exists(table)
+    if known:
+        finish_merge(wh, table, parts)
+        held = _touched(wh.read(table), df, parts).select(
+            *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.struct(*order_by).alias("stored"))
+        same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+        later = F.struct(*order_by) > F.col("stored")
+        change = F.when(F.col("stored").isNull(), "inserted").when(
+            later if replaces is None else later & replaces, "updated")
+        changes = df.join(held, same, "left").withColumn("change", change).where("change is not null").select(*df.columns, "change")
+    else:
+        changes = df.withColumn("change", F.lit("inserted"))
+    staging = scratch_path(wh.spark, f"changes-{table}")
+    changes.write.parquet(staging)
+    staged = wh.spark.read.schema(changes.schema).parquet(staging)
+    if not known or not staged.isEmpty():
+        merge_partitions(wh, table, staged.drop("change"), keys, order_by, parts)
+    return staged
+
+
+def _touched(stored: DataFrame, df: DataFrame, parts: list[str]) -> DataFrame:
+    """Stored rows of the partitions that ``df`` has rows for.
+
+    An equality join prunes the scan to those partitions; those of null values are matched apart.
+    """
+    touched = df.select(*parts).distinct()
+    some_null = F.greatest(*[F.col(c).isNull() for c in parts], F.lit(False))
+    null_parts = touched.where(some_null)
+    null_rows = stored.where(some_null)
+    null_rows = null_rows.join(null_parts, [null_rows[c].eqNullSafe(null_parts[c]) for c in parts], "left_semi")
+    return stored.join(touched, parts, "left_semi").select(*stored.columns).unionByName(null_rows)
+
+
+def finish_merge(wh: "Warehouse", table: str, parts: list[str]) -> None:
+    """Complete a merge that stopped while its staged rows were replacing the stored ones."""
+    pending = f"{wh.root}/{table}/_pending"
+    if unfinished := wh._get_text(pending):
+        _overwrite_partitions(wh, wh.current_path(table), unfinished, parts)
+        wh._put_text(pending, "")
 
 
 def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -172,16 +215,8 @@ def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[
         return
     path = wh.current_path(table)
     pending = f"{wh.root}/{table}/_pending"
-    if unfinished := wh._get_text(pending):
-        _overwrite_partitions(wh, path, unfinished, parts)
-    stored = wh.read(table)
-    touched = df.select(*parts).distinct()
-    # An equality join prunes the scan to the touched partitions; those of null values are matched apart.
-    some_null = F.greatest(*[F.col(c).isNull() for c in parts], F.lit(False))
-    null_parts = touched.where(some_null)
-    null_rows = stored.where(some_null)
-    null_rows = null_rows.join(null_parts, [null_rows[c].eqNullSafe(null_parts[c]) for c in parts], "left_semi")
-    before = stored.join(touched, parts, "left_semi").select(*df.columns).unionByName(null_rows.select(*df.columns))
+    finish_merge(wh, table, parts)
+    before = _touched(wh.read(table), df, parts).select(*df.columns)
     staging = scratch_path(wh.spark, f"staging-{table}")
     latest_rows(before.unionByName(df), list(keys), list(order_by)).write.parquet(staging)
     wh._put_text(pending, staging)
@@ -197,17 +232,17 @@ def _overwrite_partitions(wh: "Warehouse", path: str, staging: str, parts: list[
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
-def audit_row(spark: SparkSession, run_id: str, source: str, counts: DataFrame) -> DataFrame:
+def audit_row(spark: SparkSession, run_id: str, source: str | Column, counts: DataFrame) -> DataFrame:
     """Audit rows from a frame of per-(league, season) counts.
 
     ``counts`` has league, season, rows_processed, rows_inserted, rows_updated, rows_failed and
-    an optional error_message; the status is success, partial (some rows failed) or failed.
+    an optional error_message. The status is failed if there is a message or every row failed,
+    partial if some rows failed, else success.
     """
-    status = (
-        F.when(F.col("rows_failed") > 0, F.when(F.col("rows_inserted") + F.coalesce(F.col("rows_updated"), F.lit(0)) > 0, "partial").otherwise("failed"))
-        .otherwise("success")
-    )
     cols = counts.columns
+    broken = F.col("error_message").isNotNull() if "error_message" in cols else F.lit(False)
+    status = (F.when(broken | ((F.col("rows_failed") > 0) & (F.col("rows_failed") >= F.col("rows_processed"))), "failed")
+              .when(F.col("rows_failed") > 0, "partial").otherwise("success"))
     return counts.select(
         F.lit(run_id).alias("run_id"), F.lit(source).alias("source"), "league", "season",
         F.current_timestamp().alias("started_at"), F.current_timestamp().alias("ended_at"),

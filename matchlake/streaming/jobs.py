@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from matchlake.functions.dates import utc_date
 from matchlake.operators.dedupe import latest_rows, remove_duplicates
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
+from matchlake.plans.match_table import RESULT_COLUMNS, log_counts, result_matches, store_matches
 from matchlake.session import scratch_path
 from matchlake.sources.tables import read_table
-from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse, audit_row, merge_partitions
+from matchlake.sources.warehouse import Warehouse, merge_partitions
 
 MATCH_OUT = ["league_key", "season", "match_date", "home_club_id", "away_club_id", "home_score", "away_score", "status"]
 
@@ -52,20 +53,13 @@ def stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
     clubs = read_table(spark, ref, "club_directory")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = classify_feed_rows(batch, registry, clubs, ["ft_home_goals", "ft_away_goals"]).persist()
+        rows = classify_feed_rows(batch, registry, clubs, RESULT_COLUMNS).persist()
         rejected = rows.where(F.col("reject_reason").isNotNull()).select(
             "source_file", "landed_at", "div", "date_text", "home_team", "away_team", "reject_reason")
         wh.insert_new("quarantine_match_feed", rejected, rejected.columns)
-        accepted = rows.where(F.col("reject_reason").isNull()).select(
-            *MATCH_KEY, "season", F.col("ft_home_goals").alias("home_score"), F.col("ft_away_goals").alias("away_score"),
-            F.lit("completed").alias("status"), "landed_at", "source_file")
-        merge_partitions(wh, "fact_match", accepted, MATCH_KEY, ["landed_at", "source_file"], ["league_key", "season"])
-        counts = rows.agg(F.count(F.lit(1)).alias("rows_processed"),
-                          F.count_if(F.col("reject_reason").isNotNull()).alias("rows_failed")).select(
-            F.lit(None).cast("string").alias("league"), F.lit(str(batch_id)).alias("season"), "rows_processed",
-            (F.col("rows_processed") - F.col("rows_failed")).alias("rows_inserted"), F.lit(0).alias("rows_updated"),
-            "rows_failed")
-        wh.append(AUDIT_TABLE, audit_row(spark, f"stream-batch-{batch_id}", "history-stream", counts))
+        accepted = result_matches(rows.where(F.col("reject_reason").isNull()))
+        changes = store_matches(wh, latest_rows(accepted, MATCH_KEY, ["updated_at", "origin"]))
+        log_counts(wh, "history-stream", rows, changes, [])
         rows.unpersist()
 
     q = (landed_stream(spark, root, "match_feed", files_per_batch).writeStream

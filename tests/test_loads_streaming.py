@@ -6,6 +6,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from matchlake.plans import loads
+from matchlake.sources.feeds import read_match_history
+from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming import jobs
 
 
@@ -134,3 +136,45 @@ def test_schedule_update_flag(spark, sf01, tmp_path):
                 "league_key", "season", "match_date", "home_club_id", "away_club_id").collect()
             assert not ({tuple(r) for r in changed} & stored_before)
         assert after.count() == after.select("league_key", "match_date", "home_club_id", "away_club_id").distinct().count()
+
+
+def test_results_files_become_matches_stats_and_odds(spark, tmp_path):
+    # Made-up leagues, clubs and results files; the headers differ in case, order and bookmakers.
+    root = str(tmp_path / "tables")
+    spark.createDataFrame([("ENG-1", "One", "England", "ENG", 1, {"history": "E0"}, 8, 5, True)], (
+        "league_key string, name string, country string, country_code string, level int, provider_ids map<string,string>, "
+        "season_start int, season_end int, is_active boolean")).write.parquet(f"{root}/league_registry.parquet")
+    spark.createDataFrame([(i, n, n, [n], "England", 1900, "Ground", {"history": n}) for i, n in enumerate(["Alpha", "Beta"], 1)], (
+        "club_id long, name string, short_name string, alternative_names array<string>, country string, founded int, venue string, "
+        "source_ids map<string,string>")).write.parquet(f"{root}/club_directory.parquet")
+    a, b = tmp_path / "a.csv", tmp_path / "b.csv"
+    a.write_text("Div,Date,HomeTeam,AwayTeam,FTHG,FTAG,HS,B365H,B365D,B365A\nE0,01/08/2023,Alpha,Beta,2,1,9,2.0,3.4,3.8\n,,,,,,,,,\n")
+    b.write_text("DIV,DATE,AWAYTEAM,HOMETEAM,FTHG,FTAG,WHCH,WHCD,WHCA\nE0,02/02/24,Alpha,Beta,0,x,2.1,3.3,3.5\nE9,02/02/24,Alpha,Beta,0,0,,,\n")
+    wh = str(tmp_path / "wh")
+    for _ in range(2):
+        got = loads.load_match_history(spark, root, wh, files=[str(a), str(b)])
+    assert sorted((r.season, r.home_club_id, r.home_score, r.away_score) for r in got.collect()) == [("2023-2024", 1, 2, 1), ("2023-2024", 2, 0, None)]
+    stored = Warehouse(spark, wh)
+    assert sorted((r.bookmaker, r.is_closing, r.home_odd) for r in stored.read("fact_odds").collect()) == [("B365", False, 2.0), ("WH", True, 2.1)]
+    assert stored.read("fact_team_match_stats").where("shots = 9").count() == 1
+    audit = stored.read("ingestion_logs")
+    assert sorted((r.league or "", r.status, r.rows_inserted) for r in audit.collect()) == [
+        ("", "failed", 0), ("", "failed", 0), ("ENG-1", "success", 0), ("ENG-1", "success", 2)]
+    season = read_match_history(spark, [str(a), str(b)], season="2022-2023", season_months=(9, 8))
+    assert [r.date for r in season.collect()] == ["01/08/2023"]
+
+
+def test_both_feeds_share_one_match_table(spark, sf01, tmp_path):
+    """Results replace fixtures and are kept; a rerun changes nothing."""
+    wh = str(tmp_path / "wh")
+    fixtures = loads.load_schedules(spark, sf01, wh).count()
+    loads.load_match_history(spark, sf01, wh)
+    table = Warehouse(spark, wh)
+    before = _rows(table.read("fact_match"))
+    alone = loads.load_match_history(spark, sf01, str(tmp_path / "alone"))
+    assert table.read("fact_match").where("from_results").count() == alone.count()
+    assert len(before) == table.read("fact_match").select("league_key", "match_date", "home_club_id", "away_club_id").distinct().count() >= fixtures
+    loads.load_schedules(spark, sf01, wh)
+    assert _rows(table.read("fact_match")) == before
+    audit = table.read("ingestion_logs").where("source != 'history'").groupBy("run_id").agg(F.sum("rows_inserted").alias("n"))
+    assert sorted(r.n for r in audit.collect()) == [0, fixtures]
