@@ -1,5 +1,5 @@
 """Matches of the results feed resolved to leagues and clubs, and what is computed from them:
-league tables, team match statistics, recent form and results-based Elo ratings."""
+league tables, team match statistics and recent form."""
 
 from __future__ import annotations
 
