@@ -3,8 +3,8 @@
 Shortest-pack-first over the length histogram: every document becomes full pieces of ``capacity``
 ids and one remainder, the lengths of all pieces are counted in Spark, and the packing is worked
 out on that histogram alone. Its size depends on ``capacity``, not on the data. Lengths are placed
-longest first, each into the packs that hold least so far; packs filled alike share one pattern with
-a count. Pieces then find their place in a pattern by their rank among pieces of equal length.
+longest first, each into the packs that hold least so far; if none has room, new packs take as many
+pieces of that length as fit. Packs filled alike share one pattern with a count. Pieces then find their place in a pattern by their rank among pieces of equal length.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def document_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048,
 def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """Patterns (count, lengths) that place every length of the histogram exactly once.
 
-    Longest lengths go first, each into the shortest packs that still have room for it.
+    Longest lengths go first, each into the shortest packs that still have room for it. Pieces that
+    find no room share new packs, so a very common length does not leave each of its packs half empty.
     """
     packs: dict[int, list[tuple[int, tuple]]] = {}  # by space left: count and lengths so far, last first
     for length in sorted(histogram, reverse=True):
@@ -64,7 +65,13 @@ def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int
         while left:
             spaces = [s for s in packs if s >= length]
             if not spaces:
-                packs.setdefault(capacity - length, []).append((left, (length, ())))
+                full, rest = divmod(left, capacity // length)
+                for count, pieces in ((full, capacity // length), (1, rest)):
+                    if count and pieces:
+                        chain: tuple = ()
+                        for _ in range(pieces):
+                            chain = (length, chain)
+                        packs.setdefault(capacity - pieces * length, []).append((count, chain))
                 break
             left = _place(packs, max(spaces), length, left)
     out = []
