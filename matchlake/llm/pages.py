@@ -20,8 +20,8 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 #: Their content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 #: Elements that never belong to an article's text.
-LEFT_OUT = RAW | {"head", "nav", "header", "footer", "aside", "form", "menu", "button", "select", "svg", "dialog", "object"}
-#: Words in a class, id or role that mark such an element.
+LEFT_OUT = RAW | {"head", "nav", "header", "footer", "aside", "menu", "button", "select", "svg", "dialog", "object"}
+#: Words in a class, id or role that mark such an element, unless it turns out to hold the page's text.
 MARKS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent cookie cookies contentinfo disclaimer disqus footer form header menu modal nav navbar navigation newsletter notice notices
 notification popup promo promoted related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
@@ -41,10 +41,14 @@ class Page:
     def __init__(self, html: str):
         self.paths, self.parents, self.main = [""], [0], [False]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
+        self._marked: dict[int, bool] = {}  # container: whether its class, id and role say nothing else
+        self._articles: set[int] = set()  # not those inside another article
+        self._apart: set[int] = set()
         self._stack = [("", 0, False)]  # tag, container, left out
         self._text: list[str] = []
         self._links, self._in_link = 0, False
         self._read(html)
+        self._judge_marked()
 
     def _read(self, html: str) -> None:
         at = search = 0
@@ -93,16 +97,22 @@ class Page:
                 break
         _, parent, out = self._stack[-1]
         marks = {k.lower(): (a or b or c).lower() for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        words = re.split(r"[^a-z]+", " ".join(marks.values())) if marks else ()
-        out = out or name in LEFT_OUT or (name not in ("html", "body", "article", "main") and not MARKS.isdisjoint(words)) \
-            or (name == "article" and not {"comment", "comments", "reply"}.isdisjoint(words))
-        if name == "p" or re.fullmatch("h[1-6]|li|blockquote|pre|td|th|tr|tbody|dt|dd", name):
+        words = set(re.findall("[a-z]+", " ".join(marks.values()))) if marks else set()
+        out = out or name in LEFT_OUT
+        main = name in ("article", "main") or marks.get("role") == "main"
+        comment = name == "article" and not words.isdisjoint(("comment", "comments", "reply"))
+        marked = comment or name == "form" or not (main or name in ("html", "body") or MARKS.isdisjoint(words))
+        if not marked and (name == "p" or re.fullmatch("h[1-6]|li|blockquote|pre|td|th|tr|tbody|dt|dd", name)):
             self._stack.append((name, parent, out))
             return
         kind = ".".join([name, *sorted(set(re.sub(r"\d+", "#", marks.get("class", "")).split()))])
         self.paths.append(f"{self.paths[parent]}>{kind}")
         self.parents.append(parent)
-        self.main.append(name in ("article", "main") or marks.get("role") == "main")
+        self.main.append(main)
+        if marked:
+            self._marked[len(self.paths) - 1] = name != "form" and words <= MARKS
+        elif main and not out and all(tag != "article" for tag, _, _ in self._stack):
+            self._articles.add(len(self.paths) - 1)
         self._stack.append((name, len(self.paths) - 1, out))
 
     def _close(self, name: str) -> None:
@@ -112,6 +122,37 @@ class Page:
                 del self._stack[depth:]
                 return
 
+    def _judge_marked(self) -> None:
+        """Leave out marked elements, but none that holds an article or main element.
+
+        A mark may also speak of the layout (``has-sidebar``). So an element that is called other
+        things too, and holds most of the text, is read like any other. Marked elements that are
+        kept for their article alone stand apart: their text does not count for what is around them.
+        """
+        if not self._marked:
+            return
+        sizes, articles = [0] * len(self.paths), set()
+        for container, text, _ in self.blocks:
+            sizes[container] += len(text)
+        total, gone = sum(sizes), set()
+        for c in range(len(self.paths) - 1, 0, -1):
+            if c in self._articles and sizes[c]:
+                articles.add(c)
+            if c in self._marked and (self._marked[c] or 2 * sizes[c] <= total):
+                if c not in articles:
+                    gone.add(c)
+                    total -= sizes[c]
+                    continue
+                if 2 * sizes[c] <= total:
+                    self._apart.add(c)
+            sizes[self.parents[c]] += sizes[c]
+            if c in articles:
+                articles.add(self.parents[c])
+        for c in range(1, len(self.paths)):
+            if self.parents[c] in gone:
+                gone.add(c)
+        self.blocks = [block for block in self.blocks if block[0] not in gone]
+
     def best(self) -> tuple[str, int]:
         """Path and score of the container with most text: its own counts fully, that one level below by half."""
         scores: dict[int, float] = defaultdict(float)
@@ -119,7 +160,7 @@ class Page:
             gain = max(0, len(text) - 2 * links)
             scores[container] += gain
             if container:
-                scores[self.parents[container]] += gain / 2
+                scores[self.parents[container]] += 0 if container in self._apart else gain / 2
         if not scores:
             return "", 0
         top = max(scores, key=lambda c: (scores[c] * (1 + self.main[c]), -c))
@@ -129,7 +170,7 @@ class Page:
         """Blocks inside the containers on ``path``, in page order."""
         inside = [False] * len(self.paths)
         for c, own in enumerate(self.paths):
-            inside[c] = own == path or (c > 0 and inside[self.parents[c]])
+            inside[c] = own == path or (c > 0 and c not in self._apart and inside[self.parents[c]])
         return " ".join(text for container, text, _ in self.blocks if inside[container])
 
 
