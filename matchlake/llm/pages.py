@@ -154,17 +154,24 @@ class Page:
         self.blocks = [block for block in self.blocks if block[0] not in gone]
 
     def best(self) -> tuple[str, int]:
-        """Path and score of the container with most text: its own counts fully, that one level below by half."""
-        scores: dict[int, float] = defaultdict(float)
+        """Path and score of the containers with most text at any depth, the innermost if equal.
+
+        Text in links counts against a container, so one grows by its neighbours only if they read
+        like text. Articles count double, and elements that stand apart by half.
+        """
+        gains = [0] * len(self.paths)
         for container, text, links in self.blocks:
-            gain = max(0, len(text) - 2 * links)
-            scores[container] += gain
-            if container:
-                scores[self.parents[container]] += 0 if container in self._apart else gain / 2
-        if not scores:
-            return "", 0
-        top = max(scores, key=lambda c: (scores[c] * (1 + self.main[c]), -c))
-        return self.paths[top], int(scores[top])
+            gains[container] += len(text) - 2 * links
+        for c in range(len(self.paths) - 1, 0, -1):
+            if c not in self._apart:
+                gains[self.parents[c]] += gains[c]
+        scores: dict[str, float] = defaultdict(float)
+        weights = [1.0] * len(self.paths)
+        for c, path in enumerate(self.paths):
+            weights[c] = weights[self.parents[c]] * (0.5 if c in self._apart else 1)
+            scores[path] += gains[c] * weights[c] * (1 + self.main[c])
+        top = max(reversed(scores), key=scores.__getitem__)
+        return (top, int(scores[top])) if scores[top] > 0 else ("", 0)
 
     def text(self, path: str) -> str:
         """Blocks inside the containers on ``path``, in page order."""
@@ -173,6 +180,13 @@ class Page:
             inside[c] = own == path or (c > 0 and c not in self._apart and inside[self.parents[c]])
         return " ".join(text for container, text, _ in self.blocks if inside[container])
 
+    def main_text(self, path: str | None) -> str:
+        """Text on the host's ``path``, or on the page's own best one if that is wider or the other has none."""
+        own, score = self.best()
+        if path and not (score and path.startswith(f"{own}>")) and (text := self.text(path)):
+            return text
+        return self.text(own)
+
 
 def host(url: str = "url"):
     """Lower-case host of an absolute address, else null."""
@@ -196,13 +210,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     A page without a host, or without its host's winning path, gives the text of its own best
-    container. A null or empty page, and one with nothing but left-out elements, has an empty text.
+    container, as does one whose text reaches beyond that path. A null or empty page, and one with nothing but left-out elements, has an empty text.
     """
     def rows(ids: list, urls: list, paths: list, pages: list[str]) -> dict:
-        texts = []
-        for path, html in zip(paths, pages):
-            page = Page(html)
-            texts.append(path and page.text(path) or page.text(page.best()[0]))
+        texts = [Page(html).main_text(path) for path, html in zip(paths, pages)]
         return {"page_id": ids, "url": urls, "text": texts, "n_chars": list(map(len, texts))}
 
     known = pages.select("page_id", "url", "html", host().alias("host")).join(host_paths(pages), "host", "left")
