@@ -11,7 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from matchlake.llm.texts import WordTable, map_texts
 
@@ -97,8 +97,8 @@ class LanguageModel:
 def train(documents: DataFrame, trusted: Column, rows_per_language: int = 1500, groups: int = 60_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of rows that ``trusted`` admits and whose ``lang`` is not null.
 
-    About ``rows_per_language`` rows are drawn from each language by hash, and the ``groups`` most
-    frequent letter groups are kept; both bound what reaches the driver.
+    About ``rows_per_language`` rows are drawn from each language by hash, and each language keeps its
+    ``groups`` most frequent letter groups, so a rare one is learned too; both bound what reaches the driver.
     """
     known = documents.where(trusted & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -117,9 +117,11 @@ def train(documents: DataFrame, trusted: Column, rows_per_language: int = 1500,
         return {"lang": [k[0] for k in counts], "letters": [k[1] for k in counts],
                 "script": [k[2] for k in counts], "n": list(counts.values())}
 
+    frequent = Window.partitionBy("lang", F.col("letters") == "").orderBy(F.desc("n"), "letters", "script")
     counted = (map_texts(sample, ["lang", "text"], "lang string, letters string, script string, n long", rows)
                .groupBy("lang", "letters", "script").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "lang", "letters", "script").limit(groups).collect())
+               .withColumn("place", F.row_number().over(frequent)).where((F.col("place") <= groups) | (F.col("letters") == ""))
+               .orderBy(F.desc("n"), "lang", "letters", "script").collect())
     return LanguageModel([(r["lang"], r["letters"], r["n"]) for r in counted if r["letters"]],
                          [(r["lang"], r["script"], r["n"]) for r in counted if r["script"]])
 
