@@ -61,7 +61,7 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts, and the verdict of the quality rules, for every document."""
     documents = table(spark, root, "documents")
-    ratios = text_rules.log_ratios(documents, text_rules.trusted_sample(table(spark, root, "labels")))
+    ratios = text_rules.log_ratios(documents, text_rules.trusted_documents(table(spark, root, "labels")))
     return text_rules.apply_rules(documents, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "mean_ratio")
 
