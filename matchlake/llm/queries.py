@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchlake.llm import (
-    byte_bpe, grammar_files, languages, packing, pages, quality_model, similar_texts, syncmers, text_rules, token_counts,
+    alignment, byte_bpe, grammar_files, languages, manifest, ngram_model, packing, pages, quality_model, similar_texts, syncmers,
+    text_rules, token_counts,
 )
 from matchlake.session import scratch_path
 
@@ -84,3 +85,29 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word n-grams."""
     return similar_texts.similar_groups(table(spark, root, "documents"), words=3, percent=90)
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf, roots and proof of every document, and whether the proof still holds for a copy of the documents.
+
+    In every third document of the copy the text's capital letters A-Z are lower-cased.
+    """
+    documents = table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(fold(3) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents.select("doc_id", "lang", manifest.row_digest([*fields, F.col("text")]).alias("digest"),
+                              manifest.row_digest([*fields, changed]).alias("copy_digest"))
+    folded = manifest.manifest(leaves, "lang", ["doc_id"]).withColumn("folded_root", manifest.fold("copy_digest", "proof"))
+    return folded.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.proof_digest("proof").alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_correspondences(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    return alignment.correspondences(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document; the documents of fold 1 are held out of training."""
+    return ngram_model.score_texts(table(spark, root, "documents"), fold(5) == 1)
