@@ -60,7 +60,7 @@ class Aligner(dict):
 
         super().__init__()
         self.keep = keep
-        self.a = LibraryEncoder(a_path, keep=0)  # chunks are kept here, with their alignment
+        self.a = LibraryEncoder(a_path)
         visible = {chr(v): b for b, v in VISIBLE.items()} | {chr(b): b for b in range(256) if b not in VISIBLE}
         vocabulary = self.a.tokenizer.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -81,30 +81,33 @@ class Aligner(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.new: list[str] = []
         self.groups: list[str] = []
         self.links: list[bytes] = []
         self.counts = np.zeros((0, 4), np.int64)
 
-    def __missing__(self, chunk: str) -> int:
-        number = self[chunk] = len(self)
-        self.new.append(chunk)
-        return number
-
-    def learn(self) -> None:
-        """Align the chunks seen for the first time, all at once."""
-        new, self.new = self.new, []
-        if not new:
-            return
-        wanted = [c.encode() for c in new]
-        a_ids = [np.frombuffer(self.a.encode(c), "<u4") for c in new]
+    def _restored(self, table: list[bytes], ids: np.ndarray, counts: np.ndarray, chunks: list[str]) -> np.ndarray:
+        """Whether the tokens of each chunk hold exactly its bytes."""
+        tokens = [table[i] for i in ids.tolist()]
+        if b"".join(tokens) == "".join(chunks).encode():
+            return np.ones(len(chunks), bool)
+        ends = np.cumsum(counts).tolist()
+        return np.array([b"".join(tokens[lo:hi]) == c.encode() for lo, hi, c in zip([0, *ends], ends, chunks)])
+
+    def _pieces_of(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all chunks by the piece model, how many each has, and whether they restore it."""
         # A line feed in front takes the space that the piece model adds to every text.
-        b_ids = [ids[2:] for ids in self.b.encode(["\n" + c for c in new], num_threads=1)]
-        good = np.array([b"".join([self.a_bytes[i] for i in a]) == w == b"".join([self.b_bytes[i] for i in b])
-                         for a, b, w in zip(a_ids, b_ids, wanted)])
-        n_a, n_b = (np.array([len(i) if ok else 0 for i, ok in zip(ids, good)]) for ids in (a_ids, b_ids))
-        a = np.concatenate([np.zeros(0, np.int64), *[i for i, ok in zip(a_ids, good) if ok]]).astype(np.int64)
-        b = np.concatenate([np.zeros(0, np.int64), *[i for i, ok in zip(b_ids, good) if ok]]).astype(np.int64)
+        ids = self.b.encode(["\n" + c for c in chunks], num_threads=1)
+        counts = np.array([len(i) - 2 for i in ids])
+        flat = np.array([i for of_chunk in ids for i in of_chunk[2:]], np.int64)
+        return flat, counts, self._restored(self.b_bytes, flat, counts, chunks)
+
+    def learn(self, new: list[str]) -> None:
+        """Align chunks seen for the first time, all at once."""
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        a, n_a = self.a.ids_of(new)
+        b, n_b, good = self._pieces_of(new)
+        good &= self._restored(self.a_bytes, a, n_a, new)
+        a, b, n_a, n_b = a[np.repeat(good, n_a)].astype(np.int64), b[np.repeat(good, n_b)], n_a * good, n_b * good
         a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         group, left, right = overlaps(a_ends, b_ends)
         together = a_ends[left] == b_ends[right]
@@ -131,10 +134,12 @@ class Aligner(dict):
         """Alignment of each text with a space in front of it."""
         if len(self) > self.keep:
             self.forget()
-        chunks = [list(map(self.__getitem__, self.chunk.findall(" " + t))) if t else [] for t in texts]
-        self.learn()
+        chunks = [self.chunk.findall(" " + t) if t else [] for t in texts]
+        if new := list(set().union(*chunks) - self.keys()):
+            self.learn(new)
         out = {name: [] for name in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links")}
-        for doc_id, numbers in zip(doc_ids, chunks):
+        for doc_id, of_text in zip(doc_ids, chunks):
+            numbers = [self[c] for c in of_text]
             n_a, n_b, n_groups, bad = self.counts[numbers].sum(axis=0).tolist()
             if bad or not numbers:
                 values = (doc_id, 0, 0, 0, "", b"")

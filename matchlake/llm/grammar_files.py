@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from matchlake.llm.library_ids import encoder
 from matchlake.llm.texts import arrow_slices, ragged_gather
 
-#: Slots of the table that counts pairs. Pairs that share a slot are counted one at a time.
+#: Slots of the table that tells which pairs may be frequent.
 SLOTS = 1 << 18
 BLOCK = pa.schema([
     ("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -36,37 +36,38 @@ def compress(ids: np.ndarray, lengths: np.ndarray, min_share: float = 2e-5, rule
     """Re-Pair over documents of the given ``lengths`` that lie one after another in ``ids``.
 
     Every round replaces up to ``rules_per_round`` of the most frequent pairs at once, from left to
-    right where they overlap. It ends when the best pair makes up less than ``min_share`` of the
-    block, or the replaced pairs less than 3 %. Returns the first rule's symbol, the rules as pairs,
-    the symbols, and their number per document.
+    right where they overlap. It ends when no pair makes up ``min_share`` of the block. Returns the
+    first rule's symbol, the rules as pairs, the symbols, and their number per document.
     """
     symbols, lengths = ids.astype(np.uint32), lengths.astype(np.int64)
     first_rule = next_symbol = int(symbols.max(initial=0)) + 1
+    fewest = max(4, min_share * len(ids))
     rules = []
     while len(symbols) > 1:
         left, right = symbols[:-1], symbols[1:]
-        slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(14)
-        owner = np.zeros((SLOTS, 2), np.uint32)
-        owner[slot, 0], owner[slot, 1] = left, right
-        same = (owner[slot, 0] == left) & (owner[slot, 1] == right)
+        inside = np.ones(len(left), bool)
         ends = np.cumsum(lengths)[:-1]
-        same[ends[(ends > 0) & (ends < len(symbols))] - 1] = False  # no pair spans two documents
-        counts = np.bincount(slot[same], minlength=SLOTS)
-        top = np.argpartition(counts, -rules_per_round)[-rules_per_round:]
-        top = top[counts[top] >= max(4, min_share * len(ids))]
-        if not len(top) or counts[top].sum() < 0.03 * len(symbols):
+        inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False  # no pair spans two documents
+        # Pairs in a slot that is rarely hit are rare; the others are counted exactly.
+        slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(14)
+        at = np.flatnonzero(inside & (np.bincount(slot[inside], minlength=SLOTS) >= fewest)[slot])
+        pairs, place, counts = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
+        top = np.argsort(-counts, kind="stable")[:rules_per_round]
+        top = top[counts[top] >= fewest]
+        if not len(top):
             break
-        top = top[np.argsort(-counts[top], kind="stable")]
-        code = np.zeros(SLOTS, np.uint32)
+        code = np.zeros(len(pairs), np.uint32)
         code[top] = np.arange(next_symbol, next_symbol + len(top), dtype=np.uint32)
-        rules.append(owner[top])
+        rules.append(np.stack([pairs[top] >> np.uint64(32), pairs[top] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         next_symbol += len(top)
 
-        at = np.flatnonzero(same & (code[slot] > 0))
+        codes = code[place]
+        at, codes = at[codes > 0], codes[codes > 0]
         order = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, order, 0))
-        at = at[(order - run) % 2 == 0]
-        symbols[at] = code[slot[at]]
+        first = (order - run) % 2 == 0
+        at = at[first]
+        symbols[at] = codes[first]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         bounds = np.concatenate([[0], np.cumsum(lengths)])
@@ -105,8 +106,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in arrow_slices(batch):
-                encode = encoder(tokenizer).encode
-                texts = [encode(t or "") + end for t in piece.column(1).to_pylist()]
+                texts = [ids + end for ids in encoder(tokenizer).encode([t or "" for t in piece.column(1).to_pylist()])]
                 tokens = np.array([len(t) // 4 for t in texts])
                 first, rules, symbols, lengths = compress(np.frombuffer(b"".join(texts), np.uint32), tokens)
                 kind = np.uint16 if first + len(rules) <= 1 << 16 else np.uint32

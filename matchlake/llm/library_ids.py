@@ -2,19 +2,24 @@
 
 Byte-level BPE never merges across the boundary between a visible character and the white space
 after it, so a text splits there into chunks (white space and the word behind it) whose ids do not
-depend on their neighbours. Words repeat, so a task encodes each distinct chunk once and joins the
-stored ids; the result equals the library's encoding of the whole text.
+depend on their neighbours. Words repeat, so a task encodes each distinct chunk once, many of them in
+one call, and joins the stored ids; the result equals the library's encoding of the whole text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+
+import numpy as np
+
+from matchlake.llm.texts import ragged_gather
 
 #: Unicode white space, as the library's split pattern sees it.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: The common chunk: Latin letters, then punctuation. Any other chunk is split by the library.
-WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: A chunk that can stand behind any other chunk of this kind in one text and still get the same ids.
+JOINABLE = re.compile(f"[{SPACE}].*[^{SPACE}]", re.DOTALL)
 #: Byte-level BPE writes each byte as a visible character: printable Latin-1 as itself, the rest from U+0100.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 VISIBLE = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
@@ -32,7 +37,8 @@ def encoder(path: str) -> "LibraryEncoder":
 class LibraryEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
-    The mapping holds the ids of up to ``keep`` distinct chunks and starts afresh when full.
+    The mapping holds the ids of up to about ``keep`` distinct chunks. When it is full, only those of the
+    texts at hand stay, among them the frequent ones.
     """
 
     def __init__(self, path: str, keep: int = 700_000):
@@ -41,18 +47,38 @@ class LibraryEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.tokenize = self.tokenizer.model.tokenize
+        vocabulary = self.tokenizer.get_vocab()
+        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token: one per character
+        self.size[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.keep = keep
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text."""
+        chunks = [CHUNK.findall(text) for text in texts]
+        wanted = set().union(*chunks)
         if len(self) > self.keep:
+            stay = {c: self[c] for c in wanted & self.keys()}
             self.clear()
-        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
-
-    def __missing__(self, chunk: str) -> bytes:
-        if word := WORD.fullmatch(chunk):
-            pieces = [p.encode().decode("latin-1").translate(VISIBLE) for p in word.groups() if p]
-        else:
-            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
-        ids = self[chunk] = b"".join([t.id.to_bytes(4, "little") for p in pieces for t in self.tokenize(p)])
-        return ids
+            self.update(stay)
+        if new := list(wanted - self.keys()):
+            flat, counts = self.ids_of(new)
+            ends = 4 * np.cumsum(counts)
+            ids = flat.tobytes()
+            self.update(zip(new, [ids[lo:hi] for lo, hi in zip((ends - 4 * counts).tolist(), ends.tolist())]))
+        return [b"".join(map(self.__getitem__, of_text)) for of_text in chunks]
+
+    def ids_of(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks, one after another, and how many each has."""
+        joinable = np.array([JOINABLE.fullmatch(c) is not None for c in chunks], bool)
+        together = [c for c, j in zip(chunks, joinable) if j]
+        apart = [c for c, j in zip(chunks, joinable) if not j]
+        first, *others = (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(
+            ["".join(together), *apart], add_special_tokens=False))
+        ends = np.cumsum([len(c.encode()) for c in together], dtype=np.int64)
+        cuts = np.searchsorted(np.cumsum(self.size[first]), ends) + 1
+        counts = np.empty(len(chunks), np.int64)
+        counts[joinable], counts[~joinable] = np.diff(cuts, prepend=0), [len(ids) for ids in others]
+        order = np.concatenate([np.flatnonzero(joinable), np.flatnonzero(~joinable)])
+        starts = np.empty(len(chunks), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return ragged_gather(np.concatenate([first, *others]), starts, counts), counts

@@ -34,7 +34,7 @@ def document_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048,
 
     def rows(doc_ids: list, texts: list[str]) -> dict:
         out = defaultdict(list)
-        for doc_id, ids in zip(doc_ids, map(encoder(tokenizer).encode, texts)):
+        for doc_id, ids in zip(doc_ids, encoder(tokenizer).encode(texts)):
             ids += end
             for at in range(0, len(ids), 4 * capacity):
                 piece = ids[at:at + 4 * capacity]
