@@ -32,7 +32,7 @@ BLOCK_DDL = ("part int, start long, n_tokens long, doc_ids array<long>, doc_symb
              "first_rule int, rules binary, rule_tokens binary, symbol_bytes int, symbols binary")
 
 
-def compress(ids: np.ndarray, lengths: np.ndarray, min_share: float = 2e-5, rules_per_round: int = 3000):
+def compress(ids: np.ndarray, lengths: np.ndarray, min_share: float = 2e-5, rules_per_round: int = 8000):
     """Re-Pair over documents of the given ``lengths`` that lie one after another in ``ids``.
 
     Every round replaces up to ``rules_per_round`` of the most frequent pairs at once, from left to

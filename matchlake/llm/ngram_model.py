@@ -71,6 +71,16 @@ class Followers:
         return out
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**24 as three planes of bytes; the upper ones compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T).tobytes()
+
+
+def _unpacked(planes: bytes) -> np.ndarray:
+    low, middle, high = np.frombuffer(planes, np.uint8).reshape(3, -1).astype(np.int64)
+    return low + (middle << 8) + (high << 16)
+
+
 def _words_of(text: bytes) -> list[bytes]:
     return text.lower().split()  # both know ASCII only: A-Z, and the white space \x20 and \x09 to \x0D
 
@@ -93,7 +103,7 @@ def text_slices(documents: DataFrame, held_out: Column, slice_bytes: int) -> Dat
                 counts = np.bincount(tokens[~np.repeat(np.array(held, bool), sizes)], minlength=len(order))
                 yield pa.RecordBatch.from_pylist([{
                     "slice": number, "doc_ids": doc_ids, "held_out": held, "sizes": sizes.tolist(), "words": hashes[order].tobytes(),
-                    "word_counts": counts.astype("<u4").tobytes(), "tokens": tokens.astype("<u4").tobytes()}], schema)
+                    "word_counts": counts.astype("<u4").tobytes(), "tokens": _packed(tokens)}], schema)
                 number += 1
 
     schema = pa.schema([
@@ -132,7 +142,7 @@ def count_words(slices: DataFrame, shards: int) -> DataFrame:
         totals = np.bincount(place, _joined(counts, "<u4"), len(distinct)).astype("<u8")
         cuts = np.cumsum([0, *(len(w) // 8 for w in words)])
         shard = group.column("shard")[0].as_py()
-        ids = (np.arange(len(distinct)) * shards + shard).astype("<u8")
+        ids = (np.arange(len(distinct)) * shards + shard).astype("<u4")
         return pa.Table.from_pydict({
             "slice": group.column("slice"), "shard": group.column("shard"),
             "ids": [ids[place[lo:hi]].tobytes() for lo, hi in zip(cuts, cuts[1:])],
@@ -155,9 +165,9 @@ class Pairs:
 
     def __init__(self, row: dict, shards: int, part: int):
         answers = sorted(row["answers"], key=lambda a: a["shard"])
-        self.ids = _joined([a["ids"] for a in answers], "<u8").astype(np.int64)
+        self.ids = _joined([a["ids"] for a in answers], "<u4").astype(np.int64)
         self.totals = _joined([a["totals"] for a in answers], "<u8").astype(np.int64)
-        self.tokens = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
+        self.tokens = _unpacked(row["tokens"])
         self.sizes = np.array(row["sizes"], np.int64)
         before = np.concatenate([[0], self.tokens[:-1]])  # a text's first word stands behind the end of the text before
         n = len(self.ids)
@@ -166,7 +176,7 @@ class Pairs:
         before, word = self.ids[self.before], self.ids[self.word]
         # Up to ``part`` occurrences of a word stay together; a more frequent one has its followers spread.
         spread = 1 + self.totals[self.before] // part
-        shard = (before * 0x9E3779B1 + word % spread * 0x85EBCA6B & 0x7FFFFFFF) % shards
+        shard = ((before * 0x9E3779B1 + (word % spread) * 0x85EBCA6B) & 0x7FFFFFFF) % shards
         self.order = np.lexsort((word, before, shard))
         self.cuts = _cuts(shard[self.order], shards)
 
@@ -214,13 +224,14 @@ def count_pairs(slices: DataFrame, shards: int, part: int, prior: float) -> Data
 
 
 def score_texts(documents: DataFrame, held_out: Column, prior: float = 500.0, slice_bytes: int = 8_000_000,
-                shard_tokens: int = 4_000_000) -> DataFrame:
+                shard_tokens: int = 2_000_000) -> DataFrame:
     """Log10 probability of every whole text under a model of all texts that are not held out.
 
     Reads ``doc_id`` and ``text``; a null text counts as empty and has its end token alone. ``held_out``
     is a condition on the documents; null counts as false. Every row is scored, repeated ones too. Words end
     at ASCII white space; A-Z are lower-cased. ``slice_bytes`` and ``shard_tokens`` bound what a task holds;
-    raise both with the corpus, so that slices and shards stay few. Without training texts all
+    raise both with the corpus, so that slices and shards stay few. A slice may have 2**24 distinct words (so
+    up to 32 MB), the corpus 2**32. Without training texts all
     words are equally unknown.
     """
     spark = documents.sparkSession

@@ -3,8 +3,8 @@
 The n-grams of a text are hashed into a sketch of parities: each flips one bit. Texts of about the
 same size share a band, whose sketches have one word more than a linked pair can have different
 n-grams, so the pair agrees in at least one word (pigeonhole). Texts that share a word at the same
-place meet there: each is compared with one of them, the pivot, on its full set of n-grams. What
-sets it apart from the pivot then decides its links to the others that met the same pivot. No link
+place meet there, and those whose sketches allow a link are compared on their full sets of n-grams:
+each with one of them, the pivot, and those that do not link with it also with the others. No link
 is lost, and the pairs inside a group of copies are never listed.
 """
 
@@ -128,13 +128,39 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return _mixed(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
 
 
+def parity_sketches(sets: list[np.ndarray], words: int) -> np.ndarray:
+    """One row of ``words`` 64-bit words per set, in which each n-gram flips one bit.
+
+    Two sets differ in at least as many n-grams as their sketches differ in bits.
+    """
+    parities = np.zeros(len(sets) * words, np.uint64)
+    every = np.concatenate([np.zeros(0, np.uint64), *sets])
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * words
+    np.bitwise_xor.at(parities, owner + (every & np.uint64(words - 1)).astype(np.int64), np.uint64(1) << (every >> np.uint64(58)))
+    return parities.reshape(-1, words)
+
+
 def sets_of(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``set_id`` and ``n_shingles`` of every whole ``text``."""
+    """``doc_id``, ``set_id``, ``n_shingles`` and parity ``sketch`` of every whole ``text``."""
     def rows(doc_ids: list, texts: list[str]) -> dict:
         sets = shingles(texts, words)
-        return {"doc_id": doc_ids, "set_id": set_ids(sets), "n_shingles": list(map(len, sets))}
+        return {"doc_id": doc_ids, "set_id": set_ids(sets), "n_shingles": list(map(len, sets)),
+                "sketch": [sketch.tobytes() for sketch in parity_sketches(sets, SKETCH_WORDS // 2)]}
+
+    return map_texts(documents, ["doc_id", "text"], "doc_id long, set_id long, n_shingles long, sketch binary", rows)
+
 
-    return map_texts(documents, ["doc_id", "text"], "doc_id long, set_id long, n_shingles long", rows)
+def with_possible_partner(group: pa.Table, percent: int) -> pa.Table:
+    """The rows of ``group`` (sizes ``n``, parity ``sketch``) that can link with another of its rows."""
+    bands, sizes = Bands(percent), group.column("n").to_numpy()
+    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+    found = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        apart = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = apart <= bands.differing(sizes[i + 1:] + sizes[i])
+        found[i + 1:] |= near
+        found[i] |= near.any()
+    return group.filter(pa.array(found)).drop_columns(["n", "sketch"])
 
 
 def meetings(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -176,12 +202,7 @@ def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     apart = [i for i in range(1, len(sets)) if not linked(0, i)]
     if len(sets) < 3 or not apart:
         return pairs
-    parities = np.zeros(len(sets) * SKETCH_WORDS, np.uint64)
-    every = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes) * SKETCH_WORDS
-    np.bitwise_xor.at(parities, owner + (every & np.uint64(SKETCH_WORDS - 1)).astype(np.int64),
-                      np.uint64(1) << (every >> np.uint64(58)))
-    parities = parities.reshape(-1, SKETCH_WORDS)
+    parities = parity_sketches(sets, SKETCH_WORDS)
     for i in apart:
         least = np.bitwise_count(parities ^ parities[i]).sum(axis=1, dtype=np.int64)
         near = np.flatnonzero((least <= bands.differing(sizes + sizes[i])) & (group != group[i]))
@@ -222,20 +243,24 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     members, or null.
     """
     sets = cut_lineage(sets_of(documents, words))
-    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
+    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"),
+                                                                F.any_value("sketch").alias("sketch"))
 
     place = Window.partitionBy("at")
     stars = (meetings(documents, words, percent)
              .select("set_id", F.min("set_id").over(place).alias("pivot"), F.max("set_id").over(place).alias("last"))
-             .where("pivot < last").select("pivot", "set_id").distinct())
-    members = cut_lineage(stars.unionByName(stars.select("pivot", F.col("pivot").alias("set_id"))).distinct().join(classes, "set_id"))
+             .where("pivot < last").select("pivot", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct())
+    members = cut_lineage(stars.join(classes, "set_id"))
     # Large groups are split into blocks, and every pair of blocks is compared in a task of its own.
     blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     dealt = members.join(blocks, "pivot").select(
-        "pivot", "set_id", "first_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "blocks"
+        "pivot", "set_id", "first_id", "n", "sketch", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "blocks"
     ).where("blocks = 1 or own != other").select(
-        "pivot", "set_id", "first_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        "pivot", "set_id", "first_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "n", "sketch")
+    # Texts that met by chance are told apart by their sketches and need not be sent.
+    dealt = dealt.groupBy("pivot", "i", "j").applyInArrow(
+        lambda group: with_possible_partner(group, percent), "pivot long, set_id long, first_id long, i int, j int")
     rows = documents.select("doc_id", "text")
     texts = dealt.join(rows, dealt["first_id"].eqNullSafe(rows["doc_id"])).drop("doc_id", "first_id")
 
