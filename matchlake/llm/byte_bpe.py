@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import unicodedata
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -143,6 +144,8 @@ class ByteBpe(dict):
 
     def _merge(self, parts: list[bytes]) -> list[int]:
         """Join the neighbours of lowest rank, the leftmost first, until none has a rank."""
+        if len(parts) > 400:
+            return self._merge_long(parts)
         none = len(self.ranks)
         ranks = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
         while ranks:
@@ -158,6 +161,27 @@ class ByteBpe(dict):
                 ranks[i - 1] = self.ranks.get(parts[i - 1] + parts[i], none)
         return [self.ranks[p] for p in parts]
 
+    def _merge_long(self, parts: list[bytes]) -> list[int]:
+        """The same for very long pieces: pairs wait in a heap, joined parts are linked to their neighbours."""
+        end = len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            j = after[i]
+            if not parts[i] or j == end or self.ranks.get(parts[i] + parts[j]) != rank:
+                continue  # one of the two has been joined to another part since
+            parts[i], parts[j] = parts[i] + parts[j], b""
+            after[i] = after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for left in (before[i], i):
+                right = after[left] if left >= 0 else end
+                if right < end and (rank := self.ranks.get(parts[left] + parts[right])) is not None:
+                    heappush(heap, (rank, left))
+        return [self.ranks[p] for p in parts if p]
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
         out = []

@@ -7,10 +7,10 @@ scores are learned from a bounded sample of labelled rows.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from matchlake.llm.texts import WordTable, map_texts
@@ -20,7 +20,8 @@ SCRIPTS = {0x0: "Latin", 0x370: "Greek", 0x400: "Cyrillic", 0x530: "Armenian", 0
            0x900: "Indic", 0xE00: "Thai", 0x10A0: "Georgian", 0x1100: "Hangul", 0x1E00: "Latin", 0x1F00: "Greek",
            0x3040: "Kana", 0x3400: "Han", 0xAC00: "Hangul", 0xF900: "Han"}
 _STARTS, _NAMES = np.array(list(SCRIPTS)), list(SCRIPTS.values())
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters with their marks; digits, fractions and the like are no letters.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from matchlake.llm.texts import map_texts
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<!--.*?(?:-->|\Z)|<[!?][^>]*>""", re.S)
+#: A tag ends before the next one begins, so text with many unclosed tags is read once.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*)((?>[^<>"']+|"[^"]*"|'[^']*')*+)>|<!--.*?(?:-->|\Z)|<[!?][^<>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Their content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
