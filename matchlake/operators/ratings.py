@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from matchlake.operators.clubs import club_key_index, resolve_column
 from matchlake.operators.dedupe import latest_rows
+from matchlake.operators.intervals import interval_in_force
 from matchlake.operators.ranking import skew_safe_rank
 
 RATING_COLUMNS = ["Rank", "Club", "Country", "Level", "Elo", "From", "To"]
@@ -26,11 +27,6 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("Elo").isNotNull() & (F.col("From") <= F.col("To"))).dropDuplicates()
 
 
-def interval_order() -> F.Column:
-    """Preference among intervals: the latest From, then the higher Elo, then the better (lower) Rank."""
-    return F.struct("From", "Elo", (-F.col("Rank")).alias("__r"))
-
-
 def _latest_interval(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the preferred interval (latest From, higher Elo, better Rank)."""
     return latest_rows(df, keys, ["From", "Elo", -F.col("Rank")])
@@ -134,43 +130,25 @@ def resolved_ratings(ratings: DataFrame, clubs: DataFrame) -> DataFrame:
     return r.where(F.col("club_id").isNotNull()).drop("club_id_status")
 
 
-def ratings_at(probes: DataFrame, ratings: DataFrame, keys: list[str], club_col: str, date_col: str, out: str) -> DataFrame:
-    """Add ``out``: the Elo of the club's interval covering the probe date (latest From wins).
+def ratings_at(points: DataFrame, ratings: DataFrame, club: str, day: str, out: str) -> DataFrame:
+    """Add ``out``: the Elo in force for the club ``club`` on ``day``, null if there is none.
 
-    ``keys`` identify probe rows. An equi-join on the club with a range condition on the
-    dates; every probe row is kept.
+    ``ratings`` comes from ``resolved_ratings``. Of several intervals the latest to begin counts, then the
+    higher Elo, then the better rank.
     """
-    r = ratings.select(
-        F.col("club_id").alias("__club"), F.col("From").alias("__from"), F.col("To").alias("__to"), F.col("Elo").alias("__elo")
-    )
-    hits = probes.select(*keys, F.col(club_col).alias("__c"), F.col(date_col).alias("__d")).join(
-        r, (F.col("__c") == F.col("__club")) & (F.col("__from") <= F.col("__d")) & (F.col("__d") <= F.col("__to"))
-    ).groupBy(*keys).agg(F.max_by("__elo", F.struct("__from", "__elo")).alias(out))
-    return probes.join(hits, keys, "left")
+    return interval_in_force(points, club, day, ratings.select(F.col("club_id").alias(club), "From", "To", "Elo", "Rank"), "From", "To",
+                             [F.col("From"), F.col("Elo"), -F.col("Rank")], "Elo", out)
 
 
 def prematch_ratings(matches: DataFrame, ratings: DataFrame, clubs: DataFrame) -> DataFrame:
-    """Home and away Elo in force the day before each match, so no rating from the match day on is used.
-
-    One pass: each match becomes a home probe and an away probe, one left join on the club with
-    a range condition brings in the intervals covering the day before, and one aggregation per
-    match picks the preferred interval for each side.
-    """
+    """Home and away Elo in force the day before each match, so no rating from the match day on is used."""
     keys = ["league_key", "match_date", "home_club_id", "away_club_id"]
-    r = resolved_ratings(ratings, clubs).select(
-        F.col("club_id").alias("__club"), F.col("From").alias("__from"), F.col("To").alias("__to"),
-        F.col("Elo").alias("__elo"), F.col("Rank").alias("__rank"))
-    sides = F.array(
-        F.struct(F.lit(True).alias("__home"), F.col("home_club_id").alias("__c")),
-        F.struct(F.lit(False).alias("__home"), F.col("away_club_id").alias("__c")),
-    )
-    probes = matches.select(*keys, F.date_sub("match_date", 1).alias("__d"), F.inline(sides))
-    hits = probes.join(r, (F.col("__c") == F.col("__club")) & (F.col("__from") <= F.col("__d")) & (F.col("__d") <= F.col("__to")), "left")
-    order = F.struct("__from", "__elo", (-F.col("__rank")).alias("__r"))
-    return hits.groupBy(*keys).agg(
-        F.max_by("__elo", F.when(F.col("__home"), order)).alias("home_elo"),
-        F.max_by("__elo", F.when(~F.col("__home"), order)).alias("away_elo"),
-    )
+    r = resolved_ratings(ratings, clubs)
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{side}_club_id").alias("club")) for side in ("home", "away")])
+    points = matches.select(*keys, F.date_sub("match_date", 1).alias("day_before"), F.inline(sides))
+    rated = ratings_at(points, r, "club", "day_before", "elo")
+    return rated.groupBy(*keys).agg(*[F.max(F.when(F.col("side") == side, F.col("elo"))).alias(f"{side}_elo") for side in ("home", "away")])
+
 
 # Reference SQL (DuckDB) for distinct_rating_leagues over the view rating_intervals.
 DISTINCT_RATING_LEAGUES_SQL = """

@@ -43,11 +43,12 @@ def _run_id() -> str:
     return uuid.uuid4().hex
 
 
-def _append_audit(wh: Warehouse, source: str, counts: DataFrame) -> None:
+def append_audit(wh: Warehouse, source: str | F.Column, counts: DataFrame) -> None:
+    """Log a load: one audit row per row of ``counts`` (see ``audit_row``)."""
     wh.append(AUDIT_TABLE, audit_row(wh.spark, _run_id(), source, counts))
 
 
-def _quarantine(wh: Warehouse, table: str, rejected: DataFrame, keys: Sequence[str]) -> None:
+def quarantine(wh: Warehouse, table: str, rejected: DataFrame, keys: Sequence[str]) -> None:
     """Store rejected rows with their reason; a replay adds no copies."""
     wh.insert_new(table, rejected.withColumn("quarantined_at", F.current_timestamp()), keys)
 
@@ -155,7 +156,7 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
     rejected = rows.where(F.col("reject_reason").isNotNull()).select(
         "source_file", "landed_at", "div", "date_text", "home_team", "away_team", "reject_reason"
     )
-    _quarantine(wh, "quarantine_match_feed", rejected, rejected.columns)
+    quarantine(wh, "quarantine_match_feed", rejected, rejected.columns)
 
     accepted = latest_rows(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"), MATCH_KEY,
                            ["landed_at", "source_file"]).persist()
@@ -215,7 +216,7 @@ def load_schedules(spark: SparkSession, root: str, warehouse: str | None = None,
     f = f.withColumn("reject_reason", reason).persist()
     rejected = f.where(F.col("reject_reason").isNotNull()).select(
         "provider", "game_id", "league_id", "season", "date", "home", "away", "scraped_at", "reject_reason")
-    _quarantine(wh, "quarantine_fixtures", rejected, rejected.columns)
+    quarantine(wh, "quarantine_fixtures", rejected, rejected.columns)
     latest = latest_rows(fixture_matches(f.where(F.col("reject_reason").isNull())), MATCH_KEY, ["updated_at", "origin"])
     upsert_leagues(wh, registry)
     upsert_seasons(wh, latest, registry)
@@ -241,7 +242,7 @@ def load_ratings(spark: SparkSession, root: str, warehouse: str | None = None) -
         .when(F.col("club_id").isNull(), "club_unresolved")
     )
     r = r.withColumn("reject_reason", reason).drop("club_id_status").persist()
-    _quarantine(wh, "quarantine_ratings", r.where(F.col("reject_reason").isNotNull()).drop("club_id"),
+    quarantine(wh, "quarantine_ratings", r.where(F.col("reject_reason").isNotNull()).drop("club_id"),
                 [*["Rank", "Club", "Country", "Level", "Elo", "From", "To"], "reject_reason"])
     leagues = (registry.select(
         F.col("country_code").alias("Country"), F.col("level").alias("Level"), "league_key"))
@@ -259,7 +260,7 @@ def load_ratings(spark: SparkSession, root: str, warehouse: str | None = None) -
         F.count(F.lit(1)).alias("rows_processed"), F.count_if(F.col("reject_reason").isNotNull()).alias("rows_failed"),
     ).select("league", "season", "rows_processed", inserted.select(F.count(F.lit(1))).scalar().alias("rows_inserted"),
              F.lit(0).alias("rows_updated"), "rows_failed")
-    _append_audit(wh, "elo", counts)
+    append_audit(wh, "elo", counts)
     r.unpersist()
     return wh.read("fact_elo_history").select("club_id", "date", "valid_from", "valid_to", "elo_rating", "rank", "league_key")
 
@@ -275,9 +276,11 @@ def load_season_stats(spark: SparkSession, root: str, warehouse: str | None = No
     registry = read_table(spark, root, "league_registry")
     team, player = of_leagues(team, registry, leagues), of_leagues(player, registry, leagues)
     if stat_types is not None:
-        unknown = sorted(set(stat_types) - set(st.TEAM_STAT_FAMILIES) - set(st.PLAYER_STAT_FAMILIES))
-        if unknown:
+        families = set(st.TEAM_STAT_FAMILIES) | set(st.PLAYER_STAT_FAMILIES)
+        if unknown := sorted(set(stat_types) - families):
             log.warning("skipping unknown stat families: %s", ", ".join(unknown))
+        if left_out := sorted(families - set(stat_types)):
+            log.warning("skipping stat families that were not requested: %s", ", ".join(left_out))
         team = team.where(F.col("stat_type").isin(list(stat_types)))
         player = player.where(F.col("stat_type").isin(list(stat_types)))
     ids = (league_ids_for(registry).select(
@@ -285,7 +288,7 @@ def load_season_stats(spark: SparkSession, root: str, warehouse: str | None = No
     for name, df in (("team", team), ("player", player)):
         orphan = df.join(ids, ["provider", "league_id"], "left_anti").select(
             "provider", "league_id", "season", "team", "stat_type", "extracted_at").withColumn("reject_reason", F.lit("league_unknown"))
-        _quarantine(wh, f"quarantine_{name}_season_stats", orphan, orphan.columns)
+        quarantine(wh, f"quarantine_{name}_season_stats", orphan, orphan.columns)
     changes = merge_changes(wh, "fact_team_season_stats", st.season_stats(team, ids),
                             ["provider", "league_key", "season", "team_key", "stat_type"], ["extracted_at"], ["provider", "season"])
     known = lambda df: df.join(ids, ["provider", "league_id"], "left").withColumn(
@@ -333,7 +336,7 @@ def load_match_events(spark: SparkSession, root: str, warehouse: str | None = No
             e.unpersist()
             raise ValueError(f"{n} malformed event records (qualifiers are not valid JSON)")
     q = malformed.select("game_id", "event_id", "qualifiers", "received_at").withColumn("reject_reason", F.lit("qualifiers_invalid_json"))
-    _quarantine(wh, "quarantine_match_events", q, ["game_id", "event_id", "received_at", "reject_reason"])
+    quarantine(wh, "quarantine_match_events", q, ["game_id", "event_id", "received_at", "reject_reason"])
     kept = e if on_error == "warn" else e.where(~F.col("__bad"))
     out = kept.withColumn("qualifiers", F.when(F.col("__bad"), None).otherwise(F.col("qualifiers"))).select(
         "game_id", "event_id", "team", "player_id", "related_player_id", "period", "minute", "extra_minute", "second",
@@ -378,7 +381,7 @@ def load_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = Non
     q = q.withColumn("reject_reason", reason).persist()
     rejected = q.where(F.col("reject_reason").isNotNull()).select(
         "quote_id", "div", "kickoff", "home_team", "away_team", "bookmaker", "reject_reason")
-    _quarantine(wh, "quarantine_odds_quotes", rejected, ["quote_id"])
+    quarantine(wh, "quarantine_odds_quotes", rejected, ["quote_id"])
     linked = q.where(F.col("reject_reason").isNull()).select(
         "quote_id", "league_key", "match_date", "home_club_id", "away_club_id", "bookmaker", "market", "line",
         "home_odd", "draw_odd", "away_odd", "over_odd", "under_odd", "is_closing", "quoted_at",
@@ -419,7 +422,7 @@ def run_full_ingestion(spark: SparkSession, root: str, warehouse: str | None = N
             message = spark.createDataFrame([(None, None, 0, 0, 0, 0, str(error))], (
                 "league string, season string, rows_processed int, rows_inserted int, rows_updated int, rows_failed int, "
                 "error_message string"))
-            _append_audit(wh, source, message)
+            append_audit(wh, source, message)
     if failures:
         raise failures[0]
     tables = ["dim_league", "dim_season", "dim_team", "fact_match", "fact_team_match_stats", "fact_odds",

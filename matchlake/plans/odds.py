@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import odds as ops
+from matchlake.operators import prices
 from matchlake.sources.tables import read_table
 
 QUOTE_COLUMNS = (
@@ -42,3 +43,13 @@ def query_odds_job(spark: SparkSession, root: str, bookmaker: str | None = "ps",
 def closing_line_value_job(spark: SparkSession, root: str) -> DataFrame:
     """Per bookmaker, the drift from opening to closing home odds across the quote feed."""
     return ops.closing_line_value(read_table(spark, root, "odds_quotes"))
+
+
+def match_odds_job(spark: SparkSession, root: str, match=None) -> DataFrame:
+    """Last odds before kick-off per bookmaker, best prices marked; of one match or of all."""
+    return prices.match_odds(read_table(spark, root, "odds_quotes"), read_table(spark, root, "club_directory"), match)
+
+
+def odds_calibration_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often outcomes happened against the probability that each bookmaker gave them."""
+    return prices.odds_calibration(read_table(spark, root, "match_feed"))

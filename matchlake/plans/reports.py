@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchlake.operators import audit, clubs, events, fixtures, matches, players, quality, ratings, stats
+from matchlake.operators import audit, clubs, events, fixtures, matches, people, players, quality, ratings, stats
 from matchlake.operators.dedupe import remove_duplicates
 from matchlake.session import cut_lineage
 from matchlake.sources.tables import read_table
@@ -291,3 +291,8 @@ def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
 def form_table_job(spark: SparkSession, root: str, last: int = 5) -> DataFrame:
     """League table over each club's last five matches of each league season."""
     return matches.form_table(_matches(spark, root), last)
+
+
+def player_metric_columns_job(spark: SparkSession, root: str, metrics=people.KEY_METRICS) -> DataFrame:
+    """Chosen metrics of any statistics family as columns, one row per player and season."""
+    return people.player_metric_columns(_t(spark, root, "player_season_stats"), metrics)

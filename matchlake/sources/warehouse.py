@@ -14,7 +14,7 @@ in place for readers that already hold them.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,9 +194,11 @@ def finish_merge(wh: "Warehouse", table: str, parts: list[str]) -> None:
 
 
 def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                     partition_by: Sequence[str]) -> None:
+                     partition_by: Sequence[str], combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Merge ``df`` into a partitioned table, rewriting only the partitions ``df`` touches.
 
+    ``combine`` makes one row per key of stored and new rows together, in place of the last by ``order_by``.
+
     Stored rows of the touched partitions (a semi join on the partition columns, which prunes
     the scan to those partitions) are merged with ``df`` (per key the row last by ``order_by``
     wins) into ``staging``; the staged rows then replace those partitions in place with a
@@ -210,15 +212,16 @@ def merge_partitions(wh: "Warehouse", table: str, df: DataFrame, keys: Sequence[
     from matchlake.operators.dedupe import latest_rows
 
     parts = list(partition_by)
+    combine = combine or (lambda rows: latest_rows(rows, list(keys), list(order_by)))
     if not wh.exists(table):
-        wh.replace(table, latest_rows(df, list(keys), list(order_by)), parts)
+        wh.replace(table, combine(df), parts)
         return
     path = wh.current_path(table)
     pending = f"{wh.root}/{table}/_pending"
     finish_merge(wh, table, parts)
     before = _touched(wh.read(table), df, parts).select(*df.columns)
     staging = scratch_path(wh.spark, f"staging-{table}")
-    latest_rows(before.unionByName(df), list(keys), list(order_by)).write.parquet(staging)
+    combine(before.unionByName(df)).write.parquet(staging)
     wh._put_text(pending, staging)
     _overwrite_partitions(wh, path, staging, parts)
     wh._put_text(pending, "")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from matchlake.functions.dates import utc_date
 from matchlake.operators.dedupe import latest_rows, remove_duplicates
@@ -32,7 +33,8 @@ def landed_stream(spark: SparkSession, root: str, table: str, files_per_batch: i
     return reader.parquet(f"{root}/{table}.parque[t]")
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for a stream to end and raise what ended it."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -66,7 +68,7 @@ def stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
          .foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-ingest"))
          .trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return wh.read("fact_match").select(*MATCH_OUT)
 
 
@@ -75,44 +77,45 @@ EVENT_OUT = ["game_id", "event_id", "team", "player_id", "event_type", "outcome"
 
 
 def stream_match_events(spark: SparkSession, root: str, delay: str = "7 days", output: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The live event feed with redelivered events removed.
 
-    Per micro-batch: the earliest received copy of each (game_id, event_id) is kept, copies
-    behind the watermark (latest event time seen minus ``delay``) are dropped, and events
-    already emitted by earlier batches are removed with an anti-join against the seen keys.
-    The seen keys are the operator's state: they are pruned at the watermark, so they stay
-    bounded by the delay, and they are written per batch id next to the batch's output, so
-    replaying a batch after a failure rewrites the same files and repeats nothing.
-    Returns all emitted rows.
+    Per micro-batch the earliest received copy of each (game_id, event_id) is kept, unless it lies behind
+    the watermark (latest event time seen minus ``delay``) or an earlier batch has brought the event.
+    Emitted events are partitioned by the day they happened, and only the days that the watermark has not
+    passed are looked up, so no state is kept but those and the latest event time. A batch that is repeated
+    after a failure writes the same partitions again. Returns all emitted rows.
     """
     delay_us = _interval_ms(spark, delay) * 1000
-    out = output or scratch_path(spark, "events-deduped")
-    state_root = f"{out.rstrip('/')}/_seen"
+    out = (output or scratch_path(spark, "events-deduped")).rstrip("/")
     schema = read_table(spark, root, "match_events").select(*EVENT_OUT).schema
+    emitted_schema = StructType([*schema, StructField("event_day", DateType()), StructField("batch", LongType())])
+    latest_schema = "event_us long"
+
+    def emitted() -> DataFrame:
+        return spark.read.schema(emitted_schema).option("basePath", f"{out}/events").parquet(f"{out}/events")
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
-        prev = spark.read.parquet(f"{state_root}/batch={batch_id - 1}") if batch_id > 0 else spark.createDataFrame(
-            [], "game_id string, event_id bigint, event_ts timestamp, watermark_us bigint")
-        mark = prev.select(F.max("watermark_us")).scalar()
         first = remove_duplicates(batch.select(*EVENT_OUT), ["game_id", "event_id"], "first", ["received_at", "event_ts"])
-        fresh = first.where(F.coalesce(F.unix_micros("event_ts") >= mark, F.lit(True)))
-        new = fresh.join(prev.select("game_id", "event_id"), ["game_id", "event_id"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        emitted = spark.read.parquet(f"{out}/batch={batch_id}")
-        latest_us = emitted.select(F.max(F.unix_micros("event_ts"))).scalar()
-        new_mark = F.greatest(F.coalesce(mark, F.lit(None).cast("bigint")),
-                              F.coalesce(latest_us, F.lit(None).cast("bigint")) - F.lit(delay_us))
-        seen = prev.select("game_id", "event_id", "event_ts").unionByName(emitted.select("game_id", "event_id", "event_ts"))
-        seen = seen.withColumn("watermark_us", new_mark).where(
-            F.coalesce(F.unix_micros("event_ts") >= F.col("watermark_us"), F.lit(True)))
-        seen.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-
-    q = (landed_stream(spark, root, "match_events").writeStream.foreachBatch(dedupe)
+        latest_us = None
+        if batch_id > 0:
+            latest_us = spark.read.schema(latest_schema).parquet(f"{out}/latest/{(batch_id - 1) % 2}").agg(F.max("event_us")).first()[0]
+        if latest_us is not None:
+            mark = F.timestamp_micros(F.lit(latest_us - delay_us))
+            recent = emitted().where((F.col("event_day") >= utc_date(mark)) & (F.col("batch") < batch_id))
+            first = first.where(F.coalesce(F.col("event_ts") >= mark, F.lit(True))).join(
+                recent.select("game_id", "event_id"), ["game_id", "event_id"], "left_anti")
+        (first.withColumn("event_day", utc_date("event_ts")).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day", "batch").parquet(f"{out}/events"))
+        # Two folders take turns, so a repeated batch still finds what the one before it left.
+        seen = batch.agg(F.greatest(F.max(F.unix_micros("event_ts")), F.lit(latest_us).cast("long")).alias("event_us"))
+        seen.write.mode("overwrite").parquet(f"{out}/latest/{batch_id % 2}")
+
+    q = (landed_stream(spark, root, "match_events", files_per_batch).writeStream.foreachBatch(dedupe)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-events"))
          .trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.schema(schema).option("basePath", out).parquet(f"{out}/batch=*").select(*EVENT_OUT)
+    run_to_end(q)
+    return emitted().select(*EVENT_OUT)
 
 
 def _interval_ms(spark: SparkSession, delay: str) -> int:
@@ -140,7 +143,7 @@ def stream_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = N
     q = (landed_stream(spark, root, "odds_quotes").writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-odds"))
          .trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return wh.read("latest_quotes").select(*ODDS_OUT)
 
 
@@ -172,7 +175,7 @@ def live_score_alerts(spark: SparkSession, root: str, delay: str = "7 days", war
     q = (shaped.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-alerts"))
          .trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     if not wh.exists("score_alerts"):
         return spark.createDataFrame([], "game_id string, team string, window_start timestamp, window_end timestamp, goals bigint")
     return wh.read("score_alerts").select("game_id", "team", "window_start", "window_end", "goals")
