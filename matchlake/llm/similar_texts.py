@@ -3,9 +3,10 @@
 The n-grams of a text are hashed into a sketch of parities: each flips one bit. Texts of about the
 same size share a band, whose sketches have one word more than a linked pair can have different
 n-grams, so the pair agrees in at least one word (pigeonhole). Texts that share a word at the same
-place meet there, and those whose sketches allow a link are compared on their full sets of n-grams:
-each with one of them, the pivot, and those that do not link with it also with the others. No link
-is lost, and the pairs inside a group of copies are never listed.
+place meet there, around a pivot. Each text is first compared within the group of the pivot that it
+shares most words with, which joins most families. In the other groups only texts that are not connected
+yet are compared. Sketches rule out pairs first, full sets of n-grams decide. No link between unconnected
+texts is lost, and the pairs inside a group of copies are never listed.
 """
 
 from __future__ import annotations
@@ -151,15 +152,17 @@ def sets_of(documents: DataFrame, words: int) -> DataFrame:
 
 
 def with_possible_partner(group: pa.Table, percent: int) -> pa.Table:
-    """The rows of ``group`` (sizes ``n``, parity ``sketch``) that can link with another of its rows."""
+    """The rows of ``group`` (sizes ``n``, parity ``sketch``) that can link with a row of another ``part``."""
     bands, sizes = Bands(percent), group.column("n").to_numpy()
+    parts = group.column("part").to_numpy()
     sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
     found = np.zeros(len(sizes), bool)
     for i in range(len(sizes) - 1):
-        apart = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = apart <= bands.differing(sizes[i + 1:] + sizes[i])
-        found[i + 1:] |= near
-        found[i] |= near.any()
+        others = i + 1 + np.flatnonzero(parts[i + 1:] != parts[i])
+        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = others[apart <= bands.differing(sizes[others] + sizes[i])]
+        found[near] = True
+        found[i] |= len(near) > 0
     return group.filter(pa.array(found)).drop_columns(["n", "sketch"])
 
 
@@ -180,15 +183,15 @@ def meetings(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return map_texts(documents, ["text"], "set_id long, at long", rows)
 
 
-def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def links_among(sets: list[np.ndarray], parts: list[int], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that connect whatever links connect among distinct ``sets``.
 
-    The first set is compared with all others. Only sets that do not link with it are compared
+    Sets of the same part are connected already. The first set is compared with all others. Only sets that do not link with it are compared
     further, through parity sketches first and exactly where those allow a link.
     """
     sizes = np.array(list(map(len, sets)))
     bands = Bands(percent)
-    group = np.arange(len(sets))
+    group = np.unique(parts, return_inverse=True)[1]
     pairs = []
 
     def linked(a: int, b: int) -> bool:
@@ -199,7 +202,7 @@ def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         group[group == group[b]] = group[a]
         return True
 
-    apart = [i for i in range(1, len(sets)) if not linked(0, i)]
+    apart = [i for i in range(1, len(sets)) if group[i] != group[0] and not linked(0, i)]
     if len(sets) < 3 or not apart:
         return pairs
     parities = parity_sketches(sets, SKETCH_WORDS)
@@ -233,6 +236,29 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def links_in_groups(documents: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar sets of every group (``pivot``, ``i``, ``j``).
+
+    ``groups`` has ``set_id``, its ``part`` (sets of one part are connected), the ``first_id`` of a document
+    with that set, its size ``n`` and parity ``sketch``. Only texts that can have a partner are sent.
+    """
+    chosen = groups.groupBy("pivot", "i", "j").applyInArrow(
+        lambda group: with_possible_partner(group, percent), "pivot long, i int, j int, set_id long, part long, first_id long")
+    rows = documents.select("doc_id", "text")
+    texts = chosen.join(rows, chosen["first_id"].eqNullSafe(rows["doc_id"])).drop("doc_id", "first_id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        wanted, found = table.column("set_id").to_pylist(), shingles([t or "" for t in table.column("text").to_pylist()], words)
+        part = dict(zip(wanted, table.column("part").to_pylist()))
+        # Rows that share a doc_id bring texts of other sets along.
+        sets = {i: grams for i, w, grams in zip(set_ids(found).tolist(), wanted, found) if i == w}
+        ids = sorted(sets)
+        pairs = links_among([sets[i] for i in ids], [part[i] for i in ids], percent) if ids else []
+        return pa.table({"a": pa.array([ids[a] for a, _ in pairs], pa.int64()), "b": pa.array([ids[b] for _, b in pairs], pa.int64())})
+
+    return cut_lineage(texts.groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long"))
+
+
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -247,32 +273,37 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                                                                 F.any_value("sketch").alias("sketch"))
 
     place = Window.partitionBy("at")
-    stars = (meetings(documents, words, percent)
-             .select("set_id", F.min("set_id").over(place).alias("pivot"), F.max("set_id").over(place).alias("last"))
-             .where("pivot < last").select("pivot", F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct())
-    members = cut_lineage(stars.join(classes, "set_id"))
-    # Large groups are split into blocks, and every pair of blocks is compared in a task of its own.
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = members.join(blocks, "pivot").select(
-        "pivot", "set_id", "first_id", "n", "sketch", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "blocks"
-    ).where("blocks = 1 or own != other").select(
-        "pivot", "set_id", "first_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "n", "sketch")
-    # Texts that met by chance are told apart by their sketches and need not be sent.
-    dealt = dealt.groupBy("pivot", "i", "j").applyInArrow(
-        lambda group: with_possible_partner(group, percent), "pivot long, set_id long, first_id long, i int, j int")
-    rows = documents.select("doc_id", "text")
-    texts = dealt.join(rows, dealt["first_id"].eqNullSafe(rows["doc_id"])).drop("doc_id", "first_id")
-
-    def compare(table: pa.Table) -> pa.Table:
-        wanted, found = table.column("set_id").to_pylist(), shingles([t or "" for t in table.column("text").to_pylist()], words)
-        # Rows that share a doc_id bring texts of other sets along.
-        sets = {i: grams for i, w, grams in zip(set_ids(found).tolist(), wanted, found) if i == w}
-        ids = sorted(sets)
-        pairs = links_among([sets[i] for i in ids], percent) if ids else []
-        return pa.table({"a": pa.array([ids[a] for a, _ in pairs], pa.int64()), "b": pa.array([ids[b] for _, b in pairs], pa.int64())})
-
-    roots = connected(texts.groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long"))
+    stars = cut_lineage(
+        meetings(documents, words, percent)
+        .select("set_id", F.min("set_id").over(place).alias("pivot"), F.max("set_id").over(place).alias("last"))
+        .where("pivot < last").select("pivot", F.explode(F.array("set_id", "pivot")).alias("set_id"))
+        .groupBy("pivot", "set_id").agg(F.count("*").alias("shared")))
+    bucket = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    blocks = F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("blocks")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+
+    # Each text goes to the pivot that it shares most with, in one block; the pivot goes to all its blocks.
+    nearest = stars.where("set_id != pivot").groupBy("set_id").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
+    nearest = nearest.select("pivot", "set_id").unionByName(nearest.select("pivot", F.col("pivot").alias("set_id")).distinct())
+    members = cut_lineage(nearest.join(classes, "set_id"))
+    own = members.join(members.groupBy("pivot").agg(blocks), "pivot").withColumn(
+        "i", F.explode(F.when(F.col("set_id") == F.col("pivot"), every).otherwise(F.array(bucket))))
+    links = links_in_groups(documents, own.select(
+        "pivot", "i", F.col("i").alias("j"), "set_id", F.col("set_id").alias("part"), "first_id", "n", "sketch"), words, percent)
+
+    # Whatever is still apart is compared around every pivot; every pair of blocks in a task of its own.
+    roots = connected(links)
+    parts = stars.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "pivot", "set_id", F.coalesce("root", "set_id").alias("part"))
+    mixed = parts.join(classes.select("set_id", "n"), "set_id").groupBy("pivot").agg(
+        blocks, F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("pivot", "blocks")
+    dealt = parts.join(mixed, "pivot").join(classes, "set_id").select("*", bucket.alias("own"), F.explode(every).alias("other")).where(
+        "blocks = 1 or own != other")
+    more = links_in_groups(documents, dealt.select(
+        "pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "part", "first_id", "n", "sketch"),
+        words, percent)
+
+    roots = connected(roots.toDF("a", "b").unionByName(more))
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()).join(
         classes.withColumnRenamed("set_id", "node"), "node")
     names = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select(
