@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from matchlake.llm.texts import map_texts, text_slices
-from matchlake.session import cut_lineage
+from matchlake.session import cut_lineage, scratch_path
 
 BAND = 1.25
 _BASE = 0x9E3779B97F4A7C15
@@ -141,25 +141,40 @@ def parity_sketches(sets: list[np.ndarray], words: int) -> np.ndarray:
     return parities.reshape(-1, words)
 
 
+def sketch_of(grams: np.ndarray) -> bytes:
+    """A parity sketch with at least as many bits as the set has n-grams, so that long texts differ in theirs too."""
+    return parity_sketches([grams], max(SKETCH_WORDS // 2, 1 << (len(grams) // 64).bit_length())).tobytes()
+
+
+def folded(sketch: bytes, words: int) -> np.ndarray:
+    """The sketch with ``words`` words of the set that ``sketch``, which has no fewer, belongs to."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, words), axis=0)
+
+
 def sets_of(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``set_id``, ``n_shingles`` and parity ``sketch`` of every whole ``text``."""
     def rows(doc_ids: list, texts: list[str]) -> dict:
         sets = shingles(texts, words)
         return {"doc_id": doc_ids, "set_id": set_ids(sets), "n_shingles": list(map(len, sets)),
-                "sketch": [sketch.tobytes() for sketch in parity_sketches(sets, SKETCH_WORDS // 2)]}
+                "sketch": list(map(sketch_of, sets))}
 
     return map_texts(documents, ["doc_id", "text"], "doc_id long, set_id long, n_shingles long, sketch binary", rows)
 
 
 def with_possible_partner(group: pa.Table, percent: int) -> pa.Table:
     """The rows of ``group`` (sizes ``n``, parity ``sketch``) that can link with a row of another ``part``."""
-    bands, sizes = Bands(percent), group.column("n").to_numpy()
-    parts = group.column("part").to_numpy()
-    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+    bands, group = Bands(percent), group.sort_by("n")
+    sizes, parts, sketches = group.column("n").to_numpy(), group.column("part").to_numpy(), group.column("sketch").to_pylist()
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")  # larger sets cannot link
+    widths = np.array([len(sketch) // 8 for sketch in sketches])
     found = np.zeros(len(sizes), bool)
-    for i in range(len(sizes) - 1):
-        others = i + 1 + np.flatnonzero(parts[i + 1:] != parts[i])
-        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+    start, rows = 0, np.zeros((0, 0), np.uint64)
+    for i, width in enumerate(widths):
+        if width != rows.shape[1]:
+            start, last = i, np.searchsorted(widths, width, "right") - 1
+            rows = np.array([folded(sketch, width) for sketch in sketches[i:ends[last]]])
+        others = i + 1 + np.flatnonzero(parts[i + 1:ends[i]] != parts[i])
+        apart = np.bitwise_count(rows[others - start] ^ rows[i - start]).sum(axis=1, dtype=np.int64)
         near = others[apart <= bands.differing(sizes[others] + sizes[i])]
         found[near] = True
         found[i] |= len(near) > 0
@@ -178,7 +193,7 @@ def meetings(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 places += found
                 ids.append(np.full(sum(map(len, found)), set_id))
         join = lambda arrays: np.concatenate([np.zeros(0, np.int64), *(a.view(np.int64) for a in arrays)])
-        return {"set_id": join(ids), "at": join(places)}
+        return {"set_id": join(ids), "at": join(places) >> 16}  # shorter hashes take less room in the shuffle
 
     return map_texts(documents, ["text"], "set_id long, at long", rows)
 
@@ -242,8 +257,12 @@ def links_in_groups(documents: DataFrame, groups: DataFrame, words: int, percent
     ``groups`` has ``set_id``, its ``part`` (sets of one part are connected), the ``first_id`` of a document
     with that set, its size ``n`` and parity ``sketch``. Only texts that can have a partner are sent.
     """
-    chosen = groups.groupBy("pivot", "i", "j").applyInArrow(
-        lambda group: with_possible_partner(group, percent), "pivot long, i int, j int, set_id long, part long, first_id long")
+    # Written as a table, whose size is known: if it is small, Spark sends it to the texts instead of shuffling them.
+    path = scratch_path(documents.sparkSession, "possible-partners")
+    groups.groupBy("pivot", "i", "j").applyInArrow(
+        lambda group: with_possible_partner(group, percent), "pivot long, i int, j int, set_id long, part long, first_id long"
+    ).write.parquet(path)
+    chosen = documents.sparkSession.read.parquet(path)
     rows = documents.select("doc_id", "text")
     texts = chosen.join(rows, chosen["first_id"].eqNullSafe(rows["doc_id"])).drop("doc_id", "first_id")
 
@@ -319,7 +338,9 @@ def keep_first(documents: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Of rows with the same ``doc_id`` and text one stays. Rows without ``doc_id`` cannot be told apart; they stay
     if one of them is the first of a group.
     """
+    # An id as text, empty if there is none, so that one shuffle by it serves the join and the repeated rows.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     first = similar_groups(documents, words, percent).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(
-        F.col("doc_id").alias("_first")).distinct()
-    return (documents.join(first, documents["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-            .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text"))
+        key.alias("_id")).distinct()
+    return (documents.withColumn("_id", key).join(first, "_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+            .dropDuplicates(["_id", "_text"]).select(documents.columns))
