@@ -57,3 +57,15 @@ def remove_duplicates(
 def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One row per key: the last by ``order_by``."""
     return remove_duplicates(df, keys, "last", order_by)
+
+
+def merge_latest(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """One row per key from those with its highest ``order_by``.
+
+    Where several tie, each column takes its greatest value among them; null and NaN count as missing.
+    """
+    doubles = {f.name for f in df.schema if f.dataType.typeName() in ("double", "float")}
+    value = lambda c: F.when(~F.isnan(c), F.col(c)) if c in doubles else F.col(c)
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(order_by).desc_nulls_last()))
+    last = df.withColumn("_place", place).where("_place = 1")
+    return last.groupBy(*keys).agg(*[F.max(value(c)).alias(c) for c in df.columns if c not in keys])

@@ -19,7 +19,7 @@ from matchlake.operators import events as ev
 from matchlake.operators import players as pl
 from matchlake.operators import stats as st
 from matchlake.operators.clubs import club_key_index, league_ids_for, resolve_column
-from matchlake.operators.dedupe import latest_rows
+from matchlake.operators.dedupe import latest_rows, merge_latest
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
 from matchlake.operators.odds import closing_prefixes, quotes_array, with_validity
 from matchlake.plans.match_table import fixture_matches, log_counts, result_matches, store_matches
@@ -153,13 +153,41 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
     feed = of_leagues(feed, registry, leagues)
 
     rows = classify_feed_rows(feed, registry, clubs).persist()
+    accepted = latest_rows(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"), MATCH_KEY, ["landed_at", "source_file"])
+    log_counts(wh, "history", rows, _store_results(wh, rows, accepted, registry, clubs), ["league_key", "season"])
+    rows.unpersist()
+    return wh.read("fact_match").select(*MATCH_COLUMNS)
+
+
+def load_results_files(spark: SparkSession, files: Sequence[str], reference: str, warehouse: str | None = None,
+                       season: str | None = None) -> DataFrame:
+    """Load providers' own results files, whose headers differ in names, case and order.
+
+    Of rows for one match those landed last count, merged column by column. ``reference`` is the folder of the
+    league registry and the club directory; ``season`` keeps the matches dated within it. Rejected rows
+    are quarantined with the reason, and each file gets an audit row. Returns the stored odds.
+    """
+    wh = open_warehouse(spark, warehouse)
+    registry, clubs = read_table(spark, reference, "league_registry"), read_table(spark, reference, "club_directory")
+    rows = classify_feed_rows(results_feed(read_match_history(spark, files)), registry, clubs)
+    rows = (rows if season is None else rows.where(F.col("season") == season)).persist()
+    accepted = merge_latest(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"), MATCH_KEY, "landed_at")
+    changes = _store_results(wh, rows, accepted, registry, clubs)
+    log_counts(wh, F.concat(F.lit("history "), "source_file"), rows, changes.withColumn("source_file", F.col("origin")), ["source_file"])
+    rows.unpersist()
+    return wh.read("fact_odds").select(*MATCH_KEY, "bookmaker", "is_closing", "home_odd", "draw_odd", "away_odd")
+
+
+def _store_results(wh: Warehouse, rows: DataFrame, accepted: DataFrame, registry: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Store accepted results, one row per match, with team stats and odds, and set rejected ``rows`` aside.
+
+    Returns the changed match rows.
+    """
     rejected = rows.where(F.col("reject_reason").isNotNull()).select(
         "source_file", "landed_at", "div", "date_text", "home_team", "away_team", "reject_reason"
     )
     quarantine(wh, "quarantine_match_feed", rejected, rejected.columns)
-
-    accepted = latest_rows(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"), MATCH_KEY,
-                           ["landed_at", "source_file"]).persist()
+    accepted = accepted.persist()
     upsert_leagues(wh, registry)
     upsert_seasons(wh, accepted, registry)
     upsert_teams(wh, clubs, accepted.select(F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")))
@@ -179,11 +207,8 @@ def load_match_history(spark: SparkSession, root: str, warehouse: str | None = N
 
     odds = with_validity(accepted.select(*MATCH_KEY, F.inline(quotes_array(accepted, closing=closing_prefixes(accepted.columns)))).where(F.col("home_odd").isNotNull()))
     wh.insert_new("fact_odds", odds.withColumn("bet_type", F.lit("1X2")), [*MATCH_KEY, "bookmaker", "is_closing"], ["league_key"])
-
-    log_counts(wh, "history", rows, changes, ["league_key", "season"])
-    rows.unpersist()
     accepted.unpersist()
-    return wh.read("fact_match").select(*MATCH_COLUMNS)
+    return changes
 
 
 # ----------------------------------------------------------------------------- fixtures

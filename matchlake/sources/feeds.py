@@ -91,7 +91,8 @@ def results_feed(results: DataFrame) -> DataFrame:
     """Rows of ``read_match_history`` under the results feed's column names and types.
 
     Odds of every known bookmaker are taken over, ``<prefix>CH/CD/CA`` as its closing odds. Missing
-    columns and unreadable numbers become null; lines without any match data are left out.
+    columns and unreadable numbers become null; lines without any match data are left out. A
+    ``LandedAt`` column tells when a row landed; without one the file's own time does.
     """
     have = set(results.columns)
 
@@ -101,9 +102,10 @@ def results_feed(results: DataFrame) -> DataFrame:
 
     prefixes = [p for b in BOOKMAKERS for p in (b.lower(), f"{b.lower()}c") if f"{p}h" in have]
     odds = [column(f"{p}{side[0]}", f"odds_{p}_{side}", "double") for p in prefixes for side in ("home", "draw", "away")]
+    landed = F.coalesce(F.col("landedat").try_cast("timestamp"), "landed_at") if "landedat" in have else F.col("landed_at")
     rows = results.select(
         *[column(h, n, "string") for h, n in RESULT_TEXTS.items()], *[column(h, n, "int") for h, n in RESULT_NUMBERS.items()],
-        *odds, "source_file", "landed_at")
+        *odds, "source_file", landed.alias("landed_at"))
     return rows.where(F.coalesce("div", "date_text", "home_team", "away_team").isNotNull())
 
 

@@ -123,12 +123,17 @@ class Warehouse:
     def insert_new(self, table: str, df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the rows whose key is not stored yet (null keys compare equal); returns those rows.
 
+        Of a partitioned table whose partition columns are keys, only the partitions that ``df`` touches are read.
+
         The new rows are written to a staging folder first, so the count and the append read the
         same rows even if the input is not deterministic.
         """
         keys = list(keys)
         if self.exists(table):
-            stored = self.read(table).select(*keys).distinct()
+            stored = self.read(table)
+            if partition_by and set(partition_by) <= set(keys):
+                stored = _touched(stored, df, list(partition_by))
+            stored = stored.select(*keys).distinct()
             cond = [df[k].eqNullSafe(stored[k]) for k in keys]
             new = df.join(stored, cond, "left_anti")
         else:
