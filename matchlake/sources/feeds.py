@@ -8,8 +8,8 @@ fixed schema, so the loads downstream never see the drift.
 
 from __future__ import annotations
 
+import csv
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,23 +33,23 @@ RESULT_NUMBERS = {
 }
 
 
-def _headers(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their header line (read with one small Spark job over all files).
+def _headers(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
+    """Column names of each file, from its first line that is not blank (one small Spark job over all files).
 
-    The header is the earliest row of the split that starts at offset 0: rows of one split sit
+    That line is the earliest of the split that starts at offset 0: rows of one split sit
     in one partition in file order, so ``monotonically_increasing_id`` orders them.
     """
-    firsts = (
-        spark.read.text(list(files), wholetext=False)
-        .where(F.input_file_block_start() == 0)
-        .select(F.input_file_name().alias("file"), "value", F.monotonically_increasing_id().alias("__pos"))
-        .groupBy("file").agg(F.min_by("value", "__pos").alias("header"))
-        .collect()
-    )
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for row in firsts:
-        groups[tuple(h.strip() for h in row["header"].split(","))].append(row["file"])
-    return groups
+    lines = spark.read.text(list(files)).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("pos"))
+    firsts = lines.where((F.col("start") == 0) & (F.trim("value") != "")).groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+    return {row["file"]: _names(next(csv.reader([row["header"]]))) for row in firsts.collect()}
+
+
+def _names(header: list[str]) -> list[str]:
+    """Lower-cased headers; one without text or found twice is told apart by its place."""
+    names = [h.strip().lower() for h in header]
+    return [f"_c{i}" if not n else f"{n}{i}" if names.count(n) > 1 else n for i, n in enumerate(names)]
 
 
 def read_match_history(spark: SparkSession, files: Sequence[str], league: str | None = None,
@@ -60,22 +60,30 @@ def read_match_history(spark: SparkSession, files: Sequence[str], league: str |
     that label (``2023-2024``, or ``2023`` for a calendar year); where a file has no Season column,
     the match date decides, with ``season_months`` as first and last month of a split season.
 
-    One ``read.csv`` over files with different headers would bind columns by position and
-    silently swap them, so each header group is read on its own and the groups are united by
-    name; a column missing from a group is null there. Header names are lower-cased.
-    Only the header lines are brought to the driver, one per file.
+    Cells are read by position in one scan of all files and then named after the header of their own
+    file, so the work does not depend on how many different headers there are; a column missing from a
+    file is null there. Header names are lower-cased. Only the header lines are brought to the driver, one per file.
     """
-    parts = []
-    for _, group in _headers(spark, files).items():
-        df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(group)
-        names = [c.strip().lower() for c in df.columns]
-        parts.append(df.select("*", "_metadata.file_path", "_metadata.file_modification_time")
-                     .toDF(*names, "source_file", "landed_at"))
-    if not parts:
+    headers = _headers(spark, files)
+    if not headers:
         raise FileNotFoundError("no results files given")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    names = list(dict.fromkeys(n for header in headers.values() for n in header))
+    order = {n: i for i, n in enumerate(names)}
+
+    def places(header: list[str]) -> list[int | None]:
+        found: list[int | None] = [None] * len(names)
+        for place, name in enumerate(header):
+            found[order[name]] = place
+        return found
+
+    known = spark.createDataFrame([(file, places(header)) for file, header in headers.items()], "source_file string, _places array<int>")
+    width = max(map(len, headers.values()))
+    schema = StructType([StructField(f"_{i}", StringType()) for i in range(width)])
+    cells = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(list(files)).select(
+        F.array(*schema.names).alias("_cells"), F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"))
+    out = cells.join(F.broadcast(known), "source_file").select(
+        *[F.get("_cells", F.get("_places", F.lit(i))).alias(n) for i, n in enumerate(names)], "source_file", "landed_at")
     if league is not None and "div" in out.columns:
         out = out.where(F.col("div") == league)
     if season is not None:

@@ -34,3 +34,18 @@ def test_error_policies(spark, tmp_path, caplog):
     assert sorted(r.id for r in skipped.collect()) == [1, 3]
     with pytest.raises(Exception):
         read_with_error_policy(spark, str(path), schema, "json", "raise").collect()
+
+
+def test_one_scan_for_all_headers(spark, tmp_path):
+    # Made-up results files, each with a header of its own; one repeats a header and has a blank first line and a short row.
+    for i in range(6):
+        (tmp_path / f"{i}.csv").write_text(f"Div,Odd{i},Date\nE{i},{i}.5,0{i + 1}/08/2023\n")
+    (tmp_path / "odd.csv").write_text('\nDATE,X,x,"Home, team"\n09/08/2023,1,2,"A, B"\n10/08/2023\n')
+    df = read_match_history(spark, [str(tmp_path)])
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("csv") == 1
+    rows = {r.date: r.asDict() for r in df.collect()}
+    assert len(rows) == 8
+    assert [(rows[f"0{i + 1}/08/2023"]["div"], rows[f"0{i + 1}/08/2023"][f"odd{i}"]) for i in range(6)] == [(f"E{i}", f"{i}.5") for i in range(6)]
+    assert rows["01/08/2023"]["odd1"] is None
+    assert [rows["09/08/2023"][c] for c in ("x1", "x2", "home, team")] == ["1", "2", "A, B"]
+    assert rows["10/08/2023"]["x1"] is None
