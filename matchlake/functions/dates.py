@@ -43,6 +43,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_month(ts: str | Column) -> Column:
+    """First day of an instant's calendar month in UTC."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def season_from_date(date: str | Column, season_start: str | Column, season_end: str | Column) -> Column:
     """Season label of a match date given the league's first and last months.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from matchlake.functions.dates import utc_date
+from matchlake.functions.dates import utc_date, utc_month
 from matchlake.operators.dedupe import latest_rows, remove_duplicates
 from matchlake.operators.matches import MATCH_KEY, classify_feed_rows
 from matchlake.plans.match_table import RESULT_COLUMNS, log_counts, result_matches, store_matches
@@ -131,14 +131,14 @@ def stream_odds_quotes(spark: SparkSession, root: str, warehouse: str | None = N
 
     Redelivered quotes count once; a late quote replaces the stored one only if it is newer by
     quoted_at (ties to the larger quote_id), so batches can arrive in any order. The table is
-    partitioned by league and kick-off day, and a batch rewrites only the days it touches.
+    partitioned by the month of kick-off, and a batch rewrites only the months it touches.
     """
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_rows(batch.select(*ODDS_OUT).dropDuplicates(["quote_id"]), ODDS_KEY, ["quoted_at", "quote_id"])
-        latest = latest.withColumn("kickoff_date", utc_date("kickoff"))
-        merge_partitions(wh, "latest_quotes", latest, ODDS_KEY, ["quoted_at", "quote_id"], ["div", "kickoff_date"])
+        latest = latest.withColumn("kickoff_month", utc_month("kickoff"))
+        merge_partitions(wh, "latest_quotes", latest, ODDS_KEY, ["quoted_at", "quote_id"], ["kickoff_month"])
 
     q = (landed_stream(spark, root, "odds_quotes").writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-odds"))
