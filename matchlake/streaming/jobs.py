@@ -169,8 +169,8 @@ def live_score_alerts(spark: SparkSession, root: str, delay: str = "7 days", war
         F.size("__ids").cast("bigint").alias("goals"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("__batch", F.lit(batch_id)).withColumn("window_date", utc_date("window_start"))
-        merge_partitions(wh, "score_alerts", rows, ALERT_KEY, ["__batch", "goals"], ["window_date"])
+        rows = batch.withColumn("__batch", F.lit(batch_id)).withColumn("window_month", utc_month("window_start"))
+        merge_partitions(wh, "score_alerts", rows, ALERT_KEY, ["__batch", "goals"], ["window_month"])
 
     q = (shaped.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint or scratch_path(spark, "ckpt-alerts"))

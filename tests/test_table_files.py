@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming import jobs
+from matchlake.streaming.scoreboard import live_scoreboard
 
 
 def _files(folder) -> int:
@@ -32,3 +33,19 @@ def test_latest_quotes_of_a_month_share_a_file(spark, tmp_path):
     quotes.write.parquet(str(tmp_path / "in" / "odds_quotes.parquet"))
     assert jobs.stream_odds_quotes(spark, str(tmp_path / "in"), str(tmp_path / "wh")).count() == 60
     assert _files(tmp_path / "wh" / "latest_quotes") == 1
+
+
+def test_scores_and_alerts_of_a_month_share_a_file(spark, tmp_path):
+    # Made-up goals of 20 games on 20 days.
+    when = F.expr("timestamp'2023-08-01 15:00:00' + make_dt_interval(int(id))")
+    game = F.concat(F.lit("g"), "id").alias("game_id")
+    root = tmp_path / "in"
+    spark.range(20).select(game, F.col("id").alias("event_id"), F.lit("Reds").alias("team"), F.lit("goal").alias("event_type"),
+                           when.alias("event_ts"), when.alias("received_at")).write.parquet(str(root / "match_events.parquet"))
+    spark.range(20).select(game, F.lit("livescore").alias("provider"), F.lit("Reds").alias("home"), F.lit("Blues").alias("away"),
+                           F.date_format(when, "yyyy-MM-dd").alias("date"), when.alias("scraped_at")).write.parquet(str(root / "fixture_feed.parquet"))
+    scores = live_scoreboard(spark, str(root), str(tmp_path / "wh")).collect()
+    assert len(scores) == 20 and {(r.home_goals, r.away_goals) for r in scores} == {(1, 0)}
+    alerts = jobs.live_score_alerts(spark, str(root), warehouse=str(tmp_path / "wh")).collect()
+    assert len(alerts) == 20 and {r.goals for r in alerts} == {1}
+    assert [_files(tmp_path / "wh" / t) for t in ("live_events", "live_scores", "score_alerts")] == [1, 1, 1]
