@@ -41,9 +41,11 @@ def run_to_end(query) -> None:
 
 
 def stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None, checkpoint: str | None = None,
-                  reference_root: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                  reference_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Load newly landed results files into warehouse matches, one micro-batch at a time.
 
+    A batch takes all files that have landed, or ``files_per_batch`` of them; each batch reads the club directory anew.
+
     Each batch is classified like a batch load (bad date, unknown league, blank or unresolved
     club go to quarantine) and merged into the match table: per match the row landed last wins,
     whichever batch it came in. Replaying a batch yields the same table. One audit row per batch.

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.warehouse import AUDIT_TABLE, Warehouse
 from matchlake.streaming import jobs
 from matchlake.streaming.scoreboard import live_scoreboard
 
@@ -49,3 +49,12 @@ def test_scores_and_alerts_of_a_month_share_a_file(spark, tmp_path):
     alerts = jobs.live_score_alerts(spark, str(root), warehouse=str(tmp_path / "wh")).collect()
     assert len(alerts) == 20 and {r.goals for r in alerts} == {1}
     assert [_files(tmp_path / "wh" / t) for t in ("live_events", "live_scores", "score_alerts")] == [1, 1, 1]
+
+
+def test_landed_files_are_loaded_together(spark, sf0001, tmp_path):
+    root = tmp_path / "in"
+    for table in ("league_registry", "club_directory"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(str(root / f"{table}.parquet"))
+    spark.read.parquet(f"{sf0001}/match_feed.parquet").repartition(3).write.parquet(str(root / "match_feed.parquet"))
+    jobs.stream_ingest(spark, str(root), str(tmp_path / "wh"))
+    assert Warehouse(spark, str(tmp_path / "wh")).read(AUDIT_TABLE).count() == 1
