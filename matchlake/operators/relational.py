@@ -61,10 +61,35 @@ def titles_in_initial_range(titles: DataFrame, lo: str, hi: str) -> DataFrame:
 def same_city(authors: DataFrame, publishers: DataFrame, how: str = "inner") -> DataFrame:
     """Author and publisher pairs sharing a city: inner, left (keep authors), right (keep
     publishers) or full. ``city`` is whichever side is present."""
-    a = authors.select("au_id", F.col("city").alias("__ac"))
-    p = publishers.select("pub_id", F.col("city").alias("__pc"))
-    j = a.join(p, F.col("__ac") == F.col("__pc"), how)
-    return j.select("au_id", "pub_id", F.coalesce("__ac", "__pc").cast("int").alias("city"))
+    a, p = authors.select("au_id", "city"), publishers.select("pub_id", "city")
+    out = _city_pairs(a, p)
+    if how in ("left", "full"):
+        out = out.unionByName(_alone(a, p))
+    if how in ("right", "full"):
+        out = out.unionByName(_alone(p, a))
+    return out
+
+
+def _alone(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Rows without a partner in their city, as pairs with a null id on the other side."""
+    kept = rows.join(others.select("city").distinct(), "city", "left_anti")
+    ids = [F.col(c) if c in rows.columns else F.lit(None).cast(others.schema[c].dataType).alias(c) for c in ("au_id", "pub_id")]
+    return kept.select(*ids, F.col("city").cast("int").alias("city"))
+
+
+def _city_pairs(a: DataFrame, p: DataFrame, pairs_per_task: int = 4_000_000) -> DataFrame:
+    """All pairs of a city, its authors dealt out to as many blocks as its pairs need.
+
+    Few rows make very many pairs, so the number of pairs and not that of rows decides how many tasks share them.
+    """
+    pairs = a.groupBy("city").agg(F.count(F.lit(1)).alias("n")).join(p.groupBy("city").agg(F.count(F.lit(1)).alias("m")), "city").select(
+        "city", (F.col("n") * F.col("m")).alias("pairs"))
+    tasks = int(pairs.agg(F.sum("pairs")).first()[0] or 0) // pairs_per_task + 1
+    blocks = pairs.select("city", F.ceil(F.col("pairs") * 4 / pairs_per_task).alias("blocks"))
+    one = a.join(blocks, "city").withColumn("block", F.pmod(F.xxhash64("au_id"), "blocks")).drop("blocks")
+    all_blocks = p.join(blocks, "city").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    return one.repartition(tasks, "city", "block").join(all_blocks.repartition(tasks, "city", "block"), ["city", "block"]).select(
+        "au_id", "pub_id", F.col("city").cast("int").alias("city"))
 
 
 def same_city_union(authors: DataFrame, publishers: DataFrame) -> DataFrame:
