@@ -94,7 +94,9 @@ def _city_pairs(a: DataFrame, p: DataFrame, pairs_per_task: int = 4_000_000) ->
 
 def same_city_union(authors: DataFrame, publishers: DataFrame) -> DataFrame:
     """Distinct union of the left and right same-city joins."""
-    return same_city(authors, publishers, "left").unionByName(same_city(authors, publishers, "right")).distinct()
+    # Distinct authors and publishers make distinct pairs; only those left alone can still be equal, without ids and city.
+    a, p = authors.select("au_id", "city").distinct(), publishers.select("pub_id", "city").distinct()
+    return _city_pairs(a, p).unionByName(_alone(a, p).unionByName(_alone(p, a)).distinct())
 
 
 # ----------------------------------------------------------------------------- employees
