@@ -32,6 +32,30 @@ def test_rating_load_keeps_one_row_per_club_date(spark, sf01, tmp_path):
     assert out.where(F.col("valid_from") > F.col("valid_to")).count() == 0
 
 
+def test_few_rows_are_loaded_by_few_tasks(spark, tmp_path):
+    tables = {
+        "club_directory": "SELECT 1L AS club_id, 'Alder' AS name, 'Alder' AS short_name, array('Alder FC') AS alternative_names, "
+                          "'Land' AS country, 1900 AS founded, 'Park' AS venue, map('elo', 'Alder') AS source_ids",
+        "league_registry": "SELECT 'L-1' AS league_key, 'League' AS name, 'Land' AS country, 'LND' AS country_code, 1 AS level, "
+                           "8 AS season_start, 5 AS season_end, map('elo', 'LND_1') AS provider_ids, true AS is_active",
+        "rating_intervals": "SELECT 1 AS Rank, 'Alder' AS Club, 'LND' AS Country, 1 AS Level, 1500D + id AS Elo, "
+                            "date_add(DATE'2020-01-01', int(id)) AS `From`, date_add(DATE'2020-01-01', int(id)) AS `To` FROM range(300)",
+    }
+    for name, query in tables.items():
+        spark.sql(query).write.parquet(str(tmp_path / f"{name}.parquet"))
+    partitions, context = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    context.setJobGroup("few-rows", "few rows")
+    try:
+        assert loads.load_ratings(spark, str(tmp_path), str(tmp_path / "wh")).count() == 300
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-rows") for s in tracker.getJobInfo(job).stageIds]
+        assert max(s.numTasks for s in stages if s and s.numCompletedTasks) < 60
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_events_raise_policy_writes_nothing(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     bad = spark.read.parquet(f"{root}/match_events.parquet").where(F.col("qualifiers").isNotNull() & F.try_parse_json("qualifiers").isNull()).count()
